@@ -48,3 +48,39 @@ def sequential_ids(keys: DataFrame, key: str, id_col: str, num_partitions: int |
     return ranged.join(F.broadcast(offsets), "_part").select(
         key, (F.col("_offset") + F.col("_pos") + 1).cast("long").alias(id_col)
     )
+
+
+def running_offsets(counts: DataFrame, key: str, count_col: str, out_col: str, num_partitions: int | None = None) -> DataFrame:
+    """For one row per distinct ``key`` with a ``count_col``, add ``out_col``: the
+    sum of ``count_col`` over all smaller keys (an exclusive running total).
+
+    Like :func:`sequential_ids`, the running total is computed per range
+    partition and shifted by broadcast per-partition offsets, so no single task
+    sees all keys.
+    """
+    spark = counts.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        counts.select(key, count_col)
+        .repartitionByRange(n, key)
+        .sortWithinPartitions(key)
+        .withColumn("_part", F.shiftright(F.monotonically_increasing_id(), _ROW_BITS))
+        .checkpoint(eager=True)
+    )
+    inner = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    part_totals = (
+        ranged.groupBy("_part")
+        .agg(F.sum(count_col).alias("_tot"))
+        .withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum("_tot").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ),
+        )
+        .select("_part", "_offset")
+    )
+    return (
+        ranged.withColumn("_inner", F.coalesce(F.sum(count_col).over(inner), F.lit(0)))
+        .join(F.broadcast(part_totals), "_part")
+        .select(key, count_col, (F.col("_offset") + F.col("_inner")).cast("long").alias(out_col))
+    )

@@ -1,0 +1,38 @@
+"""Session helpers."""
+
+from __future__ import annotations
+
+import importlib.util
+import os
+import zipfile
+
+from pyspark.sql import SparkSession
+
+from haulwise.sources.tables import fresh_dir
+
+
+def ensure_package_on_workers(spark: SparkSession) -> None:
+    """Ship this package to the Python workers once per application.
+
+    Steps that run Python on executors (workbook decoding and encoding) import
+    ``haulwise`` there.  When the workers cannot already import it, the package
+    is zipped into the shared work folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_haulwise_shipped", False):
+        return
+    root = os.path.dirname(importlib.util.find_spec("haulwise").origin)
+    folder = fresh_dir(spark, "pyfiles")
+    local = folder.removeprefix("file:")
+    if "://" in local:
+        raise RuntimeError("install haulwise on the executors (or pass it with --py-files)")
+    os.makedirs(local, exist_ok=True)
+    target = os.path.join(local, "haulwise.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("haulwise", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    sc._haulwise_shipped = True

@@ -63,7 +63,13 @@ def work_root(spark: SparkSession) -> str:
         if current:
             root = os.path.dirname(current.rstrip("/"))
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        # A local session without a configured folder: one process owns all of
+        # the work, so a private temporary folder is shared by construction.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="haulwise-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
