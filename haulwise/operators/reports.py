@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-NAMED = F.col("equipo") != ""
+
+def _named() -> F.Column:
+    """A non-empty canonical vehicle key."""
+    return F.col("equipo") != ""
 
 
 def fleet_monthly_tonnage(weighings: DataFrame) -> DataFrame:
@@ -21,7 +24,7 @@ def fleet_monthly_tonnage(weighings: DataFrame) -> DataFrame:
         .agg(
             F.coalesce(F.sum("toneladas"), F.lit(0.0)).alias("toneladas"),
             F.count(F.lit(1)).alias("loads"),
-            F.count_distinct(F.when(NAMED, F.col("equipo"))).alias("vehicles"),
+            F.count_distinct(F.when(_named(), F.col("equipo"))).alias("vehicles"),
         )
     )
 
@@ -61,7 +64,7 @@ def _top_per_year(totals: DataFrame, measure: str, k: int) -> DataFrame:
 def top_vehicles_corrective(orders: DataFrame, k: int = 10, corrective: str = "PMM1") -> DataFrame:
     """The k named vehicles with most corrective orders per start year."""
     totals = (
-        orders.where(F.col("year").isNotNull() & NAMED & (F.col("clase") == corrective))
+        orders.where(F.col("year").isNotNull() & _named() & (F.col("clase") == corrective))
         .groupBy(F.col("year").cast("int").alias("year"), "equipo")
         .agg(F.count(F.lit(1)).alias("om_pmm1"))
     )
@@ -71,7 +74,7 @@ def top_vehicles_corrective(orders: DataFrame, k: int = 10, corrective: str = "P
 def top_vehicles_by_tonnage(weighings: DataFrame, k: int = 10) -> DataFrame:
     """The k named vehicles that hauled most parsed tonnes per haul year."""
     totals = (
-        weighings.where(F.col("year").isNotNull() & NAMED & F.col("toneladas").isNotNull())
+        weighings.where(F.col("year").isNotNull() & _named() & F.col("toneladas").isNotNull())
         .groupBy(F.col("year").cast("int").alias("year"), "equipo")
         .agg(F.sum("toneladas").alias("toneladas"))
     )
@@ -145,8 +148,8 @@ def vehicle_key_variants(raw_keys: DataFrame) -> DataFrame:
 
 def unmatched_vehicle_keys(hauling_keys: DataFrame, order_keys: DataFrame) -> DataFrame:
     """Named keys seen on exactly one side, with that side's row count."""
-    h = hauling_keys.where(NAMED).groupBy("equipo").agg(F.count(F.lit(1)).alias("h_n"))
-    o = order_keys.where(NAMED).groupBy("equipo").agg(F.count(F.lit(1)).alias("o_n"))
+    h = hauling_keys.where(_named()).groupBy("equipo").agg(F.count(F.lit(1)).alias("h_n"))
+    o = order_keys.where(_named()).groupBy("equipo").agg(F.count(F.lit(1)).alias("o_n"))
     j = h.join(o, "equipo", "full")
     return j.where(F.col("h_n").isNull() | F.col("o_n").isNull()).select(
         "equipo",
@@ -176,14 +179,14 @@ def approx_distinct_vehicles_per_month(weighings: DataFrame, rsd: float = 0.01)
     return (
         weighings.where(F.col("year").isNotNull())
         .groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
-        .agg(F.approx_count_distinct(F.when(NAMED, F.col("equipo")), rsd).cast("double").alias("vehicles_est"))
+        .agg(F.approx_count_distinct(F.when(_named(), F.col("equipo")), rsd).cast("double").alias("vehicles_est"))
     )
 
 
 def approx_weight_quantiles(weighings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per named vehicle: exact load count and sketch-based median and 90th percentile."""
     return (
-        weighings.where(NAMED & F.col("toneladas").isNotNull())
+        weighings.where(_named() & F.col("toneladas").isNotNull())
         .groupBy("equipo")
         .agg(
             F.count(F.lit(1)).alias("n_loads"),
@@ -208,7 +211,7 @@ def reliability_indicators(orders: DataFrame, corrective: str = "PMM1", horizon_
     * ``reliability``  = exp(-horizon / MTBF), the chance of no failure within
       ``horizon_days`` under a constant failure rate; 1.0 without failures.
     """
-    valid = orders.where(NAMED & F.col("year").isNotNull())
+    valid = orders.where(_named() & F.col("year").isNotNull())
     is_fail = F.col("clase") == corrective
     repair = F.when(is_fail & (F.col("dias_om") >= 0), F.col("dias_om"))
     per_month = valid.groupBy(
