@@ -1,10 +1,19 @@
 """Column expressions that clean raw text cells (all native Spark SQL)."""
 
-from haulwise.functions.dates import duration_days, first_of_month, parse_dayfirst, parse_iso_date
+from haulwise.functions.dates import (
+    duration_days,
+    first_of_month,
+    parse_dayfirst,
+    parse_iso_date,
+    with_parsed_date,
+)
 from haulwise.functions.months import MONTH_WORDS, month_word, parse_month_name, split_month_year
 from haulwise.functions.numbers import coerce_numeric, repair_year, validate_month
 from haulwise.functions.text import (
     canonical_equipment_key,
+    equipment_key_from_tokens,
+    equipment_key_tokens,
+    with_equipment_key,
     normalize_header,
     normalize_header_text,
     normalize_order_class,
@@ -16,6 +25,9 @@ from haulwise.functions.text import (
 __all__ = [
     "MONTH_WORDS",
     "canonical_equipment_key",
+    "equipment_key_from_tokens",
+    "equipment_key_tokens",
+    "with_equipment_key",
     "coerce_numeric",
     "duration_days",
     "first_of_month",
@@ -32,4 +44,5 @@ __all__ = [
     "unicode_trim",
     "validate_month",
     "whitespace_class",
+    "with_parsed_date",
 ]

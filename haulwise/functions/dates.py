@@ -13,6 +13,8 @@ _TIME = r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
 SLASH_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + "$"
 DASH_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + _TIME + "$"
 
+DATE_SHAPE = r"^(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})" + _TIME + "$"
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -48,6 +50,35 @@ def parse_iso_date(c: Column | str) -> Column:
     return _parse(unicode_trim(_as_col(c)), slash=False, dash=True)
 
 
+def _timestamp_from_parts(shape_ok: Column, slash: Column, parts: Column) -> Column:
+    def part(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i)).cast("int")
+
+    year = F.when(slash, part(3)).otherwise(part(1))
+    day = F.when(slash, part(1)).otherwise(part(3))
+    hms = [F.coalesce(part(i), F.lit(0)) for i in (4, 5, 6)]
+    return F.when(shape_ok, F.try_make_timestamp_ntz(year, part(2), day, *hms))
+
+
+def with_parsed_date(df, raw: str, out: str):
+    """Add ``out``: :func:`parse_dayfirst` of column ``raw``, computed in stages.
+
+    The trimmed text, its shape check and its digit groups are each computed
+    once in their own projection, so the regular expressions run once per row
+    even where the final expression is used several times downstream.
+    """
+    t, ok, slash, parts = (f"__{out}_{x}" for x in ("t", "ok", "slash", "parts"))
+    staged = df.withColumn(t, unicode_trim(F.col(raw))).select(
+        "*",
+        F.col(t).rlike(DATE_SHAPE).alias(ok),
+        F.col(t).contains("/").alias(slash),
+        F.regexp_extract_all(F.col(t), F.lit("[0-9]+"), 0).alias(parts),
+    )
+    return staged.withColumn(out, _timestamp_from_parts(F.col(ok), F.col(slash), F.col(parts))).drop(
+        t, ok, slash, parts
+    )
+
+
 def duration_days(start: Column | str, end: Column | str) -> Column:
     """Floor of (end - start) in days, counting fractions of a day; negatives kept."""
     micros = F.timestamp_diff("MICROSECOND", _as_col(start), _as_col(end))

@@ -58,10 +58,22 @@ def _accent_table() -> tuple[str, str]:
     return "".join(single_from) + "".join(deleted), "".join(single_to)
 
 
+@lru_cache(maxsize=1)
+def _whitespace_chars() -> list[str]:
+    return [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace()]
+
+
 def unicode_trim(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
+    """Remove leading and trailing Unicode white space.
+
+    Only texts whose first or last character is white space run the regular
+    expression; the others pass through unchanged.
+    """
+    c = _as_col(c)
     ws = whitespace_class()
-    return F.regexp_replace(_as_col(c), f"^{ws}+|{ws}+$", "")
+    chars = _whitespace_chars()
+    edge = F.substring(c, 1, 1).isin(*chars) | F.substring(c, -1, 1).isin(*chars)
+    return F.when(edge, F.regexp_replace(c, f"^{ws}+|{ws}+$", "")).otherwise(c)
 
 
 def strip_accents(c: Column | str) -> Column:
@@ -95,6 +107,56 @@ def normalize_header_text(text: str) -> str:
     return re.sub(r"[^a-z0-9_]", "", s)
 
 
+def equipment_key_tokens(c: Column | str) -> Column:
+    """``struct(text, tokens)``: the accent-stripped, upper-cased, trimmed text
+    and its ``[A-Z0-9]+`` tokens, the inputs of :func:`equipment_key_from_tokens`."""
+    s = unicode_trim(F.upper(strip_accents(_as_col(c))))
+    return F.struct(s.alias("text"), F.regexp_extract_all(s, F.lit("[A-Z0-9]+"), 0).alias("tokens"))
+
+
+def equipment_key_from_tokens(raw: Column | str, parts: Column | str) -> Column:
+    """Canonical key from :func:`equipment_key_tokens` (see :func:`canonical_equipment_key`)."""
+    raw, parts = _as_col(raw), _as_col(parts)
+    tokens = parts["tokens"]
+    longest = _longest_token(tokens)
+    no_token = F.regexp_replace(parts["text"], f"{whitespace_class()}|[_-]", "")
+    key = (
+        F.when(F.size(tokens) == 0, no_token)
+        .when(F.length(longest) >= 3, longest)
+        .otherwise(F.array_join(tokens, ""))
+    )
+    return F.when(raw.isNull(), F.lit("")).otherwise(key)
+
+
+def with_equipment_key(df, raw: str, out: str = "equipo"):
+    """Add the canonical key of column ``raw`` as ``out``.
+
+    The cleaned text, its tokens and the longest token are each computed in
+    their own projection.  The longest-token search is a higher-order function
+    evaluated outside generated code; staging keeps the text cleaning inside
+    whole-stage code generation and evaluates every step once per row
+    (Catalyst does not merge projections that would repeat such work).
+    """
+    text, tokens, longest = f"__{out}_text", f"__{out}_tokens", f"__{out}_longest"
+    staged = (
+        df.withColumn(text, unicode_trim(F.upper(strip_accents(F.col(raw)))))
+        .withColumn(tokens, F.regexp_extract_all(F.col(text), F.lit("[A-Z0-9]+"), 0))
+        .withColumn(longest, _longest_token(F.col(tokens)))
+    )
+    key = (
+        F.when(F.col(raw).isNull(), F.lit(""))
+        .when(F.size(tokens) == 0, F.regexp_replace(F.col(text), f"{whitespace_class()}|[_-]", ""))
+        .when(F.length(longest) >= 3, F.col(longest))
+        .otherwise(F.array_join(tokens, ""))
+    )
+    return staged.withColumn(out, key).drop(text, tokens, longest)
+
+
+def _longest_token(tokens: Column) -> Column:
+    """The first longest element of an array of strings ('' when empty)."""
+    return F.aggregate(tokens, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
+
+
 def canonical_equipment_key(c: Column | str) -> Column:
     """Canonical vehicle key used to join weighings and orders.
 

@@ -3,7 +3,7 @@
 Each function is a narrow projection (no shuffle): raw text columns become the
 canonical vehicle key, a parsed period, the order class and numeric measures.
 Column names default to the landing layouts and can be overridden, or resolved
-from an unknown layout with :mod:`haulwise.operators.roles`.
+from an unknown layout with :mod:`haulwise.operators.layouts`.
 """
 
 from __future__ import annotations
@@ -12,15 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.functions import (
-    canonical_equipment_key,
+    with_equipment_key,
+    with_parsed_date,
     coerce_numeric,
     duration_days,
     normalize_order_class,
-    parse_dayfirst,
     split_month_year,
 )
 
 
+def _keyed(df: DataFrame, vehicle: str | None) -> DataFrame:
+    """``df`` with the canonical vehicle key as ``_equipo`` (empty when the layout has no vehicle column)."""
+    if vehicle and vehicle in df.columns:
+        return with_equipment_key(df, vehicle, "_equipo")
+    return df.withColumn("_equipo", F.lit(""))
+
+
+def _dated(df: DataFrame, column: str | None, out: str) -> DataFrame:
+    """``df`` with the parsed day-first date of ``column`` as ``out`` (null when absent)."""
+    if column and column in df.columns:
+        return with_parsed_date(df, column, out)
+    return df.withColumn(out, F.lit(None).cast("timestamp_ntz"))
+
+
 def _col_or_null(df: DataFrame, name: str | None, dtype: str = "string"):
     """The named column, or a typed null when the layout lacks it."""
     if name and name in df.columns:
@@ -40,15 +54,16 @@ def conform_weighings(
     ``year`` and ``month`` are integers from the parsed date, null when it fails;
     ``toneladas`` is the parsed net weight, null when it is not a plain number.
     """
-    fecha = parse_dayfirst(_col_or_null(df, date))
+    staged = _dated(df, date, "_fecha").withColumn("_toneladas", coerce_numeric(_col_or_null(df, weight)))
+    staged = _keyed(staged, vehicle)
     cols = [
-        canonical_equipment_key(_col_or_null(df, vehicle)).alias("equipo"),
-        fecha.alias("fecha"),
-        F.year(fecha).alias("year"),
-        F.month(fecha).alias("month"),
-        coerce_numeric(_col_or_null(df, weight)).alias("toneladas"),
+        F.col("_equipo").alias("equipo"),
+        F.col("_fecha").alias("fecha"),
+        F.year("_fecha").alias("year"),
+        F.month("_fecha").alias("month"),
+        F.col("_toneladas").alias("toneladas"),
     ]
-    return df.select(*cols, *[F.col(k) for k in (keep or [])])
+    return staged.select(*cols, *[F.col(k) for k in (keep or [])])
 
 
 def conform_dated_orders(
@@ -64,16 +79,16 @@ def conform_dated_orders(
     The period comes from the start date; ``dias_om`` is the floored elapsed
     days from start to end (null while the order is open).
     """
-    ini = parse_dayfirst(_col_or_null(df, start))
-    fin = parse_dayfirst(_col_or_null(df, end))
+    staged = _dated(_dated(df, start, "_ini"), end, "_fin")
+    staged = _keyed(staged, vehicle)
     cols = [
-        canonical_equipment_key(_col_or_null(df, vehicle)).alias("equipo"),
-        F.year(ini).cast("double").alias("year"),
-        F.month(ini).cast("double").alias("month"),
+        F.col("_equipo").alias("equipo"),
+        F.year("_ini").cast("double").alias("year"),
+        F.month("_ini").cast("double").alias("month"),
         normalize_order_class(_col_or_null(df, order_class)).alias("clase"),
-        duration_days(ini, fin).alias("dias_om"),
+        duration_days("_ini", "_fin").alias("dias_om"),
     ]
-    return df.select(*cols, *[F.col(k) for k in (keep or [])])
+    return staged.select(*cols, *[F.col(k) for k in (keep or [])])
 
 
 def conform_period_orders(
@@ -84,11 +99,11 @@ def conform_period_orders(
     duration: str = "duracion",
 ) -> DataFrame:
     """Legacy orders with one month-period text -> ``equipo, year, month, clase, dias_om``."""
-    parts = split_month_year(_col_or_null(df, period))
-    return df.select(
-        canonical_equipment_key(_col_or_null(df, vehicle)).alias("equipo"),
-        parts["year"].alias("year"),
-        parts["month"].alias("month"),
+    staged = _keyed(df.withColumn("_parts", split_month_year(_col_or_null(df, period))), vehicle)
+    return staged.select(
+        F.col("_equipo").alias("equipo"),
+        F.col("_parts.year").alias("year"),
+        F.col("_parts.month").alias("month"),
         normalize_order_class(_col_or_null(df, order_class)).alias("clase"),
         coerce_numeric(_col_or_null(df, duration)).alias("dias_om"),
     )
@@ -107,13 +122,16 @@ def conform_month_year_orders(
     The month comes from the month text; the year column replaces any year
     written there, even when it is null.  Nothing is repaired here.
     """
-    parts = split_month_year(_col_or_null(df, month))
-    return df.select(
-        canonical_equipment_key(_col_or_null(df, vehicle)).alias("equipo"),
-        coerce_numeric(_col_or_null(df, year)).alias("year"),
-        parts["month"].alias("month"),
-        normalize_order_class(_col_or_null(df, order_class)).alias("clase"),
-        coerce_numeric(_col_or_null(df, duration)).alias("dias_om"),
+    year_text = _col_or_null(df, year)
+    duration_text = _col_or_null(df, duration)
+    class_text = _col_or_null(df, order_class)
+    staged = _keyed(df.withColumn("_month", split_month_year(_col_or_null(df, month))["month"]), vehicle)
+    return staged.select(
+        F.col("_equipo").alias("equipo"),
+        coerce_numeric(year_text).alias("year"),
+        F.col("_month").alias("month"),
+        normalize_order_class(class_text).alias("clase"),
+        coerce_numeric(duration_text).alias("dias_om"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwise.functions import canonical_equipment_key, coerce_numeric, parse_dayfirst
+from haulwise.functions import coerce_numeric, parse_dayfirst, with_equipment_key
 
 ORDER_COLUMNS = [
     "orden",
@@ -119,12 +119,13 @@ def duplicate_weighings_report(weighings: DataFrame) -> DataFrame:
 def weighing_checks(weighings: DataFrame) -> DataFrame:
     """Raw weighings plus ``reasons``: the failed checks in the order vehicle,
     date, weight (empty when the row conforms)."""
+    keyed = with_equipment_key(weighings, "tractomula", "_key")
     checks = [
-        F.when(canonical_equipment_key("tractomula") == "", F.lit("vehicle")),
+        F.when(F.col("_key") == "", F.lit("vehicle")),
         F.when(parse_dayfirst("fecha_de_movimiento").isNull(), F.lit("date")),
         F.when(coerce_numeric("peso_neto_t").isNull(), F.lit("weight")),
     ]
-    return weighings.withColumn("reasons", F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    return keyed.withColumn("reasons", F.array_compact(F.array(*checks))).drop("_key")
 
 
 def split_quarantine(weighings: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulwise.functions import with_equipment_key
+
 
 def _named() -> F.Column:
     """A non-empty canonical vehicle key."""
@@ -129,14 +131,24 @@ def order_class_pivot(orders: DataFrame, classes: tuple[str, ...] = ("PMM1", "PM
     )
 
 
+def _keyed_spellings(raw: DataFrame, *by: str) -> DataFrame:
+    """Rows counted per distinct raw spelling (and ``by`` columns), then keyed.
+
+    Counting first means the key is computed once per spelling rather than per
+    row, and a hot vehicle's rows collapse in map-side partial aggregation.
+    """
+    counted = raw.groupBy("raw", *by).agg(F.count(F.lit(1)).alias("_n"))
+    return with_equipment_key(counted, "raw", "equipo")
+
+
 def vehicle_key_variants(raw_keys: DataFrame) -> DataFrame:
     """Which raw spellings merge into each canonical key.
 
-    ``raw_keys`` has ``raw``, ``equipo`` and ``side`` ('hauling' or 'orders').
-    Rows are first counted per (key, spelling, side), so the final group of a
-    key only sees its distinct spellings.
+    ``raw_keys`` has ``raw`` and ``side`` ('hauling' or 'orders').  Rows are
+    first counted per (spelling, side), so the final group of a key only sees
+    its distinct spellings.
     """
-    per_spelling = raw_keys.groupBy("equipo", "raw", "side").agg(F.count(F.lit(1)).alias("_n"))
+    per_spelling = _keyed_spellings(raw_keys, "side")
     return per_spelling.groupBy("equipo").agg(
         F.sum("_n").cast("long").alias("n_rows"),
         F.count_distinct("raw").alias("n_variants"),
@@ -146,10 +158,13 @@ def vehicle_key_variants(raw_keys: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_vehicle_keys(hauling_keys: DataFrame, order_keys: DataFrame) -> DataFrame:
-    """Named keys seen on exactly one side, with that side's row count."""
-    h = hauling_keys.where(_named()).groupBy("equipo").agg(F.count(F.lit(1)).alias("h_n"))
-    o = order_keys.where(_named()).groupBy("equipo").agg(F.count(F.lit(1)).alias("o_n"))
+def unmatched_vehicle_keys(hauling_raw: DataFrame, order_raw: DataFrame) -> DataFrame:
+    """Named keys seen on exactly one side, with that side's row count.
+
+    Both inputs have one ``raw`` vehicle text column.
+    """
+    h = _keyed_spellings(hauling_raw).where(_named()).groupBy("equipo").agg(F.sum("_n").cast("long").alias("h_n"))
+    o = _keyed_spellings(order_raw).where(_named()).groupBy("equipo").agg(F.sum("_n").cast("long").alias("o_n"))
     j = h.join(o, "equipo", "full")
     return j.where(F.col("h_n").isNull() | F.col("o_n").isNull()).select(
         "equipo",

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.functions import canonical_equipment_key
 from haulwise.operators import dedupe as D
 from haulwise.operators import reports as R
 from haulwise.operators.conform import conform_dated_orders
@@ -50,12 +49,12 @@ def vehicle_key_variants(spark: SparkSession, source_dir: str) -> DataFrame:
         read_table(spark, source_dir, t).select(F.col(c).alias("raw"), F.lit(side).alias("side")) for t, c, side in sources
     ]
     raw = reduce(DataFrame.unionByName, parts)
-    return R.vehicle_key_variants(raw.withColumn("equipo", canonical_equipment_key("raw")))
+    return R.vehicle_key_variants(raw)
 
 
 def unmatched_vehicle_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    h = read_table(spark, source_dir, "pesajes").select(canonical_equipment_key("tractomula").alias("equipo"))
-    o = read_table(spark, source_dir, "ordenes").select(canonical_equipment_key("equipo").alias("equipo"))
+    h = read_table(spark, source_dir, "pesajes").select(F.col("tractomula").alias("raw"))
+    o = read_table(spark, source_dir, "ordenes").select(F.col("equipo").alias("raw"))
     return R.unmatched_vehicle_keys(h, o)
 
 

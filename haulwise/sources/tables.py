@@ -33,12 +33,26 @@ def check_inputs(spark: SparkSession, source_dir: str, names: Iterable[str]) ->
         raise MissingInputError(f"missing input tables in {source_dir}: {', '.join(missing)}")
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster's cores.
+
+    A landing file written as one Parquet row group is read by one task; the
+    cleaning expressions that follow are CPU-bound, so such a scan is spread
+    over all cores first.  Scans of many files or row groups (the normal case
+    at scale) already have enough partitions and are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, source_dir: str, name: str, spread_out: bool = True) -> DataFrame:
     """Read one landing table as Parquet.
 
     Known landing tables are read with their declared schema, so a later column
     reorder upstream does not silently shift columns and no schema inference
-    job runs.
+    job runs.  See :func:`spread` for ``spread_out``.
     """
     path = table_path(source_dir, name)
     if not _exists(spark, path):
@@ -47,7 +61,8 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     schema = LANDING_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return spread(df) if spread_out else df
 
 
 def work_root(spark: SparkSession) -> str:
