@@ -17,7 +17,7 @@ def _norm(v, digits: int = 6):
             return "nan"
         return float(f"{v:.{digits}g}")
     if isinstance(v, int):
-        return float(f"{float(v):.{digits}g}") if abs(v) > 2**53 else float(v)
+        return v
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
@@ -63,10 +63,21 @@ def _close(a, b, rel: float = 1e-9) -> bool:
     return a == b
 
 
+def _sort_key(row) -> str:
+    def k(v):
+        if isinstance(v, float) and not math.isnan(v):
+            return int(v) if v.is_integer() else float(f"{v:.4g}")
+        if isinstance(v, tuple):
+            return tuple(k(x) for x in v)
+        return v
+
+    return repr(tuple(k(v) for v in row))
+
+
 def same_rows(ours, theirs, rel: float = 1e-9) -> tuple[bool, str]:
     """Multiset equality of two row lists, floats compared with a relative tolerance."""
-    a = sorted(normalise(ours, 17).elements(), key=lambda r: repr(tuple(_norm(v, 4) for v in r)))
-    b = sorted(normalise(theirs, 17).elements(), key=lambda r: repr(tuple(_norm(v, 4) for v in r)))
+    a = sorted(normalise(ours, 17).elements(), key=_sort_key)
+    b = sorted(normalise(theirs, 17).elements(), key=_sort_key)
     if len(a) != len(b):
         return False, f"{len(a)} rows against {len(b)}\n" + diff(normalise(ours), normalise(theirs))
     bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
