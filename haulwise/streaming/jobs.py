@@ -48,6 +48,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def _has_table(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a bucket-partitioned table has been written at ``table_dir``.
+
+    Dynamic partition overwrites leave no ``_SUCCESS`` marker at the root, so
+    the presence of a ``bucket=`` folder is what counts.
+    """
+    if not _is_dir(spark, table_dir):
+        return False
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(s.isDirectory() and s.getPath().getName().startswith("bucket=") for s in fs.listStatus(path))
+
+
 def _bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
@@ -75,7 +89,7 @@ def merge_order_batch(batch: DataFrame, table_dir: str, buckets: int = BUCKETS)
     spark = batch.sparkSession
     incoming = orders_current_state(batch).withColumn("bucket", _bucket("orden", buckets))
     merged = incoming
-    if _exists(spark, f"{table_dir}/_SUCCESS"):
+    if _has_table(spark, table_dir):
         stored = spark.read.parquet(table_dir)
         touched = incoming.select("bucket").distinct()
         stored = stored.join(touched, "bucket", "left_semi").select(*ORDER_COLUMNS, "bucket")
@@ -130,7 +144,7 @@ def ingest_weighing_batch(batch: DataFrame, table_dir: str, buckets: int = BUCKE
     rows = conform_weighings(
         first, keep=["tiquete", "cargado_en", "__origen_file__"]
     ).withColumn("bucket", _bucket("tiquete", buckets))
-    if _exists(spark, f"{table_dir}/_SUCCESS"):
+    if _has_table(spark, table_dir):
         seen = spark.read.parquet(table_dir).select("bucket", "tiquete")
         rows = rows.join(seen, ["bucket", "tiquete"], "left_anti")
     rows.select(*CONFORMED_WEIGHINGS, "bucket").write.mode("append").partitionBy("bucket").parquet(table_dir)
