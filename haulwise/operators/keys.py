@@ -15,8 +15,10 @@ def sequential_ids(keys: DataFrame, key: str, id_col: str, num_partitions: int |
     one task.  Here the keys are range-partitioned and sorted, each row gets its
     position inside its partition, and a per-partition offset (one row per
     partition, so its size is bounded by the partition count) is broadcast
-    back.  The ranged keys are checkpointed so the counting pass and the
-    numbering pass see the same partitioning, also after an executor is lost.
+    back.  The counting and numbering branches share one range exchange
+    (Spark reuses identical exchanges within a query), and a recomputed
+    partition gets the same rows in the same order because the input is
+    de-duplicated and sorted.
     """
     spark = keys.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -31,7 +33,6 @@ def sequential_ids(keys: DataFrame, key: str, id_col: str, num_partitions: int |
             F.shiftright("_seq", _ROW_BITS).alias("_part"),
             (F.col("_seq").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).alias("_pos"),
         )
-        .checkpoint(eager=True)
     )
     offsets = (
         ranged.groupBy("_part")
@@ -65,7 +66,6 @@ def running_offsets(counts: DataFrame, key: str, count_col: str, out_col: str, n
         .repartitionByRange(n, key)
         .sortWithinPartitions(key)
         .withColumn("_part", F.shiftright(F.monotonically_increasing_id(), _ROW_BITS))
-        .checkpoint(eager=True)
     )
     inner = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     part_totals = (
