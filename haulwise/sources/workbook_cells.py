@@ -4,8 +4,9 @@ The scan of a workbook yields two tables: one row per sheet (``archivo, hoja,
 posicion, estado``) and one row per non-empty cell (``archivo, hoja, fila,
 columna, tipo, valor``).  This module turns them into long untyped rows under
 normalised headers and binds headers to the roles the conforming steps need.
-Headers are data here, never collected to the driver: every step is a join or
-a grouped aggregate keyed by sheet.
+Headers are data here: every step is a join or a grouped aggregate keyed by
+sheet, and only :func:`layout_tables` brings one short header list per sheet
+to the driver to shape its pivots.
 """
 
 from __future__ import annotations
@@ -123,3 +124,47 @@ def resolve_roles(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     return bound.select(*SHEET, F.explode(pairs).alias("p")).select(
         *SHEET, "p.role", F.coalesce(F.col("p.header"), F.lit("")).alias("header")
     )
+
+
+def layout_tables(sheets: DataFrame, cells: DataFrame) -> list[tuple[list[str], DataFrame]]:
+    """One wide table per sheet layout: ``(headers, rows)``.
+
+    The data rows of all readable sheets are pivoted once into one wide table
+    with a column per distinct header (columns a sheet lacks are null) and
+    stored.  Sheets whose headers are the same, in the same column order,
+    share a layout; each layout's table is its sheets' rows of that stored
+    table with its own columns, plus ``__origen_hoja__`` and
+    ``__origen_file__``.  Only the header lists (one short list per sheet)
+    reach the driver; the rows stay distributed.
+    """
+    spark = sheets.sparkSession
+    headers = sheet_headers(sheets, cells)
+    with_header_row = readable_cells(sheets, cells).where(F.col("fila") == 1).select(*SHEET).distinct()
+    per_sheet = (
+        headers.join(with_header_row, SHEET, "left_semi")
+        .groupBy(*SHEET)
+        .agg(F.array_sort(F.collect_list(F.struct("columna", "header"))).alias("cols"))
+        .collect()
+    )
+    layouts: dict[tuple[str, ...], list[tuple[str, str]]] = {}
+    for row in per_sheet:
+        key = tuple(c["header"] for c in row["cols"])
+        layouts.setdefault(key, []).append((row["archivo"], row["hoja"]))
+    all_names = sorted({n for key in layouts for n in key})
+    wide = (
+        workbook_rows(sheets, cells)
+        .groupBy(*SHEET, "fila")
+        .pivot("header", all_names)
+        .agg(F.first("valor"))
+        .checkpoint(eager=True)
+    )
+    out = []
+    for names, members in sorted(layouts.items()):
+        keys = spark.createDataFrame(members, "archivo string, hoja string")
+        table = wide.join(F.broadcast(keys), SHEET, "left_semi").select(
+            *[F.col(f"`{n}`") for n in names],
+            F.col("hoja").alias("__origen_hoja__"),
+            F.col("archivo").alias("__origen_file__"),
+        )
+        out.append((list(names), table))
+    return out
