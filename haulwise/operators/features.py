@@ -37,3 +37,12 @@ def ml_feature_table(clean_fact: DataFrame, label_source: str = "om_pmm1") -> Da
         )
     df = df.withColumn("y_pmm1", (F.col(label_source) > 0).cast("int"))
     return add_lags(df, LAG_SOURCES)
+
+
+def sort_panel(df: DataFrame) -> DataFrame:
+    """Order a vehicle-month table by vehicle, then period, for output.
+
+    A global ``orderBy`` is a range-partitioned sort (sampled bounds, no single
+    task), applied only where a table is written for people to read.
+    """
+    return df.orderBy("equipo", "periodo", "year", "month")

@@ -14,7 +14,8 @@ _MODULES = [cleaning, star, reports, workbook, model, streams, incremental, pipe
 
 _HELPERS = {"build_fact", "build_clean_fact", "fact_with_labels", "feature_table", "fitted_forest", "star_tables",
             "run_fleet_maintenance", "export_workbooks", "build_and_refresh", "weighings", "dated_orders",
-            "run_dir", "write_table", "read_table", "check_inputs", "publish", "conform_all", "add_features"}
+            "run_dir", "write_table", "read_table", "check_inputs", "publish", "conform_all", "add_features",
+            "sort_panel", "workbook_monthly_fact_from"}
 
 
 def jobs() -> dict[str, Job]:

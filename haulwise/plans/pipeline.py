@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from haulwise.model import forest as RF
 from haulwise.operators import monthly as M
-from haulwise.operators.features import ml_feature_table
+from haulwise.operators.features import ml_feature_table, sort_panel
 from haulwise.plans.common import dated_orders, run_dir, weighings
 from haulwise.sources.publish import publish_tables as publish
 from haulwise.sources.tables import check_inputs
@@ -56,7 +56,7 @@ def star_tables(spark: SparkSession, source_dir: str, work_dir: str) -> dict[str
     M.monthly_fact(weighings(spark, source_dir), orders).write.parquet(fact_path)
     fact = spark.read.parquet(fact_path)
     clean = M.monthly_fact_clean(fact)
-    features = ml_feature_table(clean)
+    features = sort_panel(ml_feature_table(clean))
     return {
         "dim_equipos": M.equipment_dimension(clean),
         "fct_mes_equipo": fact,

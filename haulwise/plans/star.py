@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from haulwise.operators import monthly as M
 from haulwise.operators.conform import conformed_orders_all_layouts as conform_all
 from haulwise.operators.features import ml_feature_table as add_features
+from haulwise.operators.features import sort_panel
 from haulwise.plans.common import dated_orders, run_dir, weighings, write_table
 from haulwise.sources.tables import read_table
 
@@ -93,7 +94,7 @@ def monthly_fact_all_layouts(spark: SparkSession, source_dir: str) -> DataFrame:
 def ml_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``ml_equipo_mes_clean`` and the identical ``ml_equipo_mes``; return the first."""
     out = run_dir(spark, "ml_feature_table")
-    table = write_table(add_features(build_clean_fact(spark, source_dir)), f"{out}/ml_equipo_mes_clean")
+    table = write_table(sort_panel(add_features(build_clean_fact(spark, source_dir))), f"{out}/ml_equipo_mes_clean")
     table.write.parquet(f"{out}/ml_equipo_mes")
     return table
 
@@ -103,4 +104,3 @@ def fact_with_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return add_features(build_clean_fact(spark, source_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "M", "DataFrame", "SparkSession"}]
