@@ -8,7 +8,6 @@ write it below the shared work folder and return the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulwise.operators import monthly as M
 from haulwise.operators.conform import conformed_orders_all_layouts as conform_all

@@ -129,13 +129,14 @@ def resolve_roles(sheets: DataFrame, cells: DataFrame) -> DataFrame:
 def layout_tables(sheets: DataFrame, cells: DataFrame) -> list[tuple[list[str], DataFrame]]:
     """One wide table per sheet layout: ``(headers, rows)``.
 
-    The data rows of all readable sheets are pivoted once into one wide table
-    with a column per distinct header (columns a sheet lacks are null) and
-    stored.  Sheets whose headers are the same, in the same column order,
-    share a layout; each layout's table is its sheets' rows of that stored
-    table with its own columns, plus ``__origen_hoja__`` and
-    ``__origen_file__``.  Only the header lists (one short list per sheet)
-    reach the driver; the rows stay distributed.
+    Sheets whose headers are the same, in the same column order, share a
+    layout.  Only the distinct layouts (a handful of short header lists)
+    reach the driver; which sheet has which layout stays a distributed
+    table.  The data rows of all readable sheets are pivoted once into one
+    wide table with a column per distinct header (columns a sheet lacks are
+    null), tagged with the sheet's layout and stored; each layout's table is
+    its rows of that stored table with its own columns, plus
+    ``__origen_hoja__`` and ``__origen_file__``.
     """
     spark = sheets.sparkSession
     headers = sheet_headers(sheets, cells)
@@ -143,25 +144,23 @@ def layout_tables(sheets: DataFrame, cells: DataFrame) -> list[tuple[list[str],
     per_sheet = (
         headers.join(with_header_row, SHEET, "left_semi")
         .groupBy(*SHEET)
-        .agg(F.array_sort(F.collect_list(F.struct("columna", "header"))).alias("cols"))
-        .collect()
+        .agg(F.transform(F.array_sort(F.collect_list(F.struct("columna", "header"))), lambda x: x["header"]).alias("cols"))
     )
-    layouts: dict[tuple[str, ...], list[tuple[str, str]]] = {}
-    for row in per_sheet:
-        key = tuple(c["header"] for c in row["cols"])
-        layouts.setdefault(key, []).append((row["archivo"], row["hoja"]))
+    layouts = sorted(tuple(r["cols"]) for r in per_sheet.select("cols").distinct().collect())
+    index = spark.createDataFrame([(list(k), i) for i, k in enumerate(layouts)], "cols array<string>, layout int")
+    sheet_layout = per_sheet.join(F.broadcast(index), "cols").select(*SHEET, "layout")
     all_names = sorted({n for key in layouts for n in key})
     wide = (
         workbook_rows(sheets, cells)
         .groupBy(*SHEET, "fila")
         .pivot("header", all_names)
         .agg(F.first("valor"))
+        .join(sheet_layout, SHEET)
         .checkpoint(eager=True)
     )
     out = []
-    for names, members in sorted(layouts.items()):
-        keys = spark.createDataFrame(members, "archivo string, hoja string")
-        table = wide.join(F.broadcast(keys), SHEET, "left_semi").select(
+    for i, names in enumerate(layouts):
+        table = wide.where(F.col("layout") == i).select(
             *[F.col(f"`{n}`") for n in names],
             F.col("hoja").alias("__origen_hoja__"),
             F.col("archivo").alias("__origen_file__"),

@@ -23,7 +23,7 @@ from haulwise.operators.conform import conform_weighings
 from haulwise.operators.dedupe import ORDER_COLUMNS, dedupe_weighings, orders_current_state
 from haulwise.operators.monthly import agg_hauling_monthly
 from haulwise.schemas import LANDING_SCHEMAS
-from haulwise.sources.tables import _exists, table_path
+from haulwise.sources.tables import table_path
 
 BUCKETS = 64
 
