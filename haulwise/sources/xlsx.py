@@ -171,16 +171,29 @@ def scan_workbook_bytes(name: str, content: bytes) -> Iterator[tuple]:
             yield ("cell", name, sheet, pos, state, fila, columna, tipo, valor)
 
 
-def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+SCAN_CHUNK_ROWS = 100_000
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
     cols = ["kind", "archivo", "hoja", "posicion", "estado", "fila", "columna", "tipo", "valor"]
+    out = pd.DataFrame(rows, columns=cols)
+    for c in ("posicion", "fila", "columna"):
+        out[c] = out[c].astype("Int32")
+    return out
+
+
+def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Emit the scanned rows in chunks of bounded size, however large a workbook is."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = list(scan_workbook_bytes(posixpath.basename(path), bytes(content)))
-            out = pd.DataFrame(rows, columns=cols)
-            out["posicion"] = out["posicion"].astype("Int32")
-            out["fila"] = out["fila"].astype("Int32")
-            out["columna"] = out["columna"].astype("Int32")
-            yield out
+            chunk = []
+            for row in scan_workbook_bytes(posixpath.basename(path), bytes(content)):
+                chunk.append(row)
+                if len(chunk) >= SCAN_CHUNK_ROWS:
+                    yield _frame(chunk)
+                    chunk = []
+            if chunk:
+                yield _frame(chunk)
 
 
 def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> tuple[DataFrame, DataFrame]:
@@ -282,22 +295,33 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
 
 
-def workbook_bytes(sheet: str, header: list[str], rows: list[tuple]) -> bytes:
-    """An xlsx file with one sheet: a header row, then ``rows``."""
+def write_workbook(out, sheet: str, header: list[str], rows) -> int:
+    """Write an xlsx file with one sheet (a header row, then ``rows``) to the
+    binary stream ``out``; the sheet XML is streamed row by row.  Returns the
+    number of data rows."""
     letters = [_column_letters(i + 1) for i in range(len(header))]
-    parts = [f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_NS_MAIN}"><sheetData>']
-    parts.append('<row r="1">' + "".join(_cell(f"{c}1", h) for c, h in zip(letters, header)) + "</row>")
-    for i, row in enumerate(rows, start=2):
-        parts.append(f'<row r="{i}">' + "".join(_cell(f"{c}{i}", v) for c, v in zip(letters, row)) + "</row>")
-    parts.append("</sheetData></worksheet>")
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+    n = 0
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
         zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
         zf.writestr("_rels/.rels", _ROOT_RELS)
         zf.writestr("xl/workbook.xml", _workbook_xml(sheet))
         zf.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
         zf.writestr("xl/styles.xml", _STYLES)
-        zf.writestr("xl/worksheets/sheet1.xml", "".join(parts))
+        with zf.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as fh:
+            head = f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_NS_MAIN}"><sheetData>'
+            fh.write(head.encode())
+            fh.write(('<row r="1">' + "".join(_cell(f"{c}1", h) for c, h in zip(letters, header)) + "</row>").encode())
+            for i, row in enumerate(rows, start=2):
+                fh.write((f'<row r="{i}">' + "".join(_cell(f"{c}{i}", v) for c, v in zip(letters, row)) + "</row>").encode())
+                n += 1
+            fh.write(b"</sheetData></worksheet>")
+    return n
+
+
+def workbook_bytes(sheet: str, header: list[str], rows: list[tuple]) -> bytes:
+    """An xlsx file with one sheet: a header row, then ``rows``."""
+    buf = io.BytesIO()
+    write_workbook(buf, sheet, header, rows)
     return buf.getvalue()
 
 
@@ -314,31 +338,35 @@ class XlsxWriter(DataSourceWriter):
         self.max_rows = int(options.get("maxRowsPerSheet", MAX_SHEET_ROWS - 1))
         self.header = [f.name for f in schema.fields]
 
-    def _put(self, name: str, data: bytes) -> None:
+    def _put(self, name: str, rows) -> int:
+        """Stream one workbook of ``rows`` straight to ``path/name`` (the zip
+        writer supports output streams that cannot seek)."""
         from pyarrow import fs as pafs
 
         filesystem, root = pafs.FileSystem.from_uri(self.path)
         filesystem.create_dir(root, recursive=True)
         with filesystem.open_output_stream(f"{root}/{name}") as out:
-            out.write(data)
+            return write_workbook(out, self.sheet, self.header, rows)
 
     def write(self, iterator) -> _Written:
+        import itertools
+
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        files, chunk, index = [], [], 0
-        for row in iterator:
-            chunk.append(tuple(row))
-            if len(chunk) == self.max_rows:
-                name = f"{self.prefix}-{part:05d}-{index:03d}.xlsx"
-                self._put(name, workbook_bytes(self.sheet, self.header, chunk))
-                files.append((name, len(chunk)))
-                chunk, index = [], index + 1
-        if chunk or not files:
+        rows = (tuple(r) for r in iterator)
+        files, index = [], 0
+        while True:
+            first = next(rows, None)
+            if first is None and files:
+                break
+            chunk = itertools.chain([] if first is None else [first], itertools.islice(rows, self.max_rows - 1))
             name = f"{self.prefix}-{part:05d}-{index:03d}.xlsx"
-            self._put(name, workbook_bytes(self.sheet, self.header, chunk))
-            files.append((name, len(chunk)))
+            files.append((name, self._put(name, chunk)))
+            index += 1
+            if first is None:
+                break
         return _Written(files)
 
 
