@@ -7,7 +7,13 @@ from haulwise.functions.dates import (
     parse_iso_date,
     with_parsed_date,
 )
-from haulwise.functions.months import MONTH_WORDS, month_word, parse_month_name, split_month_year
+from haulwise.functions.months import (
+    MONTH_WORDS,
+    month_word,
+    parse_month_name,
+    split_month_year,
+    with_split_period,
+)
 from haulwise.functions.numbers import coerce_numeric, repair_year, validate_month
 from haulwise.functions.text import (
     canonical_equipment_key,
@@ -45,4 +51,5 @@ __all__ = [
     "validate_month",
     "whitespace_class",
     "with_parsed_date",
+    "with_split_period",
 ]

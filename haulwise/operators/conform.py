@@ -17,7 +17,7 @@ from haulwise.functions import (
     coerce_numeric,
     duration_days,
     normalize_order_class,
-    split_month_year,
+    with_split_period,
 )
 
 
@@ -35,6 +35,13 @@ def _dated(df: DataFrame, column: str | None, out: str) -> DataFrame:
     return df.withColumn(out, F.lit(None).cast("timestamp_ntz"))
 
 
+def _period(df: DataFrame, column: str | None, month_out: str, year_out: str) -> DataFrame:
+    """``df`` with the month and year of the period text in ``column`` (nulls when absent)."""
+    if column and column in df.columns:
+        return with_split_period(df, column, month_out, year_out)
+    return df.withColumn(month_out, F.lit(None).cast("double")).withColumn(year_out, F.lit(None).cast("double"))
+
+
 def _col_or_null(df: DataFrame, name: str | None, dtype: str = "string"):
     """The named column, or a typed null when the layout lacks it."""
     if name and name in df.columns:
@@ -99,11 +106,11 @@ def conform_period_orders(
     duration: str = "duracion",
 ) -> DataFrame:
     """Legacy orders with one month-period text -> ``equipo, year, month, clase, dias_om``."""
-    staged = _keyed(df.withColumn("_parts", split_month_year(_col_or_null(df, period))), vehicle)
+    staged = _keyed(_period(df, period, "_month", "_year"), vehicle)
     return staged.select(
         F.col("_equipo").alias("equipo"),
-        F.col("_parts.year").alias("year"),
-        F.col("_parts.month").alias("month"),
+        F.col("_year").alias("year"),
+        F.col("_month").alias("month"),
         normalize_order_class(_col_or_null(df, order_class)).alias("clase"),
         coerce_numeric(_col_or_null(df, duration)).alias("dias_om"),
     )
@@ -125,7 +132,7 @@ def conform_month_year_orders(
     year_text = _col_or_null(df, year)
     duration_text = _col_or_null(df, duration)
     class_text = _col_or_null(df, order_class)
-    staged = _keyed(df.withColumn("_month", split_month_year(_col_or_null(df, month))["month"]), vehicle)
+    staged = _keyed(_period(df, month, "_month", "_unused_year"), vehicle)
     return staged.select(
         F.col("_equipo").alias("equipo"),
         coerce_numeric(year_text).alias("year"),

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwise.functions import coerce_numeric, duration_days, normalize_order_class, split_month_year
+from haulwise.functions import coerce_numeric, duration_days, normalize_order_class, with_split_period
 from haulwise.operators.conform import _dated, _keyed, conform_weighings
 from haulwise.sources.workbook_cells import ROLE_PATTERNS
 
@@ -153,19 +153,22 @@ def conform_order_roles(roles: DataFrame, modes: dict[int, str]) -> DataFrame:
     staged = _keyed(staged, "r_vehicle")
     staged = _dated(staged, "r_date", "_date")
     staged = _dated(_dated(staged, "r_start", "_ini"), "r_end", "_fin")
-    staged = staged.withColumn(
-        "_text", F.when(F.col("_mode") == PERIOD_TEXT, F.col("r_period")).otherwise(F.col("r_month"))
-    ).withColumn("_parts", split_month_year(F.col("_text")))
+    staged = with_split_period(
+        staged.withColumn("_text", F.when(F.col("_mode") == PERIOD_TEXT, F.col("r_period")).otherwise(F.col("r_month"))),
+        "_text",
+        "_pmonth",
+        "_pyear",
+    )
     mode = F.col("_mode")
     month = (
         F.when(mode == DATE, F.month("_date").cast("double"))
-        .when((mode == PERIOD_TEXT) | ((mode == MONTH_YEAR) & F.col("has_month")), F.col("_parts.month"))
+        .when((mode == PERIOD_TEXT) | ((mode == MONTH_YEAR) & F.col("has_month")), F.col("_pmonth"))
     )
     year = (
         F.when(mode == DATE, F.year("_date").cast("double"))
-        .when(mode == PERIOD_TEXT, F.col("_parts.year"))
+        .when(mode == PERIOD_TEXT, F.col("_pyear"))
         .when((mode == MONTH_YEAR) & F.col("has_year"), coerce_numeric(F.col("r_year")))
-        .when((mode == MONTH_YEAR) & F.col("has_month"), F.col("_parts.year"))
+        .when((mode == MONTH_YEAR) & F.col("has_month"), F.col("_pyear"))
     )
     dias = F.when(F.col("has_start_end"), duration_days("_ini", "_fin")).otherwise(coerce_numeric(F.col("r_duration")))
     return staged.select(

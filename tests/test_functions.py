@@ -23,6 +23,7 @@ from haulwise.functions import (
     validate_month,
     with_equipment_key,
     with_parsed_date,
+    with_split_period,
 )
 
 
@@ -154,6 +155,8 @@ def test_split_month_year(spark):
     raws = [r for r, _ in SPLITS]
     got = [(r[0]["month"], r[0]["year"]) for r in one_column(spark, raws).select(split_month_year("v")).collect()]
     assert got == [e for _, e in SPLITS]
+    staged = with_split_period(one_column(spark, raws), "v", "m", "y").select("m", "y").collect()
+    assert [(r.m, r.y) for r in staged] == [e for _, e in SPLITS]
 
 
 NUMBERS = [
