@@ -14,6 +14,7 @@ from haulwise.plans.catalog import jobs
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named job and show or write its result."""
     catalog = jobs()
     parser = argparse.ArgumentParser(prog="haulwise")
     parser.add_argument("job", choices=sorted(catalog))

@@ -106,6 +106,7 @@ def stored_rows(state: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def read_state(stored: DataFrame) -> DataFrame:
+    """The additive state columns of the stored fact."""
     return stored.select(*KEYS, *[F.col(f"s_{c}").alias(c) for c in STATE])
 
 
@@ -153,4 +154,5 @@ def refresh_fact(stored: DataFrame, increment: DataFrame, table_dir: str) -> Dat
 
 
 def published_fact(stored: DataFrame) -> DataFrame:
+    """The published fact columns of the stored fact."""
     return stored.select(*FACT_COLUMNS)

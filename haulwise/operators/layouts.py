@@ -41,6 +41,7 @@ def order_date_column(columns: list[str]) -> str:
 
 
 def hauling_roles(columns: list[str]) -> dict[str, str]:
+    """Columns bound to the vehicle, date and weight roles of a weighing table."""
     return {
         "vehicle": find_first_match(columns, ROLE_PATTERNS["hauling_vehicle"]),
         "date": find_first_match(columns, ROLE_PATTERNS["hauling_date"]),
@@ -49,6 +50,7 @@ def hauling_roles(columns: list[str]) -> dict[str, str]:
 
 
 def order_roles(columns: list[str]) -> dict[str, str]:
+    """Columns bound to the roles of an order table."""
     return {
         "vehicle": find_first_match(columns, ROLE_PATTERNS["order_vehicle"]),
         "date": order_date_column(columns),

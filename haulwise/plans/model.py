@@ -107,10 +107,12 @@ def positional_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-feature population deviation over the training rows and the divisor used to scale it."""
     return RF.feature_scales(_split(spark, source_dir).train)
 
 
 def balanced_class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training rows per label and the weight that balances the two classes."""
     return RF.class_weights(_split(spark, source_dir).train)
 
 
@@ -150,11 +152,13 @@ _PRED = "equipo string, periodo date, y_pmm1 int, p_corrective double, predictio
 
 
 def predict_corrective(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forest probability and predicted class for every test vehicle-month (no rows without a model)."""
     pred = _predictions(spark, source_dir)
     return pred if pred is not None else spark.createDataFrame([], _PRED)
 
 
 def classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, with accuracy and averages, on the test rows."""
     pred = _predictions(spark, source_dir)
     if pred is None:
         return spark.createDataFrame([], "label string, precision double, recall double, f1 double, support bigint")
@@ -162,6 +166,7 @@ def classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test rows per (true, predicted) class, zero cells included."""
     pred = _predictions(spark, source_dir)
     if pred is None:
         return spark.createDataFrame([], "true_class int, predicted_class int, n bigint")
@@ -172,6 +177,7 @@ _IMPORTANCE = StructType([StructField("feature", StringType()), StructField("imp
 
 
 def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Impurity-based importance of each feature in the stored forest, largest first."""
     split = _split(spark, source_dir)
     fitted, _ = fitted_forest(spark, source_dir, split)
     return spark.createDataFrame(RF.feature_importances(fitted), _IMPORTANCE).orderBy(F.col("importance").desc())

@@ -21,10 +21,12 @@ DECIMAL = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def trim(x: str) -> str:
+    """SQL: trim Unicode white space."""
     return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
 
 
 def canon(x: str) -> str:
+    """SQL: canonical vehicle key."""
     s = trim(f"upper(strip_accents({x}))")
     tok = f"regexp_extract_all({s}, '[A-Z0-9]+')"
     longest = f"list_reduce({tok}, lambda a, b: CASE WHEN length(b) > length(a) THEN b ELSE a END)"
@@ -35,6 +37,7 @@ def canon(x: str) -> str:
 
 
 def klass(x: str) -> str:
+    """SQL: normalised order class."""
     return trim(f"upper({x})")
 
 
@@ -46,6 +49,7 @@ def _ts(t: str, parts: list[int]) -> str:
 
 
 def parse_date(x: str, slash: bool = True) -> str:
+    """SQL: day-first (and ISO) date text to a timestamp."""
     t = trim(x)
     out = f"CASE WHEN regexp_full_match({t}, '{DASH}') THEN {_ts(t, [1, 2, 3])}"
     if slash:
@@ -54,21 +58,25 @@ def parse_date(x: str, slash: bool = True) -> str:
 
 
 def num(x: str) -> str:
+    """SQL: plain decimal text to a double."""
     t = trim(x)
     v = f"TRY_CAST({t} AS DOUBLE)"
     return f"(CASE WHEN regexp_full_match({t}, '{DECIMAL}') AND NOT isinf({v}) THEN {v} END)"
 
 
 def month_word(x: str) -> str:
+    """SQL: month number of a month word."""
     whens = " ".join(f"WHEN '{w}' THEN {float(n)}" for w, n in MONTH_WORDS.items())
     return f"(CASE lower({trim(x)}) {whens} END)"
 
 
 def month_name(x: str) -> str:
+    """SQL: month word or plain number."""
     return f"coalesce({month_word(x)}, {num(x)})"
 
 
 def split_month(x: str) -> tuple[str, str]:
+    """SQL: (month, year) expressions of a month-period text."""
     t = trim(x)
     full = parse_date(x, slash=False)
     worded = f"'^(.+?){WS}+([0-9]{{4}})$'"
@@ -93,6 +101,7 @@ def split_month(x: str) -> tuple[str, str]:
 
 
 def fix_year(v: str) -> str:
+    """SQL: repaired year."""
     return (
         f"(CASE WHEN {v} BETWEEN 2000 AND 2100 THEN CAST(trunc({v}) AS INTEGER) "
         f"WHEN {v} >= 100 AND {v} < 1000 AND trunc({v} * 10) BETWEEN 2000 AND 2100 THEN CAST(trunc({v} * 10) AS INTEGER) END)"
@@ -100,10 +109,12 @@ def fix_year(v: str) -> str:
 
 
 def valid_month(m: str) -> str:
+    """SQL: month in 1-12 as an integer."""
     return f"(CASE WHEN {m} >= 1 AND {m} <= 12 THEN CAST(trunc({m}) AS INTEGER) END)"
 
 
 def days(start: str, end: str) -> str:
+    """SQL: floored days between two timestamps."""
     return f"CAST(floor(date_diff('microsecond', {start}, {end}) / 86400000000.0) AS DOUBLE)"
 
 
@@ -130,6 +141,7 @@ HAULING_MONTHLY = """hm AS (
 
 
 def orders_monthly(src: str = "co") -> str:
+    """SQL: monthly order aggregate over a conformed-orders CTE."""
     return f"""om AS (
   SELECT equipo, year, month, count(*) AS om_total, count(*) FILTER (WHERE clase = 'PMM1') AS om_pmm1,
          count(*) FILTER (WHERE clase = 'PMM2') AS om_pmm2, avg(dias_om) AS dias_om_prom
@@ -239,6 +251,7 @@ SELECT DISTINCT valor, strip_accents(valor) AS stripped FROM celdas WHERE tipo I
 
 
 def header_sql(x: str) -> str:
+    """SQL: normalised column name of a header text."""
     return f"regexp_replace(regexp_replace(lower({trim(f'strip_accents({x})')}), '{WS}+', '_', 'g'), '[^a-z0-9_]', '', 'g')"
 
 

@@ -15,30 +15,37 @@ from haulwise.sources.tables import read_table
 
 
 def fleet_monthly_tonnage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fleet tonnes, loads and active vehicles per haul month."""
     return R.fleet_monthly_tonnage(weighings(spark, source_dir))
 
 
 def order_behaviour_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order counts by class at vehicle-month, month, year and overall levels."""
     return R.order_behaviour_rollup(dated_orders(spark, source_dir))
 
 
 def top_vehicles_corrective(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vehicles with most corrective orders per year."""
     return R.top_vehicles_corrective(dated_orders(spark, source_dir))
 
 
 def top_vehicles_by_tonnage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vehicles that hauled most tonnes per year."""
     return R.top_vehicles_by_tonnage(weighings(spark, source_dir))
 
 
 def order_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order counts, closed orders, mean and median days and negative durations per year and class."""
     return R.order_duration_stats(dated_orders(spark, source_dir))
 
 
 def order_class_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per vehicle and year, one count column per order class."""
     return R.order_class_pivot(dated_orders(spark, source_dir))
 
 
 def vehicle_key_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw spellings that merge into each canonical vehicle key, and where they occur."""
     sources = [
         ("pesajes", "tractomula", "hauling"),
         ("ordenes", "equipo", "orders"),
@@ -53,24 +60,29 @@ def vehicle_key_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmatched_vehicle_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicle keys seen only in weighings or only in dated orders."""
     h = read_table(spark, source_dir, "pesajes").select(F.col("tractomula").alias("raw"))
     o = read_table(spark, source_dir, "ordenes").select(F.col("equipo").alias("raw"))
     return R.unmatched_vehicle_keys(h, o)
 
 
 def duplicate_weighings_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source workbook: rows, tickets, exact repeats and tickets also sent elsewhere."""
     return D.duplicate_weighings_report(read_table(spark, source_dir, "pesajes"))
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late weighings land after their haul date, per haul month."""
     return R.late_arrival_profile(weighings(spark, source_dir, keep=["cargado_en"]))
 
 
 def approx_distinct_vehicles_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch estimate of active vehicles per haul month."""
     return R.approx_distinct_vehicles_per_month(weighings(spark, source_dir))
 
 
 def approx_weight_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load count and sketch median and 90th percentile of load weight per vehicle."""
     return R.approx_weight_quantiles(weighings(spark, source_dir))
 
 
@@ -82,6 +94,7 @@ def reliability_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedupe_weighings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One raw row per ticket (its first landing) with the number of copies."""
     return D.dedupe_weighings(read_table(spark, source_dir, "pesajes"))
 
 

@@ -33,6 +33,7 @@ def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_clean_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``fct_mes_equipo_clean`` from weighings and dated orders (not written)."""
     return M.monthly_fact_clean(build_fact(spark, source_dir))
 
 
@@ -64,14 +65,17 @@ def maintenance_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean vehicle-months with orders and with tonnage, as one row."""
     return M.quality_counts(build_clean_fact(spark, source_dir))
 
 
 def order_only_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid vehicle-months with orders but no positive tonnage (they leave the clean fact)."""
     return M.order_only_months(build_fact(spark, source_dir))
 
 
 def hauling_only_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, clean vehicle-months without any order and their tonnage."""
     return M.hauling_only_months(build_clean_fact(spark, source_dir))
 
 

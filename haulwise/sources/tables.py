@@ -23,6 +23,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of a landing table (``<name>.parquet``) inside a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -123,6 +123,7 @@ def merge_order_extracts(
 
 
 def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current-orders table maintained by :func:`merge_order_extracts`."""
     return spark.read.parquet(table_dir).select(*ORDER_COLUMNS)
 
 
@@ -168,6 +169,7 @@ def ingest_weighings(
 
 
 def read_conformed_weighings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The conformed weighings table maintained by :func:`ingest_weighings`."""
     return spark.read.parquet(table_dir).select(*CONFORMED_WEIGHINGS)
 
 
@@ -224,4 +226,5 @@ def read_latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def landing_path(source_dir: str, table: str) -> str:
+    """Path of a landing table inside a source folder."""
     return table_path(source_dir, table)
