@@ -121,12 +121,27 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
 
 
 def _sheet_cells(zf: zipfile.ZipFile, path: str, shared: list[str], date_styles: set[int]) -> Iterator[tuple]:
-    """(fila, columna, tipo, valor) of each non-empty cell, streamed."""
+    """(fila, columna, tipo, valor) of each non-empty cell, streamed.
+
+    Row and cell references are optional in the format; when absent, the row
+    follows the previous row and the column the previous cell.
+    """
+    row_tag, cell_tag = f"{{{_NS_MAIN}}}row", f"{{{_NS_MAIN}}}c"
+    row_no, col_no = 0, 0
     with zf.open(path) as fh:
-        for _, elem in ET.iterparse(fh, events=("end",)):
-            if elem.tag != f"{{{_NS_MAIN}}}c":
+        for event, elem in ET.iterparse(fh, events=("start", "end")):
+            if event == "start":
+                if elem.tag == row_tag:
+                    r = elem.get("r")
+                    row_no = int(r) if r and r.isdigit() else row_no + 1
+                    col_no = 0
+                continue
+            if elem.tag != cell_tag:
+                if elem.tag == row_tag:
+                    elem.clear()
                 continue
             ref = elem.get("r", "")
+            col_no = _column_number(ref) if ref and ref[0].isalpha() else col_no + 1
             kind = elem.get("t", "n")
             v = elem.find(f"{{{_NS_MAIN}}}v")
             raw = v.text if v is not None else None
@@ -141,11 +156,10 @@ def _sheet_cells(zf: zipfile.ZipFile, path: str, shared: list[str], date_styles:
                 value = _render_number(raw)
             else:
                 value = raw
-            elem.clear()
             if value is None or value == "":
                 continue
-            row = int(re.sub(r"[A-Z]", "", ref) or 0)
-            yield row, _column_number(ref), kind, value
+            digits = "".join(ch for ch in ref if ch.isdigit())
+            yield (int(digits) if digits else row_no), col_no, kind, value
 
 
 def scan_workbook_bytes(name: str, content: bytes) -> Iterator[tuple]:

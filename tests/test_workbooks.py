@@ -150,3 +150,22 @@ def test_publish_skips_empty_and_keeps_old_output(spark):
     assert manifest == {"llena": (2, True), "vacia": (0, False)}
     assert sorted(r.x for r in spark.read.parquet(os.path.join(out, "llena")).collect()) == [2, 3]
     assert [r.x for r in spark.read.parquet(os.path.join(out, "vacia")).collect()] == [1]
+
+
+def test_cells_without_references(spark):
+    """An invented sheet whose rows and cells carry no ``r`` references."""
+    folder = tempfile.mkdtemp(prefix="haulwise-xlsx-")
+    sheet = _sheet(
+        '<row><c t="inlineStr"><is><t>Equipo</t></is></c><c t="inlineStr"><is><t>Clase</t></is></c></row>'
+        '<row><c t="inlineStr"><is><t>101</t></is></c><c t="inlineStr"><is><t>PMM1</t></is></c></row>'
+        '<row r="5"><c r="B5" t="inlineStr"><is><t>PMM2</t></is></c></row>'
+    )
+    workbook = f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets><sheet name="OM" sheetId="1" r:id="rId1"/></sheets></workbook>'
+    rels = f'<Relationships xmlns="{PKG}"><Relationship Id="rId1" Type="{REL}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>'
+    with zipfile.ZipFile(os.path.join(folder, "sin_ref.xlsx"), "w") as zf:
+        zf.writestr("xl/workbook.xml", workbook)
+        zf.writestr("xl/_rels/workbook.xml.rels", rels)
+        zf.writestr("xl/worksheets/sheet1.xml", sheet)
+    _, cells = xlsx.scan_workbooks(spark, folder)
+    got = sorted((r.fila, r.columna, r.valor) for r in cells.collect())
+    assert got == [(1, 1, "Equipo"), (1, 2, "Clase"), (2, 1, "101"), (2, 2, "PMM1"), (5, 2, "PMM2")]
