@@ -41,8 +41,9 @@ SCAN_SCHEMA = (
     "fila int, columna int, tipo string, valor string"
 )
 
-# Built-in number formats that display dates or times.
-_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+# Built-in number formats that display a date (14-17) or a date or time (18-22, 45-47).
+_DATE_FORMAT_IDS = {14: "date", 15: "date", 16: "date", 17: "date", 18: "datetime", 19: "datetime",
+                    20: "datetime", 21: "datetime", 22: "datetime", 45: "datetime", 46: "datetime", 47: "datetime"}
 
 
 # ------------------------------------------------------------------ reading
@@ -58,9 +59,12 @@ def _column_number(ref: str) -> int:
     return n
 
 
-def _is_date_format(code: str) -> bool:
+def _date_kind(code: str) -> str | None:
+    """``date``, ``datetime`` or None for a number format code."""
     code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code.lower())
-    return bool(re.search(r"[dmyhs]", code)) and "general" not in code
+    if "general" in code or not re.search(r"[dmyhs]", code):
+        return None
+    return "datetime" if re.search(r"[hs]", code) else "date"
 
 
 def _render_number(text: str) -> str:
@@ -73,12 +77,12 @@ def _render_number(text: str) -> str:
     return repr(value)
 
 
-def _render_serial(text: str) -> str:
-    serial = float(text)
-    moment = EXCEL_EPOCH + dt.timedelta(days=serial)
-    if serial.is_integer():
-        return moment.date().isoformat()
-    return moment.replace(microsecond=0).isoformat(sep=" ")
+def _render_serial(text: str, kind: str) -> str:
+    """A date serial as ISO text: ``2021-03-04`` for date formats,
+    ``2021-03-04T10:20:00`` for formats that show a time."""
+    moment = EXCEL_EPOCH + dt.timedelta(days=float(text))
+    moment = (moment + dt.timedelta(microseconds=500_000)).replace(microsecond=0)
+    return moment.date().isoformat() if kind == "date" else moment.isoformat()
 
 
 def _text_of(elem) -> str:
@@ -104,23 +108,25 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return [_text_of(si) for si in root.iter(f"{{{_NS_MAIN}}}si")]
 
 
-def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+def _date_styles(zf: zipfile.ZipFile) -> dict[int, str]:
+    """Cell style index -> ``date`` or ``datetime`` for styles that show dates."""
     if "xl/styles.xml" not in zf.namelist():
-        return set()
+        return {}
     root = ET.fromstring(zf.read("xl/styles.xml"))
     custom = {
         int(f.get("numFmtId")): f.get("formatCode", "") for f in root.iter(f"{{{_NS_MAIN}}}numFmt")
     }
     xfs = root.find(f"{{{_NS_MAIN}}}cellXfs")
-    dates = set()
+    dates = {}
     for i, xf in enumerate([] if xfs is None else list(xfs)):
         fid = int(xf.get("numFmtId", "0"))
-        if fid in _DATE_FORMAT_IDS or (fid in custom and _is_date_format(custom[fid])):
-            dates.add(i)
+        kind = _DATE_FORMAT_IDS.get(fid) or (_date_kind(custom[fid]) if fid in custom else None)
+        if kind:
+            dates[i] = kind
     return dates
 
 
-def _sheet_cells(zf: zipfile.ZipFile, path: str, shared: list[str], date_styles: set[int]) -> Iterator[tuple]:
+def _sheet_cells(zf: zipfile.ZipFile, path: str, shared: list[str], date_styles: dict[int, str]) -> Iterator[tuple]:
     """(fila, columna, tipo, valor) of each non-empty cell, streamed.
 
     Row and cell references are optional in the format; when absent, the row
@@ -151,7 +157,7 @@ def _sheet_cells(zf: zipfile.ZipFile, path: str, shared: list[str], date_styles:
                 is_ = elem.find(f"{{{_NS_MAIN}}}is")
                 value = _text_of(is_) if is_ is not None else None
             elif kind == "n" and raw is not None and int(elem.get("s", "0")) in date_styles:
-                kind, value = "d", _render_serial(raw)
+                kind, value = "d", _render_serial(raw, date_styles[int(elem.get("s", "0"))])
             elif kind == "n" and raw is not None:
                 value = _render_number(raw)
             else:

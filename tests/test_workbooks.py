@@ -35,7 +35,7 @@ def test_round_trip(spark):
     assert got[(2, 2)] == ("n", "30.5")
     assert got[(2, 3)] == ("n", "3")
     assert got[(2, 4)] == ("d", "2021-01-05")
-    assert got[(2, 5)] == ("d", "2021-01-05 06:15:00")
+    assert got[(2, 5)] == ("d", "2021-01-05T06:15:00")
     assert got[(2, 6)] == ("b", "1")
     assert got[(2, 7)][1] == "a <b> & c"
     assert (3, 1) not in got and got[(3, 7)][1] == "Año"
