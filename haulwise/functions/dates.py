@@ -32,8 +32,9 @@ def _parse(t: Column, slash: bool, dash: bool) -> Column:
     hour = F.coalesce(part(4), F.lit(0))
     minute = F.coalesce(part(5), F.lit(0))
     second = F.coalesce(part(6), F.lit(0))
+    # make_timestamp rolls a 60th second over into the next minute; as text it is no time
     return F.when(
-        is_slash | is_dash,
+        (is_slash | is_dash) & (second < 60),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
     )
 
@@ -57,7 +58,8 @@ def _timestamp_from_parts(shape_ok: Column, slash: Column, parts: Column) -> Col
     year = F.when(slash, part(3)).otherwise(part(1))
     day = F.when(slash, part(1)).otherwise(part(3))
     hms = [F.coalesce(part(i), F.lit(0)) for i in (4, 5, 6)]
-    return F.when(shape_ok, F.try_make_timestamp_ntz(year, part(2), day, *hms))
+    # make_timestamp rolls a 60th second over into the next minute; as text it is no time
+    return F.when(shape_ok & (hms[2] < 60), F.try_make_timestamp_ntz(year, part(2), day, *hms))
 
 
 def with_parsed_date(df, raw: str, out: str):
