@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulwise.functions import (
+    MONTH_WORDS,
     canonical_equipment_key,
     coerce_numeric,
     normalize_header,
@@ -153,3 +154,57 @@ def test_parse_dayfirst_matches_brute_force(spark):
 def test_normalize_header_matches_brute_force(spark):
     texts = [t for t in random_texts(1000, 4) if t is not None]
     compare(spark, normalize_header, py_header, texts)
+
+
+MONTHS = dict(MONTH_WORDS)
+
+
+def py_month_name(raw):
+    if raw is None:
+        return None
+    word = MONTHS.get(raw.strip().lower())
+    return float(word) if word is not None else py_number(raw)
+
+
+def py_split(raw):
+    if raw is None:
+        return (None, None)
+    t = raw.strip()
+    m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}))?)?", t)
+    if m and py_date(t) is not None:
+        d = py_date(t)
+        return (float(d.month), float(d.year))
+    for pattern, mi, yi in ((r"(\d{1,2})\.(\d{3,4})", 1, 2), (r"(\d{1,2})/(\d{4})", 1, 2), (r"(\d{4})-(\d{1,2})", 2, 1)):
+        m = re.fullmatch(pattern, t)
+        if m:
+            return (float(m[mi]), float(m[yi]))
+    m = re.fullmatch(r"(.+?)\s+(\d{4})", t)
+    if m and m[1].strip().lower() in MONTHS:
+        return (float(MONTHS[m[1].strip().lower()]), float(m[2]))
+    return (py_month_name(t), None)
+
+
+def random_periods(n: int, seed: int) -> list:
+    rnd = random.Random(seed)
+    words = list(MONTHS) + ["Marzo", "SEPT", "setiembre", "sin mes", "Dic"]
+    out = [None]
+    for _ in range(n):
+        m, y = rnd.randint(0, 14), rnd.choice([2017, 2020, 202, 21])
+        form = rnd.choice(
+            [f"{m}/{y}", f"{m:02d}/{y}", f"{y}-{m}", f"{m}.{y}", f"{rnd.choice(words)} {y}", rnd.choice(words),
+             str(m), f"{y}-{m:02d}-{rnd.randint(0, 31):02d}", f"{m},5", f" {m} "]
+        )
+        out.append(form)
+    return out
+
+
+def test_split_month_year_matches_brute_force(spark):
+    from haulwise.functions import split_month_year, with_split_period
+
+    values = random_periods(1500, 5)
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [(r.p.month, r.p.year) for r in df.select(split_month_year("v").alias("p")).collect()]
+    staged = [(r.m, r.y) for r in with_split_period(df, "v", "m", "y").select("m", "y").collect()]
+    expected = [py_split(v) for v in values]
+    assert [x for x in zip(values, got, expected) if x[1] != x[2]][:5] == []
+    assert staged == got
