@@ -122,13 +122,15 @@ def find_benchmark_passages(
         "window-words",
     )
     contents = windows.select("window", "size", "words").dropDuplicates(["window", "size"])
-    ours = _index(_fingerprints(contents, ["window", "size"]))
-    theirs = _index(_fingerprints(items, ["item_id", "size"])).withColumnRenamed("fingerprint", "item_fingerprint")
-    near = (
+    ours = _index(stored(_fingerprints(contents, ["window", "size"]), "window-fingerprints"))
+    theirs = _index(stored(_fingerprints(items, ["item_id", "size"]), "benchmark-fingerprints"))
+    theirs = theirs.withColumnRenamed("fingerprint", "item_fingerprint")
+    near = stored(
         ours.join(theirs, ["size", "block", "value"])
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
         .select("window", "size", "item_id")
-        .distinct()
+        .distinct(),
+        "near-windows",
     )
     sides = (
         near.join(side, key).select("window", "size", "item_id", F.explode(_runs(F.col("words"))).alias("run"), *marks)
