@@ -20,6 +20,14 @@ SAME_SPELLING = [
 _RIGHTS_LINE = r"(?m)^\W*(copyright\b(?! (notice|holder))|\(c\) |©|all rights reserved).*$"
 
 
+#: Every licence grants a licence or a permission; only texts and lines with one of these are normalised.
+MARKERS = ("licen", "permi")
+
+
+def _may_grant(text: Column) -> Column:
+    return F.contains(F.lower(text), F.lit(MARKERS[0])) | F.contains(F.lower(text), F.lit(MARKERS[1]))
+
+
 def normal_form(text: Column) -> Column:
     """Lower-case words of a text without punctuation and copyright lines, in one spelling."""
     out = F.regexp_replace(F.lower(text), _RIGHTS_LINE, "")
@@ -42,7 +50,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
     document has to equal the licence, with scope ``line`` one whole line of it, both in
     :func:`normal_form`.  Returns each ``doc_id``, ``license`` and ``scope`` once.
 
-    Null texts, and texts of which the normal form is empty, match nothing.  Repeated
+    Null texts, texts without any of :data:`MARKERS`, and texts of which the normal form is empty, match nothing.  Repeated
     rows give one result, an empty table on either side gives an empty result, and other
     columns are ignored.
     """
@@ -54,8 +62,8 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
     )
     text = F.col(text_column)
     whole = F.array(F.struct(F.lit("text").alias("scope"), text.alias("part")))
-    lines = F.transform(F.split(text, "\n"), lambda x: F.struct(F.lit("line").alias("scope"), x.alias("part")))
-    parts = docs.select(F.col(id_column).alias("doc_id"), F.explode(F.concat(whole, lines)).alias("p"))
+    lines = F.transform(F.filter(F.split(text, "\n"), _may_grant), lambda x: F.struct(F.lit("line").alias("scope"), x.alias("part")))
+    parts = docs.where(_may_grant(text)).select(F.col(id_column).alias("doc_id"), F.explode(F.concat(whole, lines)).alias("p"))
     return (
         parts.select("doc_id", "p.scope", normal_form(F.col("p.part")).alias("form"))
         .where("form != ''")
