@@ -17,11 +17,8 @@ from haulwise.functions.months import (
 from haulwise.functions.numbers import coerce_numeric, repair_year, validate_month
 from haulwise.functions.text import (
     canonical_equipment_key,
-    equipment_key_from_tokens,
-    equipment_key_tokens,
     with_equipment_key,
     normalize_header,
-    normalize_header_text,
     normalize_order_class,
     strip_accents,
     unicode_trim,
@@ -31,15 +28,12 @@ from haulwise.functions.text import (
 __all__ = [
     "MONTH_WORDS",
     "canonical_equipment_key",
-    "equipment_key_from_tokens",
-    "equipment_key_tokens",
     "with_equipment_key",
     "coerce_numeric",
     "duration_days",
     "first_of_month",
     "month_word",
     "normalize_header",
-    "normalize_header_text",
     "normalize_order_class",
     "parse_dayfirst",
     "parse_iso_date",

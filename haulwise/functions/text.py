@@ -97,37 +97,6 @@ def normalize_header(c: Column | str) -> Column:
     return F.regexp_replace(s, "[^a-z0-9_]", "")
 
 
-def normalize_header_text(text: str) -> str:
-    """Driver-side twin of :func:`normalize_header` for schema field names."""
-    import re
-
-    s = "".join(x for x in unicodedata.normalize("NFD", str(text)) if unicodedata.category(x) != "Mn")
-    s = s.strip().lower()
-    s = re.sub(r"\s+", "_", s)
-    return re.sub(r"[^a-z0-9_]", "", s)
-
-
-def equipment_key_tokens(c: Column | str) -> Column:
-    """``struct(text, tokens)``: the accent-stripped, upper-cased, trimmed text
-    and its ``[A-Z0-9]+`` tokens, the inputs of :func:`equipment_key_from_tokens`."""
-    s = unicode_trim(F.upper(strip_accents(_as_col(c))))
-    return F.struct(s.alias("text"), F.regexp_extract_all(s, F.lit("[A-Z0-9]+"), 0).alias("tokens"))
-
-
-def equipment_key_from_tokens(raw: Column | str, parts: Column | str) -> Column:
-    """Canonical key from :func:`equipment_key_tokens` (see :func:`canonical_equipment_key`)."""
-    raw, parts = _as_col(raw), _as_col(parts)
-    tokens = parts["tokens"]
-    longest = _longest_token(tokens)
-    no_token = F.regexp_replace(parts["text"], f"{whitespace_class()}|[_-]", "")
-    key = (
-        F.when(F.size(tokens) == 0, no_token)
-        .when(F.length(longest) >= 3, longest)
-        .otherwise(F.array_join(tokens, ""))
-    )
-    return F.when(raw.isNull(), F.lit("")).otherwise(key)
-
-
 def with_equipment_key(df, raw: str, out: str = "equipo"):
     """Add the canonical key of column ``raw`` as ``out``.
 
