@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulwise.sources.tables import stored
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -15,14 +17,12 @@ def sequential_ids(keys: DataFrame, key: str, id_col: str, num_partitions: int |
     one task.  Here the keys are range-partitioned and sorted, each row gets its
     position inside its partition, and a per-partition offset (one row per
     partition, so its size is bounded by the partition count) is broadcast
-    back.  The counting and numbering branches share one range exchange
-    (Spark reuses identical exchanges within a query), and a recomputed
-    partition gets the same rows in the same order because the input is
-    de-duplicated and sorted.
+    back.  The positions are stored once, and both the offsets and the result
+    read the stored rows, so they always describe the same partitions.
     """
     spark = keys.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = stored(
         keys.select(key)
         .distinct()
         .repartitionByRange(n, key)
@@ -32,7 +32,8 @@ def sequential_ids(keys: DataFrame, key: str, id_col: str, num_partitions: int |
             key,
             F.shiftright("_seq", _ROW_BITS).alias("_part"),
             (F.col("_seq").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).alias("_pos"),
-        )
+        ),
+        "key-positions",
     )
     offsets = (
         ranged.groupBy("_part")
@@ -61,11 +62,12 @@ def running_offsets(counts: DataFrame, key: str, count_col: str, out_col: str, n
     """
     spark = counts.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = stored(
         counts.select(key, count_col)
         .repartitionByRange(n, key)
         .sortWithinPartitions(key)
-        .withColumn("_part", F.shiftright(F.monotonically_increasing_id(), _ROW_BITS))
+        .withColumn("_part", F.shiftright(F.monotonically_increasing_id(), _ROW_BITS)),
+        "key-counts",
     )
     inner = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     part_totals = (

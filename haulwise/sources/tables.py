@@ -34,26 +34,12 @@ def check_inputs(spark: SparkSession, source_dir: str, names: Iterable[str]) ->
         raise MissingInputError(f"missing input tables in {source_dir}: {', '.join(missing)}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster's cores.
-
-    A landing file written as one Parquet row group is read by one task; the
-    cleaning expressions that follow are CPU-bound, so such a scan is spread
-    over all cores first.  Scans of many files or row groups (the normal case
-    at scale) already have enough partitions and are left as they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, source_dir: str, name: str, spread_out: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one landing table as Parquet.
 
     Known landing tables are read with their declared schema, so a later column
     reorder upstream does not silently shift columns and no schema inference
-    job runs.  See :func:`spread` for ``spread_out``.
+    job runs.
     """
     path = table_path(source_dir, name)
     if not _exists(spark, path):
@@ -62,15 +48,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str, spread_out: bool
     schema = LANDING_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(path)
-    return spread(df) if spread_out else df
+    return reader.parquet(path)
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder this application may write to.
 
     It is the cluster's checkpoint folder (``spark.checkpoint.dir``), which every
-    executor can reach; outputs and stream checkpoints live below it.
+    executor can reach; outputs and stream checkpoints live below it.  Where the
+    setting is missing, a folder in the warehouse takes its place.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -79,13 +65,8 @@ def work_root(spark: SparkSession) -> str:
         if current:
             root = os.path.dirname(current.rstrip("/"))
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
-        # A local session without a configured folder: one process owns all of
-        # the work, so a private temporary folder is shared by construction.
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="haulwise-")
+        # The warehouse is shared by all executors too.
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -94,3 +75,14 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/haulwise/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    Later steps then start from shared storage: nothing upstream runs again, also
+    when an executor is lost.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
