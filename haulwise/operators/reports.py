@@ -18,16 +18,27 @@ def _named() -> F.Column:
     return F.col("equipo") != ""
 
 
+def _dated() -> F.Column:
+    """Rows of a group with a period.
+
+    A filter on a cleaned column would be pushed to the scan and clean every row there
+    once more, so reports filter on an aggregate like this one.
+    """
+    return F.count("year").alias("_dated")
+
+
 def fleet_monthly_tonnage(weighings: DataFrame) -> DataFrame:
     """Per calendar month of the haul: tonnes, loads and distinct named vehicles."""
     return (
-        weighings.where(F.col("year").isNotNull())
-        .groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+        weighings.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
         .agg(
             F.coalesce(F.sum("toneladas"), F.lit(0.0)).alias("toneladas"),
             F.count(F.lit(1)).alias("loads"),
             F.count_distinct(F.when(_named(), F.col("equipo"))).alias("vehicles"),
+            _dated(),
         )
+        .where("_dated > 0")
+        .drop("_dated")
     )
 
 
@@ -66,9 +77,9 @@ def _top_per_year(totals: DataFrame, measure: str, k: int) -> DataFrame:
 def top_vehicles_corrective(orders: DataFrame, k: int = 10, corrective: str = "PMM1") -> DataFrame:
     """The k named vehicles with most corrective orders per start year."""
     totals = (
-        orders.where(F.col("year").isNotNull() & _named() & (F.col("clase") == corrective))
-        .groupBy(F.col("year").cast("int").alias("year"), "equipo")
-        .agg(F.count(F.lit(1)).alias("om_pmm1"))
+        orders.groupBy(F.col("year").cast("int").alias("year"), "equipo")
+        .agg(F.count_if((F.col("clase") == corrective) & _named()).alias("om_pmm1"), _dated())
+        .where("_dated > 0 and om_pmm1 > 0")
     )
     return _top_per_year(totals, "om_pmm1", k)
 
@@ -76,9 +87,9 @@ def top_vehicles_corrective(orders: DataFrame, k: int = 10, corrective: str = "P
 def top_vehicles_by_tonnage(weighings: DataFrame, k: int = 10) -> DataFrame:
     """The k named vehicles that hauled most parsed tonnes per haul year."""
     totals = (
-        weighings.where(F.col("year").isNotNull() & _named() & F.col("toneladas").isNotNull())
-        .groupBy(F.col("year").cast("int").alias("year"), "equipo")
-        .agg(F.sum("toneladas").alias("toneladas"))
+        weighings.groupBy(F.col("year").cast("int").alias("year"), "equipo")
+        .agg(F.sum(F.when(_named(), F.col("toneladas"))).alias("toneladas"), _dated())
+        .where("_dated > 0 and toneladas is not null")
     )
     return _top_per_year(totals, "toneladas", k)
 
@@ -177,36 +188,43 @@ def late_arrival_profile(weighings: DataFrame) -> DataFrame:
     """Landing delay of weighings per haul month (wall-clock times, no zone)."""
     delay = F.timestamp_diff("MICROSECOND", F.col("fecha"), F.col("cargado_en")) / F.lit(86_400_000_000)
     return (
-        weighings.where(F.col("fecha").isNotNull())
-        .select(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), delay.alias("d"))
+        weighings.select(
+            F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), delay.alias("d")
+        )
         .groupBy("year", "month")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(F.col("d") > 7).alias("n_late_7d"),
             F.count_if(F.col("d") > 30).alias("n_late_30d"),
             F.floor(F.max("d")).cast("long").alias("max_delay_days"),
+            _dated(),
         )
+        .where("_dated > 0")
+        .drop("_dated")
     )
 
 
 def approx_distinct_vehicles_per_month(weighings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct named vehicles per haul month."""
     return (
-        weighings.where(F.col("year").isNotNull())
-        .groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
-        .agg(F.approx_count_distinct(F.when(_named(), F.col("equipo")), rsd).cast("double").alias("vehicles_est"))
+        weighings.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+        .agg(
+            F.approx_count_distinct(F.when(_named(), F.col("equipo")), rsd).cast("double").alias("vehicles_est"), _dated()
+        )
+        .where("_dated > 0")
+        .drop("_dated")
     )
 
 
 def approx_weight_quantiles(weighings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per named vehicle: exact load count and sketch-based median and 90th percentile."""
     return (
-        weighings.where(_named() & F.col("toneladas").isNotNull())
-        .groupBy("equipo")
+        weighings.groupBy("equipo")
         .agg(
-            F.count(F.lit(1)).alias("n_loads"),
+            F.count(F.when(_named(), F.col("toneladas"))).alias("n_loads"),
             F.percentile_approx("toneladas", [0.5, 0.9], accuracy).alias("_q"),
         )
+        .where("n_loads > 0")
         .select("equipo", "n_loads", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
 
