@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwise.functions import first_of_month
 from haulwise.schemas import LAG_SOURCES
 
 
@@ -27,16 +26,7 @@ def ml_feature_table(clean_fact: DataFrame, label_source: str = "om_pmm1") -> Da
     partitioned by vehicle; a vehicle holds at most one row per month, so each
     window partition stays small however large the fleet grows.
     """
-    df = clean_fact
-    if "periodo" not in df.columns:
-        df = (
-            df.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-            .withColumn("year", F.col("year").cast("int"))
-            .withColumn("month", F.col("month").cast("int"))
-            .withColumn("periodo", first_of_month("year", "month"))
-        )
-    df = df.withColumn("y_pmm1", (F.col(label_source) > 0).cast("int"))
-    return add_lags(df, LAG_SOURCES)
+    return add_lags(clean_fact.withColumn("y_pmm1", (F.col(label_source) > 0).cast("int")), LAG_SOURCES)
 
 
 def sort_panel(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulwise.operators.keys import sequential_ids
 from haulwise.operators.monthly import KEYS
@@ -110,11 +111,13 @@ def read_state(stored: DataFrame) -> DataFrame:
     return stored.select(*KEYS, *[F.col(f"s_{c}").alias(c) for c in STATE])
 
 
-def initial_fact(state: DataFrame, table_dir: str) -> None:
-    """Write the stored fact for a first batch of rows."""
+def initial_fact(state: DataFrame, table_dir: str) -> StructType:
+    """Write the stored fact for a first batch of rows, possibly none; returns its schema."""
     state = state.checkpoint(eager=True)
     ids = sequential_ids(state, "equipo", "equipo_id")
-    stored_rows(state, ids).write.partitionBy("bucket").parquet(table_dir)
+    rows = stored_rows(state, ids)
+    rows.write.partitionBy("bucket").parquet(table_dir)
+    return rows.schema
 
 
 def refresh_fact(stored: DataFrame, increment: DataFrame, table_dir: str) -> DataFrame:

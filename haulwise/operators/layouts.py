@@ -1,210 +1,62 @@
-"""Tables of unknown layout: bind columns to roles, then conform.
+"""Conforming workbook sheets whose layout is known only by their headers.
 
-Column names are schema metadata, so roles are resolved on the driver from
-``df.columns``; the data itself never leaves the executors.  A role with no
-matching column is not an error: the key becomes the empty string and the
-other roles become nulls.
-
-Many layouts are handled as one plan: each layout's table is only renamed to
-canonical raw-role columns (``r_vehicle``, ``r_date``, ...) with a layout id,
-the layouts are stacked, and the cleaning expressions run once over the stack.
+Works on :func:`haulwise.sources.workbook_cells.role_rows`: a role without a
+column is not an error, its key is the empty string and its values are null.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwise.functions import coerce_numeric, duration_days, normalize_order_class, with_split_period
 from haulwise.operators.conform import _dated, _keyed, conform_weighings
-from haulwise.sources.workbook_cells import ROLE_PATTERNS
+from haulwise.sources.workbook_cells import SHEET
 
-# Period rules of an order layout, decided per table.
+# Period rules of an order sheet.
 DATE, DEAD_DATE, PERIOD_TEXT, MONTH_YEAR, NO_PERIOD = "date", "dead_date", "period_text", "month_year", "none"
 
 
-def find_first_match(columns: list[str], patterns: list[str]) -> str:
-    """The first pattern contained in any column wins, with the leftmost such
-    column; the empty string when no pattern matches."""
-    for pattern in patterns:
-        for column in columns:
-            if pattern in column:
-                return column
-    return ""
-
-
-def order_date_column(columns: list[str]) -> str:
-    """The leftmost column containing ``fecha`` or ending in ``_date``."""
-    return next((c for c in columns if "fecha" in c or c.endswith("_date")), "")
-
-
-def hauling_roles(columns: list[str]) -> dict[str, str]:
-    """Columns bound to the vehicle, date and weight roles of a weighing table."""
-    return {
-        "vehicle": find_first_match(columns, ROLE_PATTERNS["hauling_vehicle"]),
-        "date": find_first_match(columns, ROLE_PATTERNS["hauling_date"]),
-        "weight": find_first_match(columns, ROLE_PATTERNS["hauling_weight"]),
-    }
-
-
-def order_roles(columns: list[str]) -> dict[str, str]:
-    """Columns bound to the roles of an order table."""
-    return {
-        "vehicle": find_first_match(columns, ROLE_PATTERNS["order_vehicle"]),
-        "date": order_date_column(columns),
-        "month": find_first_match(columns, ROLE_PATTERNS["order_month"]),
-        "year": find_first_match(columns, ROLE_PATTERNS["order_year"]),
-        "class": find_first_match(columns, ROLE_PATTERNS["order_class"]),
-        "start": find_first_match(columns, ROLE_PATTERNS["order_start"]),
-        "end": find_first_match(columns, ROLE_PATTERNS["order_end"]),
-        "duration": find_first_match(columns, ROLE_PATTERNS["order_duration"]),
-    }
-
-
-def _pick(name: str) -> F.Column:
-    return F.col(f"`{name}`") if name else F.lit(None).cast("string")
+def conform_sheet_weighings(rows: DataFrame) -> DataFrame:
+    """Rows of sheets with a weight and no order class -> ``equipo, fecha, year, month, toneladas``."""
+    weighings = rows.where("has_hauling_weight and not has_order_class")
+    return conform_weighings(weighings, vehicle="hauling_vehicle", date="hauling_date", weight="hauling_weight")
 
 
-# ------------------------------------------------------------------ weighings
+def conform_sheet_orders(rows: DataFrame) -> DataFrame:
+    """Rows of sheets with an order class -> ``equipo, year, month, clase, dias_om``.
 
-
-def hauling_role_columns(df: DataFrame) -> DataFrame:
-    """A weighing table of any layout renamed to ``r_vehicle, r_date, r_weight``."""
-    r = hauling_roles(df.columns)
-    return df.select(_pick(r["vehicle"]).alias("r_vehicle"), _pick(r["date"]).alias("r_date"), _pick(r["weight"]).alias("r_weight"))
-
-
-def conform_any_weighings(df: DataFrame) -> DataFrame:
-    """Weighings of any layout -> ``equipo, fecha, year, month, toneladas``."""
-    return conform_weighings(hauling_role_columns(df), vehicle="r_vehicle", date="r_date", weight="r_weight")
-
-
-# ------------------------------------------------------------------ orders
-
-
-def order_role_columns(df: DataFrame, layout: int = 0) -> DataFrame:
-    """An order table of any layout renamed to canonical raw-role columns.
-
-    ``r_period`` is a column literally named ``month`` (a period text);
-    ``r_start``/``r_end`` are kept only when both exist, otherwise the
-    duration column is used.  Flags record which roles the layout has.
+    A sheet with a date column takes its periods from it; if no date of the sheet
+    parses, they stay null.  A sheet without one uses its ``month`` period text,
+    else its month and year columns.  The duration is counted from start to end
+    where the sheet has both, and read from its duration column otherwise.
     """
-    r = order_roles(df.columns)
-    both = bool(r["start"] and r["end"])
-    return df.select(
-        F.lit(layout).alias("layout"),
-        _pick(r["vehicle"]).alias("r_vehicle"),
-        _pick(r["date"]).alias("r_date"),
-        _pick("month" if "month" in df.columns else "").alias("r_period"),
-        _pick(r["month"]).alias("r_month"),
-        _pick(r["year"]).alias("r_year"),
-        _pick(r["class"]).alias("r_class"),
-        _pick(r["start"] if both else "").alias("r_start"),
-        _pick(r["end"] if both else "").alias("r_end"),
-        _pick("" if both else r["duration"]).alias("r_duration"),
-        F.lit(bool(r["date"])).alias("has_date"),
-        F.lit("month" in df.columns).alias("has_period"),
-        F.lit(bool(r["month"])).alias("has_month"),
-        F.lit(bool(r["year"])).alias("has_year"),
-        F.lit(both).alias("has_start_end"),
-    )
-
-
-def period_modes(roles: DataFrame) -> dict[int, str]:
-    """The period rule of each layout in a stack of :func:`order_role_columns`.
-
-    A layout with a date column uses it, unless none of its dates parses; then,
-    like a layout without dates, it falls back to a ``month`` period text
-    (a dead date column blocks the fallback: its months are all null), else to
-    month and year columns.  One grouped aggregate counts parsed dates per
-    layout (a handful of rows reach the driver).
-    """
-    probe = (
-        _dated(roles.select("layout", "r_date", "has_date", "has_period", "has_month", "has_year"), "r_date", "_d")
-        .groupBy("layout")
-        .agg(
-            F.count("_d").alias("parsed"),
-            F.first("has_date").alias("has_date"),
-            F.first("has_period").alias("has_period"),
-            F.first("has_month").alias("has_month"),
-            F.first("has_year").alias("has_year"),
-        )
-        .collect()
-    )
-    modes = {}
-    for p in probe:
-        if p["has_date"] and p["parsed"] > 0:
-            modes[p["layout"]] = DATE
-        elif p["has_date"]:
-            modes[p["layout"]] = DEAD_DATE
-        elif p["has_period"]:
-            modes[p["layout"]] = PERIOD_TEXT
-        elif p["has_month"] or p["has_year"]:
-            modes[p["layout"]] = MONTH_YEAR
-        else:
-            modes[p["layout"]] = NO_PERIOD
-    return modes
-
-
-def conform_order_roles(roles: DataFrame, modes: dict[int, str]) -> DataFrame:
-    """Stacked order role columns -> ``equipo, year, month, clase, dias_om``."""
-    mode_map = F.create_map(*[x for k, v in modes.items() for x in (F.lit(k), F.lit(v))]) if modes else None
-    staged = roles.withColumn("_mode", mode_map[F.col("layout")] if mode_map is not None else F.lit(NO_PERIOD))
-    staged = _keyed(staged, "r_vehicle")
-    staged = _dated(staged, "r_date", "_date")
-    staged = _dated(_dated(staged, "r_start", "_ini"), "r_end", "_fin")
-    staged = with_split_period(
-        staged.withColumn("_text", F.when(F.col("_mode") == PERIOD_TEXT, F.col("r_period")).otherwise(F.col("r_month"))),
-        "_text",
-        "_pmonth",
-        "_pyear",
-    )
-    mode = F.col("_mode")
-    month = (
-        F.when(mode == DATE, F.month("_date").cast("double"))
-        .when((mode == PERIOD_TEXT) | ((mode == MONTH_YEAR) & F.col("has_month")), F.col("_pmonth"))
+    staged = _dated(rows.where("has_order_class"), "order_date", "_date")
+    parsed = F.count("_date").over(Window.partitionBy(*SHEET))
+    rule = (
+        F.when(F.col("has_order_date") & (parsed > 0), DATE)
+        .when(F.col("has_order_date"), DEAD_DATE)
+        .when(F.col("has_period_text"), PERIOD_TEXT)
+        .when(F.col("has_order_month") | F.col("has_order_year"), MONTH_YEAR)
+        .otherwise(NO_PERIOD)
     )
+    staged = staged.withColumn("_rule", rule)
+    staged = _dated(_dated(_keyed(staged, "order_vehicle"), "order_start", "_ini"), "order_end", "_fin")
+    text = F.when(F.col("_rule") == PERIOD_TEXT, F.col("period_text")).otherwise(F.col("order_month"))
+    staged = with_split_period(staged.withColumn("_text", text), "_text", "_pmonth", "_pyear")
+    by_date, by_text, by_columns = (F.col("_rule") == r for r in (DATE, PERIOD_TEXT, MONTH_YEAR))
+    month = F.when(by_date, F.month("_date").cast("double")).when(by_text | by_columns, F.col("_pmonth"))
     year = (
-        F.when(mode == DATE, F.year("_date").cast("double"))
-        .when(mode == PERIOD_TEXT, F.col("_pyear"))
-        .when((mode == MONTH_YEAR) & F.col("has_year"), coerce_numeric(F.col("r_year")))
-        .when((mode == MONTH_YEAR) & F.col("has_month"), F.col("_pyear"))
+        F.when(by_date, F.year("_date").cast("double"))
+        .when(by_columns & F.col("has_order_year"), coerce_numeric(F.col("order_year")))
+        .when(by_text | by_columns, F.col("_pyear"))
     )
-    dias = F.when(F.col("has_start_end"), duration_days("_ini", "_fin")).otherwise(coerce_numeric(F.col("r_duration")))
+    measured = F.col("has_order_start") & F.col("has_order_end")
+    days = F.when(measured, duration_days("_ini", "_fin")).otherwise(coerce_numeric(F.col("order_duration")))
     return staged.select(
         F.col("_equipo").alias("equipo"),
         year.cast("double").alias("year"),
         month.cast("double").alias("month"),
-        normalize_order_class(F.col("r_class")).alias("clase"),
-        dias.alias("dias_om"),
+        normalize_order_class(F.col("order_class")).alias("clase"),
+        days.alias("dias_om"),
     )
-
-
-def conform_any_orders(df: DataFrame) -> DataFrame:
-    """Orders of any single layout -> ``equipo, year, month, clase, dias_om``."""
-    roles = order_role_columns(df)
-    return conform_order_roles(roles, period_modes(roles))
-
-
-def _stack(parts: list[DataFrame]) -> DataFrame:
-    """Stack renamed layouts and store the stack.
-
-    Storing it keeps the cleaning expressions above from being copied into
-    every branch of the union (one generated copy per layout), and cuts the
-    lineage back to the workbook cells.
-    """
-    return reduce(DataFrame.unionByName, parts).checkpoint(eager=True)
-
-
-def conform_order_layouts(tables: list[DataFrame]) -> DataFrame:
-    """Orders of several layouts, each by its own period rule, as one table."""
-    roles = _stack([order_role_columns(t, i) for i, t in enumerate(tables)])
-    return conform_order_roles(roles, period_modes(roles))
-
-
-def conform_hauling_layouts(tables: list[DataFrame]) -> DataFrame:
-    """Weighings of several layouts as one conformed table."""
-    roles = _stack([hauling_role_columns(t) for t in tables])
-    return conform_weighings(roles, vehicle="r_vehicle", date="r_date", weight="r_weight")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwise.operators.layouts import conform_hauling_layouts, conform_order_layouts, find_first_match
+from haulwise.operators.layouts import conform_sheet_orders, conform_sheet_weighings
 from haulwise.operators.monthly import monthly_fact
 from haulwise.sources import workbook_cells as W
-from haulwise.sources.tables import read_table
+from haulwise.sources.tables import read_table, stored
 
 
 def _scan(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -32,33 +32,15 @@ def sheet_scan_warnings(spark: SparkSession, source_dir: str) -> DataFrame:
 def workbook_monthly_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The vehicle-month fact built from the scanned workbooks themselves.
 
-    Every readable sheet layout is bound to roles by its headers: layouts with
-    an order-class column are order sheets, layouts with a weight column are
-    weighing sheets, and others are skipped.  Each layout is conformed by its
-    own rules (weighings by date and weight; orders by the period rule of
-    :func:`haulwise.operators.layouts.conform_any_orders`), then all weighing
-    rows and all order rows feed the same fact as the landing tables do.
+    Sheets with an order-class column hold orders, other sheets with a weight
+    column hold weighings, and the rest are skipped.  Both are conformed by the
+    roles of their headers and feed the same fact as the landing tables do.
     """
-    return workbook_monthly_fact_from(spark, *_scan(spark, source_dir))
-
-
-def workbook_monthly_fact_from(spark: SparkSession, sheets: DataFrame, cells: DataFrame) -> DataFrame:
-    """:func:`workbook_monthly_fact` over given sheet and cell tables (for
-    example those of :func:`haulwise.sources.xlsx.scan_workbooks`)."""
-    hauling, orders = [], []
-    for names, table in W.layout_tables(sheets, cells):
-        if find_first_match(names, W.ROLE_PATTERNS["order_class"]):
-            orders.append(table)
-        elif find_first_match(names, W.ROLE_PATTERNS["hauling_weight"]):
-            hauling.append(table)
-    h = (
-        conform_hauling_layouts(hauling).select("equipo", "year", "month", "toneladas")
-        if hauling
-        else spark.createDataFrame([], "equipo string, year int, month int, toneladas double")
-    )
-    o = (
-        conform_order_layouts(orders)
-        if orders
-        else spark.createDataFrame([], "equipo string, year double, month double, clase string, dias_om double")
-    )
-    return monthly_fact(h, o)
+    return fact_of_sheets(*_scan(spark, source_dir))
+
+
+def fact_of_sheets(sheets: DataFrame, cells: DataFrame) -> DataFrame:
+    """:func:`workbook_monthly_fact` over given sheet and cell tables."""
+    rows = stored(W.role_rows(sheets, cells), "sheet-rows")
+    weighings = conform_sheet_weighings(rows).select("equipo", "year", "month", "toneladas")
+    return monthly_fact(weighings, conform_sheet_orders(rows))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from haulwise.sources.tables import stored
 
 from haulwise.functions import normalize_header
 
@@ -126,44 +127,22 @@ def resolve_roles(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def layout_tables(sheets: DataFrame, cells: DataFrame) -> list[tuple[list[str], DataFrame]]:
-    """One wide table per sheet layout: ``(headers, rows)``.
+def role_rows(sheets: DataFrame, cells: DataFrame) -> DataFrame:
+    """Data rows of all readable sheets with one column per role.
 
-    Sheets whose headers are the same, in the same column order, share a
-    layout.  Only the distinct layouts (a handful of short header lists)
-    reach the driver; which sheet has which layout stays a distributed
-    table.  The data rows of all readable sheets are pivoted once into one
-    wide table with a column per distinct header (columns a sheet lacks are
-    null), tagged with the sheet's layout and stored; each layout's table is
-    its rows of that stored table with its own columns, plus
-    ``__origen_hoja__`` and ``__origen_file__``.
+    Cells are joined to the role that their header is bound to in their sheet
+    (see :func:`resolve_roles`) and pivoted to the fixed roles, so neither the
+    plan nor the driver depends on how many sheet layouts there are.
+    ``period_text`` holds a column named ``month``; ``has_<role>`` and
+    ``has_period_text`` tell which of them the sheet has.
     """
-    spark = sheets.sparkSession
-    headers = sheet_headers(sheets, cells)
-    with_header_row = readable_cells(sheets, cells).where(F.col("fila") == 1).select(*SHEET).distinct()
-    per_sheet = (
-        headers.join(with_header_row, SHEET, "left_semi")
-        .groupBy(*SHEET)
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("columna", "header"))), lambda x: x["header"]).alias("cols"))
+    roles = stored(resolve_roles(sheets, cells), "sheet-roles")
+    named = workbook_rows(sheets, cells).join(roles.where("header != ''"), [*SHEET, "header"], "left")
+    rows = named.groupBy(*SHEET, "fila").agg(
+        *(F.max(F.when(F.col("role") == r, F.col("valor"))).alias(r) for r in ROLES),
+        F.max(F.when(F.col("header") == "month", F.col("valor"))).alias("period_text"),
     )
-    layouts = sorted(tuple(r["cols"]) for r in per_sheet.select("cols").distinct().collect())
-    index = spark.createDataFrame([(list(k), i) for i, k in enumerate(layouts)], "cols array<string>, layout int")
-    sheet_layout = per_sheet.join(F.broadcast(index), "cols").select(*SHEET, "layout")
-    all_names = sorted({n for key in layouts for n in key})
-    wide = (
-        workbook_rows(sheets, cells)
-        .groupBy(*SHEET, "fila")
-        .pivot("header", all_names)
-        .agg(F.first("valor"))
-        .join(sheet_layout, SHEET)
-        .checkpoint(eager=True)
-    )
-    out = []
-    for i, names in enumerate(layouts):
-        table = wide.where(F.col("layout") == i).select(
-            *[F.col(f"`{n}`") for n in names],
-            F.col("hoja").alias("__origen_hoja__"),
-            F.col("archivo").alias("__origen_file__"),
-        )
-        out.append((list(names), table))
-    return out
+    has = roles.groupBy(*SHEET).agg(*(F.max((F.col("role") == r) & (F.col("header") != "")).alias(f"has_{r}") for r in ROLES))
+    months = sheet_headers(sheets, cells).where("header = 'month'").select(*SHEET, F.lit(True).alias("has_month_text"))
+    has = has.join(months, SHEET, "left").withColumn("has_period_text", F.coalesce("has_month_text", F.lit(False)))
+    return rows.join(has.drop("has_month_text"), SHEET)
