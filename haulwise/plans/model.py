@@ -1,16 +1,18 @@
 """Named jobs of the corrective-maintenance model.
 
 The feature table is written once per run and read back, so the split, the
-training passes and the scoring all start from stored rows.  The fitted forest
-is persisted under the shared work folder, keyed by a fingerprint of the input
-tables and the learner settings; jobs that only score or evaluate reuse a
-stored forest for the same inputs instead of training again.
+training passes and the scoring all start from stored rows.  The training job
+always trains and publishes a new version of the forest under the shared work
+folder.  Jobs that score or evaluate load the latest complete version for their
+source folder, and train one where there is none that fits their split.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import time
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,25 +22,17 @@ from pyspark.sql.types import DateType, LongType, BooleanType, StructField, Stru
 from haulwise.model import forest as RF
 from haulwise.plans.common import run_dir, write_table
 from haulwise.plans.star import fact_with_labels
-from haulwise.sources.tables import _exists, table_path, work_root
+from haulwise.sources.tables import _exists, work_root
 
 NUM_TREES = 300
 MAX_DEPTH = RF.SPARK_MAX_DEPTH
 SEED = 42
+_VERSION = "home string, cutoff string, rule string, scales string, fitted boolean"
 
 
-def _fingerprint(spark: SparkSession, source_dir: str, settings: dict) -> str:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [json.dumps(settings, sort_keys=True)]
-    for name in ("pesajes", "ordenes"):
-        p = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
-        fs = p.getFileSystem(conf)
-        q = fs.makeQualified(p)
-        summary = fs.getContentSummary(q)
-        status = fs.getFileStatus(q)
-        parts.append(f"{q.toString()}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+def _versions_dir(spark: SparkSession, source_dir: str) -> str:
+    source = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/haulwise/forests/{source}"
 
 
 def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,29 +40,45 @@ def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(fact_with_labels(spark, source_dir), f"{run_dir(spark, 'features')}/ml_equipo_mes_clean")
 
 
-def fitted_forest(
+def publish_forest(
     spark: SparkSession,
     source_dir: str,
     split: RF.Split,
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
-) -> tuple[RF.FittedForest, str]:
-    """Load the stored forest for these inputs and settings, or train and store it."""
-    settings = {"trees": num_trees, "depth": max_depth, "seed": seed, "cutoff": str(split.cutoff), "rule": split.rule}
-    home = f"{work_root(spark)}/haulwise/models/{_fingerprint(spark, source_dir, settings)}"
-    meta_path = f"{home}/meta"
-    if _exists(spark, f"{meta_path}/_SUCCESS"):
-        meta = spark.read.json(meta_path).collect()[0]
-        scales = json.loads(meta["scales"])
-        model = PipelineModel.load(f"{home}/pipeline") if meta["fitted"] else None
-        return RF.FittedForest(model, scales, list(RF.FEATURES)), home
+) -> RF.FittedForest:
+    """Train a forest and store it as a new version.
+
+    Each version has a folder of its own and its description is written last, so a
+    run that stops early leaves a version that no job picks up.
+    """
     fitted = RF.train_forest(split.train, num_trees=num_trees, max_depth=max_depth, seed=seed)
+    home = f"{_versions_dir(spark, source_dir)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     if fitted.model is not None:
         fitted.model.write().save(f"{home}/pipeline")
-    meta = spark.createDataFrame([(json.dumps(fitted.scales), fitted.fitted)], "scales string, fitted boolean")
-    meta.coalesce(1).write.json(meta_path)
-    return fitted, home
+    row = (home, str(split.cutoff), split.rule, json.dumps(fitted.scales), fitted.fitted)
+    spark.createDataFrame([row], _VERSION).coalesce(1).write.json(f"{home}/version")
+    return fitted
+
+
+def latest_forest(spark: SparkSession, source_dir: str, split: RF.Split) -> RF.FittedForest:
+    """The latest complete version trained for ``source_dir`` with the same split, or a new one."""
+    versions = _versions_dir(spark, source_dir)
+    if _exists(spark, versions):
+        found = (
+            spark.read.schema(_VERSION)
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "part-*.json")
+            .json(versions)
+            .where((F.col("cutoff") == str(split.cutoff)) & (F.col("rule") == split.rule))
+            .orderBy(F.desc("home"))
+            .first()
+        )
+        if found:
+            model = PipelineModel.load(f"{found.home}/pipeline") if found.fitted else None
+            return RF.FittedForest(model, json.loads(found.scales), list(RF.FEATURES))
+    return publish_forest(spark, source_dir, split)
 
 
 def _split(spark: SparkSession, source_dir: str) -> RF.Split:
@@ -128,9 +138,9 @@ _TRAIN_RESULT = StructType(
 
 
 def train_corrective_forest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split, train (or skip with one class) and persist the forest; one summary row."""
+    """Split, train (or skip with one class) and publish the forest; one summary row."""
     split = _split(spark, source_dir)
-    fitted, _ = fitted_forest(spark, source_dir, split)
+    fitted = publish_forest(spark, source_dir, split)
     counts = split.train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(RF.LABEL) == 1).alias("pos")).collect()[0]
     n_test = split.test.count()
     return spark.createDataFrame(
@@ -140,7 +150,7 @@ def train_corrective_forest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _predictions(spark: SparkSession, source_dir: str) -> DataFrame | None:
     split = _split(spark, source_dir)
-    fitted, _ = fitted_forest(spark, source_dir, split)
+    fitted = latest_forest(spark, source_dir, split)
     if not fitted.fitted:
         return None
     return fitted.score(split.test).select(
@@ -179,7 +189,7 @@ _IMPORTANCE = StructType([StructField("feature", StringType()), StructField("imp
 def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Impurity-based importance of each feature in the stored forest, largest first."""
     split = _split(spark, source_dir)
-    fitted, _ = fitted_forest(spark, source_dir, split)
+    fitted = latest_forest(spark, source_dir, split)
     return spark.createDataFrame(RF.feature_importances(fitted), _IMPORTANCE).orderBy(F.col("importance").desc())
 
 
@@ -187,7 +197,7 @@ def corrective_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score each vehicle's latest clean month; write and return the scores."""
     features = feature_table(spark, source_dir)
     split = RF.split_feature_table(features)
-    fitted, _ = fitted_forest(spark, source_dir, split)
+    fitted = latest_forest(spark, source_dir, split)
     schema = "equipo string, periodo date, y_pmm1 int, p_corrective double"
     if not fitted.fitted:
         return spark.createDataFrame([], schema)
