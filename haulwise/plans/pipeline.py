@@ -24,6 +24,7 @@ from haulwise.model import forest as RF
 from haulwise.operators import monthly as M
 from haulwise.operators.features import ml_feature_table, sort_panel
 from haulwise.plans.common import dated_orders, run_dir, weighings
+from haulwise.sources import xlsx
 from haulwise.sources.publish import publish_tables as publish
 from haulwise.sources.tables import check_inputs
 
@@ -135,25 +136,16 @@ def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_workbooks(spark: SparkSession, tables_dir: str, names: list[str], out_dir: str) -> DataFrame:
-    """Export published Parquet tables as workbooks, one folder per table.
+    """Export published Parquet tables as workbooks, one folder per table and one workbook per partition.
 
-    Each table is coalesced to as many partitions as it needs workbooks, so a
-    spreadsheet user gets one file unless the table exceeds a sheet's row limit.
-    The manifest (table, files, data rows) is read back from the workbooks.
+    Returns the manifest: table, files and data rows.
     """
-    from haulwise.sources import xlsx
-
-    for name in names:
-        table = spark.read.parquet(f"{tables_dir}/{name}")
-        n = table.count()
-        parts = max(1, -(-n // (xlsx.MAX_SHEET_ROWS - 1)))
-        xlsx.export_table(table.coalesce(parts), f"{out_dir}/{name}", sheet=name)
     manifest = []
     for name in names:
-        _, cells = xlsx.scan_workbooks(spark, f"{out_dir}/{name}")
-        data_rows = cells.where(F.col("fila") > 1).select("archivo", "fila").distinct().count()
-        files = cells.select("archivo").distinct().count()
-        manifest.append((name, int(files), int(data_rows)))
+        table = spark.read.parquet(f"{tables_dir}/{name}")
+        xlsx.export_table(table, f"{out_dir}/{name}", sheet=name)
+        files = spark.read.format("binaryFile").load(f"{out_dir}/{name}").select("path").count()
+        manifest.append((name, files, table.count()))
     return spark.createDataFrame(manifest, "table_name string, n_files bigint, n_rows bigint")
 
 

@@ -105,14 +105,9 @@ def orders_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hauling_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check every weighing once and write it under ``estado=valido`` (as
-    landed) or ``estado=cuarentena`` (with its reasons); return the quarantine."""
+    """Write valid weighings as they landed to one table and the others, with
+    their reasons, to another; return the quarantine."""
     out = run_dir(spark, "hauling_parse_quarantine")
-    checked = D.weighing_checks(read_table(spark, source_dir, "pesajes"))
-    status = F.when(F.size("reasons") > 0, "cuarentena").otherwise("valido")
-    # one pass: valid rows and quarantined rows land in two partitions of one table
-    checked.withColumn("estado", status).write.partitionBy("estado").parquet(f"{out}/pesajes_revisados")
-    quarantine = spark.read.parquet(f"{out}/pesajes_revisados/estado=cuarentena")
-    return quarantine.select(
-        "tiquete", "tractomula", "fecha_de_movimiento", "peso_neto_t", "__origen_file__", "cargado_en", "reasons"
-    )
+    valid, quarantine = D.split_quarantine(read_table(spark, source_dir, "pesajes"))
+    write_table(valid, f"{out}/pesajes_validos")
+    return write_table(quarantine, f"{out}/pesajes_cuarentena")

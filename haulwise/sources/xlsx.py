@@ -1,239 +1,31 @@
-"""Spreadsheet workbooks (.xlsx) in and out, decoded and encoded on executors.
-
-Reading: ``spark.read.format("binaryFile")`` lists the workbooks and a
-``mapInPandas`` step unzips each one on an executor, streaming its sheet XML,
-and emits the long sheet and cell tables (one row per sheet, one row per
-non-empty cell).  A workbook cannot be split, so parallelism comes from the
-number of files.  A sheet that fails to decode is reported as ``corrupta``
-with whatever cells were read before the failure.
-
-Writing: the ``xlsx`` Python data source writes one workbook per partition,
-rolling to a new workbook when a sheet reaches the format's row limit.  Files
-go to any filesystem pyarrow can open (local, HDFS, object stores).
+"""Writing tables as spreadsheet workbooks (.xlsx) from the executors.
+
+The ``xlsx`` Python data source writes one workbook per partition and goes on in a new
+workbook when a sheet reaches the format's row limit.  Files go to any filesystem that
+pyarrow can open (local, HDFS, object stores).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import io
-import posixpath
 import re
+import sys
 import zipfile
-from collections.abc import Iterator
-from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
 MAX_SHEET_ROWS = 1_048_576  # rows per worksheet in the xlsx format, header included
+MAX_SHEET_NAME = 31  # characters in a sheet name; longer names are cut
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 
 _NS_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _NS_REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _NS_PKG_REL = "http://schemas.openxmlformats.org/package/2006/relationships"
 
-SCAN_SCHEMA = (
-    "kind string, archivo string, hoja string, posicion int, estado string, "
-    "fila int, columna int, tipo string, valor string"
-)
-
-# Built-in number formats that display a date (14-17) or a date or time (18-22, 45-47).
-_DATE_FORMAT_IDS = {14: "date", 15: "date", 16: "date", 17: "date", 18: "datetime", 19: "datetime",
-                    20: "datetime", 21: "datetime", 22: "datetime", 45: "datetime", 46: "datetime", 47: "datetime"}
-
-
-# ------------------------------------------------------------------ reading
-
-
-def _column_number(ref: str) -> int:
-    n = 0
-    for ch in ref:
-        if "A" <= ch <= "Z":
-            n = n * 26 + (ord(ch) - 64)
-        else:
-            break
-    return n
-
-
-def _date_kind(code: str) -> str | None:
-    """``date``, ``datetime`` or None for a number format code."""
-    code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code.lower())
-    if "general" in code or not re.search(r"[dmyhs]", code):
-        return None
-    return "datetime" if re.search(r"[hs]", code) else "date"
-
-
-def _render_number(text: str) -> str:
-    try:
-        value = float(text)
-    except ValueError:
-        return text
-    if value.is_integer() and abs(value) < 1e15:
-        return str(int(value))
-    return repr(value)
-
-
-def _render_serial(text: str, kind: str) -> str:
-    """A date serial as ISO text: ``2021-03-04`` for date formats,
-    ``2021-03-04T10:20:00`` for formats that show a time."""
-    moment = EXCEL_EPOCH + dt.timedelta(days=float(text))
-    moment = (moment + dt.timedelta(microseconds=500_000)).replace(microsecond=0)
-    return moment.date().isoformat() if kind == "date" else moment.isoformat()
-
-
-def _text_of(elem) -> str:
-    return "".join(t.text or "" for t in elem.iter(f"{{{_NS_MAIN}}}t"))
-
-
-def _sheet_targets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
-    wb = ET.fromstring(zf.read("xl/workbook.xml"))
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    target = {r.get("Id"): r.get("Target") for r in rels.iter(f"{{{_NS_PKG_REL}}}Relationship")}
-    out = []
-    for sheet in wb.iter(f"{{{_NS_MAIN}}}sheet"):
-        t = target.get(sheet.get(f"{{{_NS_REL}}}id"), "")
-        path = t.lstrip("/") if t.startswith("/") else posixpath.normpath(posixpath.join("xl", t))
-        out.append((sheet.get("name"), path))
-    return out
-
-
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
-        return []
-    root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-    return [_text_of(si) for si in root.iter(f"{{{_NS_MAIN}}}si")]
-
-
-def _date_styles(zf: zipfile.ZipFile) -> dict[int, str]:
-    """Cell style index -> ``date`` or ``datetime`` for styles that show dates."""
-    if "xl/styles.xml" not in zf.namelist():
-        return {}
-    root = ET.fromstring(zf.read("xl/styles.xml"))
-    custom = {
-        int(f.get("numFmtId")): f.get("formatCode", "") for f in root.iter(f"{{{_NS_MAIN}}}numFmt")
-    }
-    xfs = root.find(f"{{{_NS_MAIN}}}cellXfs")
-    dates = {}
-    for i, xf in enumerate([] if xfs is None else list(xfs)):
-        fid = int(xf.get("numFmtId", "0"))
-        kind = _DATE_FORMAT_IDS.get(fid) or (_date_kind(custom[fid]) if fid in custom else None)
-        if kind:
-            dates[i] = kind
-    return dates
-
-
-def _sheet_cells(zf: zipfile.ZipFile, path: str, shared: list[str], date_styles: dict[int, str]) -> Iterator[tuple]:
-    """(fila, columna, tipo, valor) of each non-empty cell, streamed.
-
-    Row and cell references are optional in the format; when absent, the row
-    follows the previous row and the column the previous cell.
-    """
-    row_tag, cell_tag = f"{{{_NS_MAIN}}}row", f"{{{_NS_MAIN}}}c"
-    row_no, col_no = 0, 0
-    with zf.open(path) as fh:
-        for event, elem in ET.iterparse(fh, events=("start", "end")):
-            if event == "start":
-                if elem.tag == row_tag:
-                    r = elem.get("r")
-                    row_no = int(r) if r and r.isdigit() else row_no + 1
-                    col_no = 0
-                continue
-            if elem.tag != cell_tag:
-                if elem.tag == row_tag:
-                    elem.clear()
-                continue
-            ref = elem.get("r", "")
-            col_no = _column_number(ref) if ref and ref[0].isalpha() else col_no + 1
-            kind = elem.get("t", "n")
-            v = elem.find(f"{{{_NS_MAIN}}}v")
-            raw = v.text if v is not None else None
-            if kind == "s":
-                value = shared[int(raw)] if raw is not None else None
-            elif kind == "inlineStr":
-                is_ = elem.find(f"{{{_NS_MAIN}}}is")
-                value = _text_of(is_) if is_ is not None else None
-            elif kind == "n" and raw is not None and int(elem.get("s", "0")) in date_styles:
-                kind, value = "d", _render_serial(raw, date_styles[int(elem.get("s", "0"))])
-            elif kind == "n" and raw is not None:
-                value = _render_number(raw)
-            else:
-                value = raw
-            if value is None or value == "":
-                continue
-            digits = "".join(ch for ch in ref if ch.isdigit())
-            yield (int(digits) if digits else row_no), col_no, kind, value
-
-
-def scan_workbook_bytes(name: str, content: bytes) -> Iterator[tuple]:
-    """Rows of :data:`SCAN_SCHEMA` for one workbook's bytes."""
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        sheets = _sheet_targets(zf)
-        shared = _shared_strings(zf)
-        date_styles = _date_styles(zf)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError):
-        yield ("sheet", name, "", 0, "corrupta", None, None, None, None)
-        return
-    for pos, (sheet, path) in enumerate(sheets):
-        state = "ok"
-        cells = []
-        try:
-            for cell in _sheet_cells(zf, path, shared, date_styles):
-                cells.append(cell)
-        except (KeyError, ET.ParseError, ValueError, IndexError, zipfile.BadZipFile):
-            state = "corrupta"
-        yield ("sheet", name, sheet, pos, state, None, None, None, None)
-        for fila, columna, tipo, valor in cells:
-            yield ("cell", name, sheet, pos, state, fila, columna, tipo, valor)
-
-
-SCAN_CHUNK_ROWS = 100_000
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    cols = ["kind", "archivo", "hoja", "posicion", "estado", "fila", "columna", "tipo", "valor"]
-    out = pd.DataFrame(rows, columns=cols)
-    for c in ("posicion", "fila", "columna"):
-        out[c] = out[c].astype("Int32")
-    return out
-
-
-def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Emit the scanned rows in chunks of bounded size, however large a workbook is."""
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            chunk = []
-            for row in scan_workbook_bytes(posixpath.basename(path), bytes(content)):
-                chunk.append(row)
-                if len(chunk) >= SCAN_CHUNK_ROWS:
-                    yield _frame(chunk)
-                    chunk = []
-            if chunk:
-                yield _frame(chunk)
-
-
-def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> tuple[DataFrame, DataFrame]:
-    """Scan every workbook under ``path`` into (sheets, cells) tables.
-
-    ``sheets`` is ``archivo, hoja, posicion, estado``; ``cells`` is ``archivo,
-    hoja, fila, columna, tipo, valor``.  A missing path is an error.
-    """
-    from haulwise.session import ensure_package_on_workers
-
-    ensure_package_on_workers(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    scanned = files.mapInPandas(_scan_batches, SCAN_SCHEMA)
-    sheets = scanned.where(F.col("kind") == "sheet").select("archivo", "hoja", "posicion", "estado")
-    cells = scanned.where(F.col("kind") == "cell").select("archivo", "hoja", "fila", "columna", "tipo", "valor")
-    return sheets, cells
-
-
-# ------------------------------------------------------------------ writing
-
 
 def _column_letters(n: int) -> str:
     out = ""
@@ -338,13 +130,6 @@ def write_workbook(out, sheet: str, header: list[str], rows) -> int:
     return n
 
 
-def workbook_bytes(sheet: str, header: list[str], rows: list[tuple]) -> bytes:
-    """An xlsx file with one sheet: a header row, then ``rows``."""
-    buf = io.BytesIO()
-    write_workbook(buf, sheet, header, rows)
-    return buf.getvalue()
-
-
 class _Written(WriterCommitMessage):
     def __init__(self, files: list[tuple[str, int]]):
         self.files = files
@@ -403,20 +188,18 @@ class XlsxDataSource(DataSource):
 
 def register(spark: SparkSession) -> None:
     """Make the ``xlsx`` format available to ``DataFrame.write`` in this session."""
-    from haulwise.session import ensure_package_on_workers
-
-    ensure_package_on_workers(spark)
+    # The writer travels inside the task, so executors need not have this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(XlsxDataSource)
 
 
 def export_table(df: DataFrame, out_dir: str, sheet: str, rows_per_workbook: int | None = None) -> None:
     """Write ``df`` as workbooks with a header row under ``out_dir``.
 
-    Each partition becomes its own workbook(s); small tables are coalesced to
-    one partition first so spreadsheet users get a single file.
+    Each partition becomes a workbook, or several beyond the row limit of a sheet.
     """
     register(df.sparkSession)
-    writer = df.write.format("xlsx").mode("append").option("path", out_dir).option("sheet", sheet[:31])
+    writer = df.write.format("xlsx").mode("append").option("path", out_dir).option("sheet", sheet[:MAX_SHEET_NAME])
     if rows_per_workbook:
         writer = writer.option("maxRowsPerSheet", str(rows_per_workbook))
     writer.save()

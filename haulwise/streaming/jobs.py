@@ -124,6 +124,8 @@ def merge_order_extracts(
 
 def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-orders table maintained by :func:`merge_order_extracts`."""
+    if not _has_table(spark, table_dir):
+        return spark.createDataFrame([], LANDING_SCHEMAS["ordenes"]).select(*ORDER_COLUMNS)
     return spark.read.parquet(table_dir).select(*ORDER_COLUMNS)
 
 
@@ -132,23 +134,39 @@ def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
 CONFORMED_WEIGHINGS = ["tiquete", "equipo", "fecha", "year", "month", "toneladas", "cargado_en", "__origen_file__"]
 
 
-def ingest_weighing_batch(batch: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
-    """Append the batch's new tickets, conformed, to the weighings table.
+#: Ticket numbers in one partition of the weighings table.
+TICKET_RANGE = 1_000_000
 
-    Within the batch each ticket keeps its earliest landing; tickets already in
-    the table are left out by an anti join on (bucket, ticket), so a replayed
-    batch appends nothing twice.  The table is partitioned by ticket bucket,
-    which lets the anti join prune to the buckets the batch touches.
+
+def _conformed(weighings: DataFrame) -> DataFrame:
+    rows = conform_weighings(dedupe_weighings(weighings), keep=["tiquete", "cargado_en", "__origen_file__"])
+    return rows.select(*CONFORMED_WEIGHINGS)
+
+
+def ingest_weighing_batch(batch: DataFrame, table_dir: str, ticket_range: int = TICKET_RANGE) -> None:
+    """Merge a batch of weighings, conformed, into the weighings table.
+
+    Every ticket keeps its earliest landing, in whatever order the files arrive, so
+    a replayed batch changes nothing.  The table is partitioned by ranges of the
+    ticket number; numbers grow over time, so a batch reads and rewrites only the
+    few ranges that its tickets fall in.
     """
     spark = batch.sparkSession
-    first = dedupe_weighings(batch)
-    rows = conform_weighings(
-        first, keep=["tiquete", "cargado_en", "__origen_file__"]
-    ).withColumn("bucket", _bucket("tiquete", buckets))
+    bucket = F.floor(F.col("tiquete") / ticket_range).cast("int")
+    rows = _conformed(batch).withColumn("bucket", bucket)
     if _has_table(spark, table_dir):
-        seen = spark.read.parquet(table_dir).select("bucket", "tiquete")
-        rows = rows.join(seen, ["bucket", "tiquete"], "left_anti")
-    rows.select(*CONFORMED_WEIGHINGS, "bucket").write.mode("append").partitionBy("bucket").parquet(table_dir)
+        incoming = rows.checkpoint(eager=True)
+        ranges = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+        before = spark.read.parquet(table_dir).where(F.col("bucket").isin(ranges)).select(*incoming.columns)
+        row = F.struct(*incoming.columns)
+        rows = (
+            before.unionByName(incoming)
+            .groupBy("tiquete")
+            .agg(F.min_by(row, F.struct("cargado_en", "__origen_file__")).alias("row"))
+            .select("row.*")
+            .checkpoint(eager=True)  # the write below replaces files that the merge reads
+        )
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir)
 
 
 def ingest_weighings(
@@ -170,6 +188,8 @@ def ingest_weighings(
 
 def read_conformed_weighings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The conformed weighings table maintained by :func:`ingest_weighings`."""
+    if not _has_table(spark, table_dir):
+        return _conformed(spark.createDataFrame([], LANDING_SCHEMAS["pesajes"]))
     return spark.read.parquet(table_dir).select(*CONFORMED_WEIGHINGS)
 
 
