@@ -12,7 +12,6 @@ from haulwise.functions import (
     coerce_numeric,
     duration_days,
     normalize_header,
-    normalize_header_text,
     normalize_order_class,
     parse_dayfirst,
     parse_month_name,
@@ -62,7 +61,6 @@ def test_unicode_trim(spark):
 )
 def test_normalize_header(spark, raw, expected):
     assert apply(spark, normalize_header, [raw]) == [expected]
-    assert normalize_header_text(raw) == expected
 
 
 CANONICAL = [

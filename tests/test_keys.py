@@ -18,6 +18,17 @@ def test_sequential_ids_match_sorted_rank(spark, parts):
     assert got == expected
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_sequential_ids_do_not_depend_on_exchange_reuse(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        keys = spark.range(400_000).selectExpr("cast(id as string) as k")
+        ids = sequential_ids(keys, "k", "id")
+        assert ids.selectExpr("count(distinct id)", "min(id)", "max(id)").first()[:] == (400_000, 1, 400_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 @pytest.mark.parametrize("parts", [1, 4])
 def test_running_offsets(spark, parts):
     counts = [("a", 3), ("c", 1), ("b", 5), ("d", 2)]

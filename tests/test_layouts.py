@@ -1,77 +1,52 @@
-"""Unknown layouts: role binding, the per-table period rule, and the fact built
-from workbook files against the fact built from the same rows as tables."""
+"""Sheets of unknown layout: the period rule of each sheet, and the fact built from
+sheets against the fact built from the same rows as tables."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from haulwise.operators import monthly as M
 from haulwise.operators.conform import conform_dated_orders, conform_weighings
-from haulwise.operators.layouts import conform_any_orders, find_first_match, order_date_column
-from haulwise.plans.workbook import workbook_monthly_fact_from
-from haulwise.sources import xlsx
+from haulwise.operators.layouts import conform_sheet_orders
+from haulwise.plans.workbook import fact_of_sheets
+from haulwise.sources.workbook_cells import role_rows
 
+from cells import scanned
 from compare import same_rows, spark_rows
 
 
-def test_role_binding():
-    cols = ["equipo", "tractor_id"]
-    assert find_first_match(cols, ["tractor", "tractomula", "equipo"]) == "tractor_id"
-    assert find_first_match(["tractor_id", "equipo"], ["equipo", "tractor", "tractomula"]) == "equipo"
-    assert find_first_match(["mano_de_obra"], ["ano", "anio", "year"]) == "mano_de_obra"
-    assert order_date_column(["x", "fecha_fin", "fecha_inicio"]) == "fecha_fin"
-    assert find_first_match(["a"], ["b"]) == ""
-
-
-def periods(spark, rows, schema):
-    return sorted(
-        ((r.year, r.month, r.clase, r.dias_om) for r in conform_any_orders(spark.createDataFrame(rows, schema)).collect()),
-        key=repr,
-    )
+def periods(spark, *rows):
+    orders = conform_sheet_orders(role_rows(*scanned(spark, {"OM": list(rows)})))
+    return sorted(((r.year, r.month, r.clase, r.dias_om) for r in orders.collect()), key=repr)
 
 
-def test_dated_layout(spark):
+def test_dated_sheet(spark):
     got = periods(
-        spark,
-        [("101", "PMM1", "04/01/2021", "06/01/2021")],
-        "equipo string, clase_de_orden string, fecha_inicio string, fecha_fin string",
+        spark, ("Equipo", "Clase de Orden", "Fecha Inicio", "Fecha Fin"), ("101", "PMM1", "04/01/2021", "06/01/2021")
     )
     assert got == [(2021.0, 1.0, "PMM1", 2.0)]
 
 
-def test_month_text_layout(spark):
+def test_month_text_sheet(spark):
     got = periods(
-        spark,
-        [("101", "pmm1", "03/2021", "2"), ("101", "PMM2", "marzo", "1,5")],
-        "equipo string, clase string, month string, duracion string",
+        spark, ("equipo", "clase", "month", "duracion"), ("101", "pmm1", "03/2021", "2"), ("101", "PMM2", "marzo", "1,5")
     )
     assert got == sorted([(None, 3.0, "PMM2", None), (2021.0, 3.0, "PMM1", 2.0)], key=repr)
 
 
-def test_month_and_year_layout_year_column_wins(spark):
+def test_year_column_wins_over_the_month_text(spark):
     got = periods(
         spark,
-        [("101", "PMM1", "5/2021", "2020", "1"), ("101", "PMM1", "Enero", None, "2")],
-        "equipo string, clase string, mes string, ano string, dias string",
+        ("Equipo", "Clase", "Mes", "Año", "Días"),
+        ("101", "PMM1", "5/2021", "2020", "1"),
+        ("101", "PMM1", "Enero", None, "2"),
     )
     assert got == sorted([(None, 1.0, "PMM1", 2.0), (2020.0, 5.0, "PMM1", 1.0)], key=repr)
 
 
 def test_unparseable_date_column_blocks_month_columns(spark):
-    got = periods(
-        spark,
-        [("101", "PMM1", "sin fecha", "marzo")],
-        "equipo string, clase string, fecha string, mes string",
-    )
+    got = periods(spark, ("equipo", "clase", "fecha", "mes"), ("101", "PMM1", "sin fecha", "marzo"))
     assert got == [(None, None, "PMM1", None)]
 
 
-def test_bare_layout(spark):
-    got = periods(spark, [("101",)], "equipo string")
-    assert got == [(None, None, None, None)]
-
-
 # Invented rows, laid out once as landing tables and once as workbook sheets.
 HAULING = [
     ("TM-101", "05/01/2021", "30.5"),
@@ -87,20 +62,15 @@ ORDERS = [
 ]
 
 
-def test_fact_from_workbooks_equals_fact_from_tables(spark):
+def test_fact_from_sheets_equals_fact_from_tables(spark):
     h = spark.createDataFrame(HAULING, "tractomula string, fecha_de_movimiento string, peso_neto_t string")
     o = spark.createDataFrame(ORDERS, "equipo string, clase_de_orden string, fecha_inicio string, fecha_fin string")
     expected = M.monthly_fact(conform_weighings(h), conform_dated_orders(o))
-    folder = tempfile.mkdtemp(prefix="haulwise-layout-")
-    # workbook headers as people type them: spaces, accents, capitals
-    xlsx.export_table(
-        h.toDF("Tractomula", "Fecha de Movimiento", "Peso Neto (t)").coalesce(1), os.path.join(folder, "w"), "Pesajes"
-    )
-    xlsx.export_table(
-        o.toDF("Equipo", "Clase de Orden", "Fecha Inicio", "Fecha Fin").coalesce(1), os.path.join(folder, "o"), "OM"
-    )
-    sheets_w, cells_w = xlsx.scan_workbooks(spark, os.path.join(folder, "w"))
-    sheets_o, cells_o = xlsx.scan_workbooks(spark, os.path.join(folder, "o"))
-    got = workbook_monthly_fact_from(spark, sheets_w.unionByName(sheets_o), cells_w.unionByName(cells_o))
-    ok, why = same_rows(spark_rows(got), spark_rows(expected))
+    # headers as people type them: spaces, accents, capitals
+    sheets = {
+        "Pesajes": [("Tractomula", "Fecha de Movimiento", "Peso Neto (t)"), *HAULING],
+        "OM": [("Equipo", "Clase de Orden", "Fecha Inicio", "Fecha Fin"), *ORDERS],
+        "Notas": [("Tema",), ("nada",)],
+    }
+    ok, why = same_rows(spark_rows(fact_of_sheets(*scanned(spark, sheets))), spark_rows(expected))
     assert ok, why

@@ -83,7 +83,8 @@ def test_quarantine_partitions_every_row(spark, small_dir):
     total = spark.read.parquet(os.path.join(small_dir, "pesajes.parquet")).count()
     bad = jobs.hauling_parse_quarantine(spark, small_dir)
     assert bad.where(F.size("reasons") == 0).count() == 0
-    # the valid rows sit beside the quarantine in the same written table
-    base = bad.inputFiles()[0].split("/estado=")[0]
-    valid = spark.read.parquet(base).where("estado = 'valido'").count()
-    assert valid + bad.count() == total
+    # the valid rows sit beside the quarantine, as they landed
+    base = bad.inputFiles()[0].split("/pesajes_cuarentena")[0]
+    valid = spark.read.parquet(f"{base}/pesajes_validos")
+    assert valid.columns == spark.read.parquet(os.path.join(small_dir, "pesajes.parquet")).columns
+    assert valid.count() + bad.count() == total

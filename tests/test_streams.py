@@ -37,7 +37,7 @@ def workdir():
 
 
 def test_order_merge_batches_and_restart(spark, small_dir, workdir):
-    orders = read_table(spark, small_dir, "ordenes", spread_out=False)
+    orders = read_table(spark, small_dir, "ordenes")
     expected = spark_rows(orders_current_state(orders))
     staging = os.path.join(workdir, "staging")
     landing = os.path.join(workdir, "landing")
@@ -57,7 +57,7 @@ def test_order_merge_batches_and_restart(spark, small_dir, workdir):
 
 
 def test_order_merge_is_idempotent(spark, small_dir, workdir):
-    orders = read_table(spark, small_dir, "ordenes", spread_out=False)
+    orders = read_table(spark, small_dir, "ordenes")
     table = os.path.join(workdir, "current")
     S.merge_order_batch(orders, table)
     S.merge_order_batch(orders, table)
@@ -66,7 +66,7 @@ def test_order_merge_is_idempotent(spark, small_dir, workdir):
 
 
 def test_weighing_ingest_restart(spark, small_dir, workdir):
-    raw = read_table(spark, small_dir, "pesajes", spread_out=False)
+    raw = read_table(spark, small_dir, "pesajes")
     first = conform_weighings(dedupe_weighings(raw), keep=["tiquete", "cargado_en", "__origen_file__"])
     expected = spark_rows(first.select(*S.CONFORMED_WEIGHINGS))
     staging, landing = os.path.join(workdir, "staging"), os.path.join(workdir, "landing")
@@ -85,8 +85,22 @@ def test_weighing_ingest_restart(spark, small_dir, workdir):
     assert ok, why
 
 
+def test_earliest_landing_wins_in_any_order(spark, small_dir, workdir):
+    raw = read_table(spark, small_dir, "pesajes")
+    first = conform_weighings(dedupe_weighings(raw), keep=["tiquete", "cargado_en", "__origen_file__"])
+    late = raw.where("cargado_en >= timestamp_ntz '2021-06-01 00:00:00'")
+    early = raw.where("cargado_en < timestamp_ntz '2021-06-01 00:00:00'")
+    table = os.path.join(workdir, "reversed")
+    for batch in (late, early, late):
+        S.ingest_weighing_batch(batch, table)
+    ok, why = same_rows(
+        spark_rows(S.read_conformed_weighings(spark, table)), spark_rows(first.select(*S.CONFORMED_WEIGHINGS))
+    )
+    assert ok, why
+
+
 def test_streaming_tonnage_matches_batch(spark, small_dir, workdir):
-    raw = read_table(spark, small_dir, "pesajes", spread_out=False)
+    raw = read_table(spark, small_dir, "pesajes")
     expected = spark_rows(agg_hauling_monthly(conform_weighings(raw)))
     staging, landing = os.path.join(workdir, "staging"), os.path.join(workdir, "landing")
     os.makedirs(landing)

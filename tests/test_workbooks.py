@@ -1,142 +1,65 @@
-"""Workbook files: export and scan round trip, hand-written XML, header roles."""
+"""Workbook files, header roles of scanned sheets, and publishing."""
 
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import re
 import tempfile
 import zipfile
 
-import pytest
-from pyspark.sql import functions as F
-
+from haulwise.plans import pipeline
 from haulwise.sources import workbook_cells as W
 from haulwise.sources import xlsx
 from haulwise.sources.publish import publish_tables
 
-MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+from cells import scanned
+
+
+def sheet_xml(path: str) -> str:
+    with zipfile.ZipFile(path) as zf:
+        return zf.read("xl/worksheets/sheet1.xml").decode()
 
 
-def test_round_trip(spark):
-    rows = [
-        ("TM-101", 30.5, 3, dt.date(2021, 1, 5), dt.datetime(2021, 1, 5, 6, 15), True, "a <b> & c"),
-        (None, None, None, None, None, None, "Año"),
-    ]
+def test_written_cells(spark):
+    rows = [("TM-101", 30.5, 3, dt.date(2021, 1, 5), dt.datetime(2021, 1, 5, 12), True, "a <b> & c"), (None,) * 6 + ("Año",)]
     schema = "veh string, tons double, n int, d date, ts timestamp_ntz, flag boolean, note string"
     out = os.path.join(tempfile.mkdtemp(prefix="haulwise-xlsx-"), "t")
     xlsx.export_table(spark.createDataFrame(rows, schema).coalesce(1), out, sheet="tabla")
-    sheets, cells = xlsx.scan_workbooks(spark, out)
-    assert [(r.hoja, r.estado) for r in sheets.collect()] == [("tabla", "ok")]
-    got = {(r.fila, r.columna): (r.tipo, r.valor) for r in cells.collect()}
-    assert [got[(1, c)][1] for c in range(1, 8)] == ["veh", "tons", "n", "d", "ts", "flag", "note"]
-    assert got[(2, 1)] == ("inlineStr", "TM-101")
-    assert got[(2, 2)] == ("n", "30.5")
-    assert got[(2, 3)] == ("n", "3")
-    assert got[(2, 4)] == ("d", "2021-01-05")
-    assert got[(2, 5)] == ("d", "2021-01-05T06:15:00")
-    assert got[(2, 6)] == ("b", "1")
-    assert got[(2, 7)][1] == "a <b> & c"
-    assert (3, 1) not in got and got[(3, 7)][1] == "Año"
+    (path,) = glob.glob(f"{out}/*.xlsx")
+    cells = dict(re.findall(r'<c r="([A-Z]+[0-9]+)"[^>]*>(?:<is>)?<[tv][^>]*>([^<]*)<', sheet_xml(path)))
+    assert [cells[f"{c}1"] for c in "ABCDEFG"] == ["veh", "tons", "n", "d", "ts", "flag", "note"]
+    assert [cells[f"{c}2"] for c in "ABCDEFG"] == ["TM-101", "30.5", "3", "44201", "44201.5", "1", "a &lt;b&gt; &amp; c"]
+    assert "A3" not in cells and cells["G3"] == "Año"
 
 
 def test_rolls_over_at_row_limit(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="haulwise-xlsx-"), "t")
-    df = spark.range(25).selectExpr("id", "cast(id as string) as s").coalesce(1)
-    xlsx.export_table(df, out, sheet="s", rows_per_workbook=10)
-    assert len([f for f in os.listdir(out) if f.endswith(".xlsx")]) == 3
-    _, cells = xlsx.scan_workbooks(spark, out)
-    assert cells.where("fila > 1").select("archivo", "fila").distinct().count() == 25
-
-
-def _sheet(rows_xml: str) -> str:
-    return f'<worksheet xmlns="{MAIN}"><sheetData>{rows_xml}</sheetData></worksheet>'
-
-
-def hand_written_workbook(path: str) -> None:
-    """An invented workbook: shared and inline strings, a date-styled number,
-    sparse cells, duplicate headers, a missing header, an empty sheet and a
-    sheet whose XML is cut off."""
-    shared = ["Fecha", "FECHA", "Tractomula", "TM-101", "Peso Neto (t)"]
-    sst = f'<sst xmlns="{MAIN}">' + "".join(f"<si><t>{s}</t></si>" for s in shared) + "</sst>"
-    data = _sheet(
-        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>'
-        '<c r="C1" t="s"><v>2</v></c><c r="D1" t="s"><v>4</v></c></row>'
-        '<row r="2"><c r="A2" s="1"><v>44201</v></c><c r="B2" t="inlineStr"><is><t>05/01/2021</t></is></c>'
-        '<c r="C2" t="s"><v>3</v></c><c r="D2"><v>30.5</v></c><c r="F2" t="inlineStr"><is><t>nota</t></is></c></row>'
-        '<row r="4"><c r="C4" t="inlineStr"><is><t>TM-102</t></is></c><c r="D4" t="e"><v>#N/A</v></c></row>'
-    )
-    styles = (
-        f'<styleSheet xmlns="{MAIN}"><cellXfs count="2"><xf numFmtId="0"/>'
-        '<xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>'
-    )
-    workbook = (
-        f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
-        '<sheet name="Datos" sheetId="1" r:id="rId1"/><sheet name="Vacia" sheetId="2" r:id="rId2"/>'
-        '<sheet name="Rota" sheetId="3" r:id="rId3"/></sheets></workbook>'
-    )
-    rels = (
-        f'<Relationships xmlns="{PKG}">'
-        + "".join(
-            f'<Relationship Id="rId{i}" Type="{REL}/worksheet" Target="worksheets/sheet{i}.xml"/>' for i in (1, 2, 3)
-        )
-        + "</Relationships>"
-    )
-    with zipfile.ZipFile(path, "w") as zf:
-        zf.writestr("xl/workbook.xml", workbook)
-        zf.writestr("xl/_rels/workbook.xml.rels", rels)
-        zf.writestr("xl/sharedStrings.xml", sst)
-        zf.writestr("xl/styles.xml", styles)
-        zf.writestr("xl/worksheets/sheet1.xml", data)
-        zf.writestr("xl/worksheets/sheet2.xml", _sheet(""))
-        zf.writestr("xl/worksheets/sheet3.xml", _sheet('<row r="1"><c r="A1" t="inlineStr"><is><t>Equipo</t></is></c></row><row r="2"><c'))
-
-
-@pytest.fixture(scope="module")
-def scanned(spark):
-    folder = tempfile.mkdtemp(prefix="haulwise-xlsx-")
-    hand_written_workbook(os.path.join(folder, "libro.xlsx"))
-    with open(os.path.join(folder, "roto.xlsx"), "wb") as fh:
-        fh.write(b"not a zip file")
-    return xlsx.scan_workbooks(spark, folder)
-
-
-def test_scan_sheets_and_cells(scanned):
-    sheets, cells = scanned
-    states = {(r.archivo, r.hoja): (r.posicion, r.estado) for r in sheets.collect()}
-    assert states[("libro.xlsx", "Datos")] == (0, "ok")
-    assert states[("libro.xlsx", "Vacia")] == (1, "ok")
-    assert states[("libro.xlsx", "Rota")] == (2, "corrupta")
-    assert states[("roto.xlsx", "")] == (0, "corrupta")
-    got = {(r.hoja, r.fila, r.columna): (r.tipo, r.valor) for r in cells.collect()}
-    assert got[("Datos", 2, 1)] == ("d", "2021-01-05")
-    assert got[("Datos", 2, 2)] == ("inlineStr", "05/01/2021")
-    assert got[("Datos", 2, 3)] == ("s", "TM-101")
-    assert got[("Datos", 4, 4)] == ("e", "#N/A")
-    assert not any(h == "Vacia" for h, _, _ in got)
-
-
-def test_long_rows_headers_and_roles(spark, scanned):
-    sheets, cells = scanned
-    rows = {(r.fila, r.columna): (r.header, r.valor) for r in W.workbook_rows(sheets, cells).collect()}
-    assert rows[(2, 1)] == ("fecha", "2021-01-05")
-    assert rows[(2, 2)] == ("fecha_2", "05/01/2021")
-    assert rows[(2, 4)] == ("peso_neto_t", "30.5")
-    assert rows[(2, 6)] == ("unnamed_5", "nota")
-    roles = {r.role: r.header for r in W.resolve_roles(sheets, cells).where(F.col("hoja") == "Datos").collect()}
-    assert roles["hauling_vehicle"] == "tractomula"
-    assert roles["hauling_date"] == "fecha"
-    assert roles["hauling_weight"] == "peso_neto_t"
-    assert roles["order_class"] == ""
-    assert roles["order_date"] == "fecha"
-    warnings = W.sheet_scan_warnings(sheets, cells).collect()
-    assert sorted((r.archivo, r.hoja, r.n_cells) for r in warnings) == [("libro.xlsx", "Rota", 1), ("roto.xlsx", "", 0)]
-
-
-def test_missing_path_is_an_error(spark):
-    with pytest.raises(Exception):
-        xlsx.scan_workbooks(spark, os.path.join(tempfile.mkdtemp(), "absent"))[1].count()
+    xlsx.export_table(spark.range(25).coalesce(1), out, sheet="s", rows_per_workbook=10)
+    assert sorted(sheet_xml(p).count("<row ") for p in glob.glob(f"{out}/*.xlsx")) == [6, 11, 11]
+
+
+def test_export_job_counts_files_and_rows(spark, small_dir):
+    got = {r.table_name: (r.n_files, r.n_rows) for r in pipeline.workbook_export(spark, small_dir).collect()}
+    assert set(got) == set(pipeline.TABLE_ORDER)
+    assert all(files >= 1 and rows >= 1 for files, rows in got.values())
+
+
+def test_headers_roles_and_warnings(spark):
+    sheets = {
+        "Datos": [("Fecha", "FECHA", "Tractomula", "Peso Neto (t)"), ("2021-01-05", "05/01/2021", "TM-101", "30.5", None, "nota")],
+        "Vacia": [],
+        "Rota": [("Equipo",)],
+    }
+    tables = scanned(spark, sheets, unreadable=("Rota",))
+    rows = {(r.fila, r.columna): (r.header, r.valor) for r in W.workbook_rows(*tables).collect()}
+    assert rows[(2, 1)] == ("fecha", "2021-01-05") and rows[(2, 2)] == ("fecha_2", "05/01/2021")
+    assert rows[(2, 4)] == ("peso_neto_t", "30.5") and rows[(2, 6)] == ("unnamed_5", "nota")
+    roles = {r.role: r.header for r in W.resolve_roles(*tables).where("hoja = 'Datos'").collect()}
+    assert (roles["hauling_vehicle"], roles["hauling_date"], roles["hauling_weight"]) == ("tractomula", "fecha", "peso_neto_t")
+    assert (roles["order_class"], roles["order_date"]) == ("", "fecha")
+    assert [(r.hoja, r.n_cells) for r in W.sheet_scan_warnings(*tables).collect()] == [("Rota", 1)]
 
 
 def test_publish_skips_empty_and_keeps_old_output(spark):
@@ -150,22 +73,3 @@ def test_publish_skips_empty_and_keeps_old_output(spark):
     assert manifest == {"llena": (2, True), "vacia": (0, False)}
     assert sorted(r.x for r in spark.read.parquet(os.path.join(out, "llena")).collect()) == [2, 3]
     assert [r.x for r in spark.read.parquet(os.path.join(out, "vacia")).collect()] == [1]
-
-
-def test_cells_without_references(spark):
-    """An invented sheet whose rows and cells carry no ``r`` references."""
-    folder = tempfile.mkdtemp(prefix="haulwise-xlsx-")
-    sheet = _sheet(
-        '<row><c t="inlineStr"><is><t>Equipo</t></is></c><c t="inlineStr"><is><t>Clase</t></is></c></row>'
-        '<row><c t="inlineStr"><is><t>101</t></is></c><c t="inlineStr"><is><t>PMM1</t></is></c></row>'
-        '<row r="5"><c r="B5" t="inlineStr"><is><t>PMM2</t></is></c></row>'
-    )
-    workbook = f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets><sheet name="OM" sheetId="1" r:id="rId1"/></sheets></workbook>'
-    rels = f'<Relationships xmlns="{PKG}"><Relationship Id="rId1" Type="{REL}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>'
-    with zipfile.ZipFile(os.path.join(folder, "sin_ref.xlsx"), "w") as zf:
-        zf.writestr("xl/workbook.xml", workbook)
-        zf.writestr("xl/_rels/workbook.xml.rels", rels)
-        zf.writestr("xl/worksheets/sheet1.xml", sheet)
-    _, cells = xlsx.scan_workbooks(spark, folder)
-    got = sorted((r.fila, r.columna, r.valor) for r in cells.collect())
-    assert got == [(1, 1, "Equipo"), (1, 2, "Clase"), (2, 1, "101"), (2, 2, "PMM1"), (5, 2, "PMM2")]
