@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.sources.tables import fresh_dir, table_path
+from haulwise.sources.tables import stored, table_path
+
+__all__ = ["BROADCAST_ROWS", "broadcast_if_small", "stored", "table", "with_row_ids"]
 
 #: A table of at most this many rows may be copied to every executor.
 BROADCAST_ROWS = 2_000_000
@@ -16,17 +18,6 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    Later steps then start from shared storage: nothing upstream runs again, also
-    when an executor is lost.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast when it has at most ``rows`` rows.
 
