@@ -4,14 +4,12 @@ from haulwise.functions.dates import (
     duration_days,
     first_of_month,
     parse_dayfirst,
-    parse_iso_date,
     with_parsed_date,
 )
 from haulwise.functions.months import (
     MONTH_WORDS,
     month_word,
     parse_month_name,
-    split_month_year,
     with_split_period,
 )
 from haulwise.functions.numbers import coerce_numeric, repair_year, validate_month
@@ -36,10 +34,8 @@ __all__ = [
     "normalize_header",
     "normalize_order_class",
     "parse_dayfirst",
-    "parse_iso_date",
     "parse_month_name",
     "repair_year",
-    "split_month_year",
     "strip_accents",
     "unicode_trim",
     "validate_month",

@@ -7,59 +7,43 @@ from pyspark.sql import functions as F
 
 from haulwise.functions.text import _as_col, unicode_trim
 
-_TIME = r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
+# A time of day; its seconds may carry up to six decimals.
+_TIME = r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?"
 # Slashes are always day/month/year, dashes always year-month-day; both may
 # carry a time of day.  Any other shape is not a date.
-SLASH_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + "$"
 DASH_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + _TIME + "$"
-
 DATE_SHAPE = r"^(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})" + _TIME + "$"
 
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _parse(t: Column, slash: bool, dash: bool) -> Column:
-    parts = F.regexp_extract_all(t, F.lit("[0-9]+"), 0)
+def _timestamp_from_parts(shape_ok: Column, slash: Column, parts: Column) -> Column:
+    """The time stamp of a date text from its runs of digits; null unless the shape is a date's."""
+
+    def text(i: int) -> Column:
+        return F.coalesce(F.try_element_at(parts, F.lit(i)), F.lit("0"))
 
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i)).cast("int")
 
-    is_slash = t.rlike(SLASH_DATE) if slash else F.lit(False)
-    is_dash = t.rlike(DASH_DATE) if dash else F.lit(False)
-    year = F.when(is_slash, part(3)).when(is_dash, part(1))
-    month = part(2)
-    day = F.when(is_slash, part(1)).when(is_dash, part(3))
-    hour = F.coalesce(part(4), F.lit(0))
-    minute = F.coalesce(part(5), F.lit(0))
-    second = F.coalesce(part(6), F.lit(0))
+    year = F.when(slash, part(3)).otherwise(part(1))
+    day = F.when(slash, part(1)).otherwise(part(3))
+    hour, minute = text(4).cast("int"), text(5).cast("int")
+    second = F.concat(text(6), F.lit("."), text(7)).cast("decimal(16,6)")
     # make_timestamp rolls a 60th second over into the next minute; as text it is no time
-    return F.when(
-        (is_slash | is_dash) & (second < 60),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-    )
-
-
-def parse_dayfirst(c: Column | str) -> Column:
-    """Parse ``d/M/yyyy`` or ``yyyy-M-d`` text, optionally followed by a space or
-    ``T`` and ``H:mm[:ss]``, into a ``timestamp_ntz``.  Impossible dates and every
-    other shape give null."""
-    return _parse(unicode_trim(_as_col(c)), slash=True, dash=True)
-
+    return F.when(shape_ok & (text(6) < "60"), F.try_make_timestamp_ntz(year, part(2), day, hour, minute, second))
 
-def parse_iso_date(c: Column | str) -> Column:
-    """Like :func:`parse_dayfirst` but accepting only the ``yyyy-M-d`` form."""
-    return _parse(unicode_trim(_as_col(c)), slash=False, dash=True)
 
+def _digits(t: Column) -> Column:
+    return F.regexp_extract_all(t, F.lit("[0-9]+"), 0)
 
-def _timestamp_from_parts(shape_ok: Column, slash: Column, parts: Column) -> Column:
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).cast("int")
 
-    year = F.when(slash, part(3)).otherwise(part(1))
-    day = F.when(slash, part(1)).otherwise(part(3))
-    hms = [F.coalesce(part(i), F.lit(0)) for i in (4, 5, 6)]
-    # make_timestamp rolls a 60th second over into the next minute; as text it is no time
-    return F.when(shape_ok & (hms[2] < 60), F.try_make_timestamp_ntz(year, part(2), day, *hms))
+def parse_dayfirst(c: Column | str) -> Column:
+    """Parse ``d/M/yyyy`` or ``yyyy-M-d`` text, optionally followed by a space or
+    ``T`` and ``H:mm[:ss[.ffffff]]``, into a ``timestamp_ntz``.  Impossible dates and
+    every other shape give null."""
+    t = unicode_trim(_as_col(c))
+    return _timestamp_from_parts(t.rlike(DATE_SHAPE), t.contains("/"), _digits(t))
 
 
 def with_parsed_date(df, raw: str, out: str):
@@ -74,7 +58,7 @@ def with_parsed_date(df, raw: str, out: str):
         "*",
         F.col(t).rlike(DATE_SHAPE).alias(ok),
         F.col(t).contains("/").alias(slash),
-        F.regexp_extract_all(F.col(t), F.lit("[0-9]+"), 0).alias(parts),
+        _digits(F.col(t)).alias(parts),
     )
     return staged.withColumn(out, _timestamp_from_parts(F.col(ok), F.col(slash), F.col(parts))).drop(
         t, ok, slash, parts

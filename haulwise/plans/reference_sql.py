@@ -14,7 +14,7 @@ from haulwise.sources.workbook_cells import ROLE_PATTERNS as _ROLE_PATTERNS
 
 # Python's str.isspace() characters, as an RE2 class.
 WS = r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-TIME = r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?"
+TIME = r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?"
 SLASH = r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + TIME
 DASH = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + TIME
 DECIMAL = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
@@ -45,7 +45,9 @@ def _ts(t: str, parts: list[int]) -> str:
     n = f"regexp_extract_all({t}, '[0-9]+')"
     y, m, d = (f"CAST({n}[{i}] AS INTEGER)" for i in parts)
     hh, mi, ss = (f"coalesce(CAST({n}[{i}] AS INTEGER), 0)" for i in (4, 5, 6))
-    return f"try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', {y}, {m}, {d}, {hh}, {mi}, {ss}), '%Y-%m-%d %H:%M:%S')"
+    ff = f"rpad(coalesce({n}[7], '0'), 6, '0')"
+    text = f"printf('%04d-%02d-%02d %02d:%02d:%02d.%s', {y}, {m}, {d}, {hh}, {mi}, {ss}, {ff})"
+    return f"try_strptime({text}, '%Y-%m-%d %H:%M:%S.%f')"
 
 
 def parse_date(x: str, slash: bool = True) -> str:
@@ -412,6 +414,51 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY orden ORDER BY cargado_en D
 SELECT orden, equipo, clase_de_orden, fecha_inicio, fecha_fin, descripcion, __origen_hoja__, __origen_file__, cargado_en
 FROM r WHERE rn = 1"""
 
+PMM1_RATE_SQL = f"""WITH {CONFORMED_ORDERS},
+{orders_monthly()},
+r AS (SELECT equipo, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, om_total, om_pmm1
+FROM om WHERE equipo <> '' AND year IS NOT NULL AND month IS NOT NULL)
+SELECT a.equipo, a.year, a.month, a.om_total, a.om_pmm1, a.om_pmm1 / a.om_total AS pmm1_rate,
+  (SELECT sum(b.om_pmm1) / sum(b.om_total) FROM r b WHERE b.equipo = a.equipo
+   AND (a.year - b.year) * 12 + a.month - b.month BETWEEN 0 AND 11) AS pmm1_rate_12m
+FROM r a"""
+
+_CORRECTED = num(f"replace(regexp_replace({trim('peso_neto_t')}, '{WS}*[tT]$', ''), ',', '.')")
+TICKETS = f"""tickets AS (SELECT tiquete, {canon('tractomula')} AS equipo, {parse_date('fecha_de_movimiento')} AS fecha,
+  coalesce({num('peso_neto_t')}, 0) AS reported, coalesce({_CORRECTED}, 0) AS v,
+  CASE WHEN v >= 1000 THEN v / 1000 ELSE v END AS corrected,
+  row_number() OVER (PARTITION BY tiquete ORDER BY cargado_en, __origen_file__, __origen_hoja__) AS copy FROM pesajes)"""
+
+TONNAGE_RECONCILIATION_SQL = f"""WITH {TICKETS}
+SELECT CAST(year(fecha) AS INTEGER) AS year, CAST(month(fecha) AS INTEGER) AS month, count(*) AS n_rows,
+  count(*) FILTER (copy > 1) AS n_repeats, count(*) FILTER (copy = 1 AND reported <> corrected) AS n_reread,
+  sum(reported) AS reported_t, coalesce(sum(reported) FILTER (copy = 1), 0) AS unique_t,
+  coalesce(sum(corrected) FILTER (copy = 1), 0) AS corrected_t
+FROM tickets GROUP BY 1, 2"""
+
+REPAIRS = f"""current_orders AS ({ORDERS_CURRENT_STATE_SQL}),
+repairs AS (SELECT {canon('equipo')} AS equipo, {parse_date('fecha_inicio')} AS inicio, {parse_date('fecha_fin')} AS fin,
+  coalesce({klass('clase_de_orden')} = 'PMM1', false) AS corrective FROM current_orders)"""
+
+DAILY_FLEET_DOWNTIME_SQL = f"""WITH {TICKETS}, {REPAIRS},
+covered AS (SELECT equipo, corrective, CAST(unnest(generate_series(CAST(inicio AS DATE),
+  greatest(CAST(inicio AS DATE), coalesce(CAST(fin AS DATE), CAST(inicio AS DATE))), INTERVAL 1 DAY)) AS DATE) AS dia
+  FROM repairs WHERE equipo <> '' AND inicio IS NOT NULL),
+r AS (SELECT dia, equipo, bool_or(corrective) AS corrective FROM covered GROUP BY 1, 2),
+h AS (SELECT DISTINCT CAST({parse_date('fecha_de_movimiento')} AS DATE) AS dia, {canon('tractomula')} AS equipo FROM pesajes)
+SELECT dia, count(r.equipo) AS vehicles_in_repair, count(*) FILTER (r.corrective) AS vehicles_corrective,
+  count(h.equipo) AS vehicles_hauling, count(*) FILTER (r.equipo = h.equipo) AS vehicles_both
+FROM r FULL JOIN (SELECT * FROM h WHERE equipo <> '' AND dia IS NOT NULL) h USING (dia, equipo) GROUP BY dia"""
+
+TONNAGE_BETWEEN_FAILURES_SQL = f"""WITH {TICKETS}, {REPAIRS},
+f AS (SELECT DISTINCT equipo, inicio FROM repairs WHERE corrective AND equipo <> '' AND inicio IS NOT NULL),
+l AS (SELECT equipo, fecha, corrected FROM tickets WHERE copy = 1 AND equipo <> '' AND fecha IS NOT NULL),
+starts AS (SELECT equipo, inicio FROM f UNION ALL SELECT DISTINCT equipo, NULL FROM (SELECT equipo FROM f UNION ALL SELECT equipo FROM l)),
+i AS (SELECT equipo, inicio AS since, lead(inicio) OVER (PARTITION BY equipo ORDER BY inicio NULLS FIRST) AS until FROM starts)
+SELECT i.equipo, since AS previous_failure, until AS failure, count(fecha) AS loads, coalesce(sum(corrected), 0) AS toneladas
+FROM i LEFT JOIN l ON l.equipo = i.equipo AND (since IS NULL OR fecha >= since) AND (until IS NULL OR fecha < until)
+GROUP BY ALL"""
+
 HAULING_PARSE_QUARANTINE_SQL = f"""{_W},
 q AS (SELECT *, list_filter([CASE WHEN equipo = '' THEN 'vehicle' END, CASE WHEN fecha IS NULL THEN 'date' END,
                              CASE WHEN toneladas IS NULL THEN 'weight' END], lambda x: x IS NOT NULL) AS reasons FROM cw)
@@ -511,6 +558,10 @@ REFERENCE_SQL: dict[str, str] = {
     "unmatched_vehicle_keys": UNMATCHED_VEHICLE_KEYS_SQL,
     "duplicate_weighings_report": DUPLICATE_WEIGHINGS_REPORT_SQL,
     "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
+    "pmm1_rate": PMM1_RATE_SQL,
+    "tonnage_reconciliation": TONNAGE_RECONCILIATION_SQL,
+    "daily_fleet_downtime": DAILY_FLEET_DOWNTIME_SQL,
+    "tonnage_between_failures": TONNAGE_BETWEEN_FAILURES_SQL,
     "dedupe_weighings": DEDUPE_WEIGHINGS_SQL,
     "orders_current_state": ORDERS_CURRENT_STATE_SQL,
     "orders_stream_merge": ORDERS_CURRENT_STATE_SQL,

@@ -16,7 +16,6 @@ from haulwise.functions import (
     parse_dayfirst,
     parse_month_name,
     repair_year,
-    split_month_year,
     strip_accents,
     unicode_trim,
     validate_month,
@@ -115,7 +114,11 @@ DATES = [
     ("2021/04/03", None),
     ("03-04-2021", None),
     ("24/12/2021 25:00", None),
-    ("2023-12-02 09:35:00.000000", None),
+    ("2023-12-02 09:35:00.000000", dt.datetime(2023, 12, 2, 9, 35)),
+    ("2/12/2023 9:35:07.25", dt.datetime(2023, 12, 2, 9, 35, 7, 250000)),
+    ("2023-12-02 09:35:00.", None),
+    ("2023-12-02 09:35:00.1234567", None),
+    ("2023-12-02 09:35.5", None),
 ]
 
 
@@ -151,8 +154,6 @@ SPLITS = [
 
 def test_split_month_year(spark):
     raws = [r for r, _ in SPLITS]
-    got = [(r[0]["month"], r[0]["year"]) for r in one_column(spark, raws).select(split_month_year("v")).collect()]
-    assert got == [e for _, e in SPLITS]
     staged = with_split_period(one_column(spark, raws), "v", "m", "y").select("m", "y").collect()
     assert [(r.m, r.y) for r in staged] == [e for _, e in SPLITS]
 

@@ -88,16 +88,16 @@ def py_date(raw):
     if raw is None:
         return None
     t = raw.strip()
-    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}))?)?", t)
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?", t)
     if m:
         d, mo, y = int(m[1]), int(m[2]), int(m[3])
     else:
-        m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}))?)?", t)
+        m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?", t)
         if not m:
             return None
         y, mo, d = int(m[1]), int(m[2]), int(m[3])
     try:
-        return dt.datetime(y, mo, d, int(m[4] or 0), int(m[5] or 0), int(m[6] or 0))
+        return dt.datetime(y, mo, d, int(m[4] or 0), int(m[5] or 0), int(m[6] or 0), int((m[7] or "0").ljust(6, "0")))
     except ValueError:
         return None
 
@@ -125,7 +125,7 @@ def random_dates(n: int, seed: int) -> list:
     out = []
     for _ in range(n):
         d, m, y = rnd.randint(0, 32), rnd.randint(0, 13), rnd.choice([2020, 2021, 2024, 1999])
-        time = rnd.choice(["", f" {rnd.randint(0, 25)}:{rnd.randint(0, 61):02d}", f"T{rnd.randint(0, 23)}:00:{rnd.randint(0, 60):02d}"])
+        time = rnd.choice(["", f" {rnd.randint(0, 25)}:{rnd.randint(0, 61):02d}", f"T{rnd.randint(0, 23)}:00:{rnd.randint(0, 60):02d}", f" 7:05:09.{rnd.randint(0, 9999999)}"])
         form = rnd.choice([f"{d}/{m}/{y}", f"{d:02d}/{m:02d}/{y}", f"{y}-{m}-{d}", f"{y}-{m:02d}-{d:02d}", f"{d}-{m}-{y}"])
         pad = rnd.choice(["", " ", "\t"])
         out.append(pad + form + time + pad)
@@ -170,7 +170,7 @@ def py_split(raw):
     if raw is None:
         return (None, None)
     t = raw.strip()
-    m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}))?)?", t)
+    m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?", t)
     if m and py_date(t) is not None:
         d = py_date(t)
         return (float(d.month), float(d.year))
@@ -199,12 +199,10 @@ def random_periods(n: int, seed: int) -> list:
 
 
 def test_split_month_year_matches_brute_force(spark):
-    from haulwise.functions import split_month_year, with_split_period
+    from haulwise.functions import with_split_period
 
     values = random_periods(1500, 5)
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = [(r.p.month, r.p.year) for r in df.select(split_month_year("v").alias("p")).collect()]
-    staged = [(r.m, r.y) for r in with_split_period(df, "v", "m", "y").select("m", "y").collect()]
+    got = [(r.m, r.y) for r in with_split_period(df, "v", "m", "y").select("m", "y").collect()]
     expected = [py_split(v) for v in values]
     assert [x for x in zip(values, got, expected) if x[1] != x[2]][:5] == []
-    assert staged == got
