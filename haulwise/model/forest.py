@@ -295,3 +295,43 @@ def latest_rows(df: DataFrame) -> DataFrame:
         .agg(F.max_by(payload, F.struct("periodo", "year", "month")).alias("_r"))
         .select("_r.*")
     )
+
+
+def yearly_backtest(df: DataFrame, lag: str = "om_pmm1_lag1", **settings: int) -> list[tuple]:
+    """Test a forest on each calendar year but the first, trained on the months before it.
+
+    One tuple per year: test year, training rows, test rows, corrective test rows, whether
+    a forest was fitted, its precision, recall and F1 for corrective months, and the F1 of
+    the rule that a month is corrective when the vehicle's last one was.  One forest is
+    trained per year of history; only yearly sums reach the driver.
+    """
+    year, positive, before = F.year("periodo"), F.col(LABEL) == 1, F.col(lag) > 0
+    sums = df.groupBy(year.alias("year")).agg(
+        F.count("*").alias("n"),
+        F.count_if(positive).alias("pos"),
+        F.count_if(before).alias("said"),
+        F.count_if(positive & before).alias("hit"),
+    )
+    years = sums.where("year is not null").orderBy("year").collect()
+    results, n_train = [], 0
+    for last, now in zip(years, years[1:]):
+        n_train += last.n
+        fitted = train_forest(df.where(year < now.year), **settings)
+        scores = (None, None, None)
+        if fitted.fitted:
+            said = F.col("prediction") == 1
+            found = fitted.score(df.where(year == now.year)).agg(
+                F.count_if(said).alias("said"), F.count_if(said & positive).alias("hit")
+            ).first()
+            scores = _precision_recall_f1(found.hit, found.said, now.pos)
+        rule = _precision_recall_f1(now.hit, now.said, now.pos)
+        results.append((now.year, n_train, now.n, now.pos, fitted.fitted, *scores, rule[2]))
+    return results
+
+
+def _precision_recall_f1(hit: int, said: int, positive: int) -> tuple[float, float, float]:
+    return (
+        hit / said if said else 0.0,
+        hit / positive if positive else 0.0,
+        2 * hit / (said + positive) if said + positive else 0.0,
+    )

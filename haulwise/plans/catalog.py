@@ -13,7 +13,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 _MODULES = [cleaning, star, reports, indicators, workbook, model, streams, incremental, pipeline]
 
 _HELPERS = {"build_fact", "build_clean_fact", "fact_with_labels", "feature_table", "fitted_forest", "star_tables",
-            "run_fleet_maintenance", "export_workbooks", "build_and_refresh", "weighings", "dated_orders",
+            "run_fleet_maintenance", "run_workbook_maintenance", "export_workbooks", "build_and_refresh", "weighings", "dated_orders",
             "run_dir", "write_table", "read_table", "check_inputs", "publish", "conform_all", "add_features",
             "sort_panel", "workbook_monthly_fact_from"}
 

@@ -205,3 +205,17 @@ def corrective_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
         "equipo", "periodo", F.col(RF.LABEL).cast("int").alias(RF.LABEL), "p_corrective"
     )
     return write_table(scored, f"{run_dir(spark, 'corrective_risk_scoring')}/riesgo_correctivo")
+
+
+_BACKTEST = (
+    "test_year int, n_train bigint, n_test bigint, n_test_pos bigint, fitted boolean, "
+    "precision double, recall double, f1 double, f1_last_month double"
+)
+
+
+def corrective_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forests trained on earlier months only, tested on each year and against a last-month rule."""
+    results = RF.yearly_backtest(
+        feature_table(spark, source_dir), num_trees=NUM_TREES, max_depth=MAX_DEPTH, seed=SEED
+    )
+    return spark.createDataFrame(results, _BACKTEST)

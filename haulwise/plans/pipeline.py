@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from haulwise.model import forest as RF
 from haulwise.operators import monthly as M
+from haulwise.operators.layouts import conform_sheet_orders, conform_sheet_weighings
 from haulwise.operators.features import ml_feature_table, sort_panel
-from haulwise.plans.common import dated_orders, run_dir, weighings
+from haulwise.plans.common import dated_orders, run_dir, weighings, write_table
 from haulwise.sources import xlsx
 from haulwise.sources.publish import publish_tables as publish
-from haulwise.sources.tables import check_inputs
+from haulwise.sources.tables import check_inputs, read_table
+from haulwise.sources.workbook_cells import role_rows, sheet_scan_warnings
 
 TABLE_ORDER = [
     "dim_equipos",
@@ -41,6 +43,7 @@ TABLE_ORDER = [
 @dataclass
 class RunResult:
     manifest: DataFrame
+    features: DataFrame
     tables_dir: str
     report: DataFrame | None
     confusion: DataFrame | None
@@ -49,13 +52,10 @@ class RunResult:
     fitted: bool
 
 
-def star_tables(spark: SparkSession, source_dir: str, work_dir: str) -> dict[str, DataFrame]:
-    """The six output tables.  The fact is written once to ``work_dir`` and every
-    other table is derived from the written copy."""
-    orders = dated_orders(spark, source_dir)
-    fact_path = f"{work_dir}/_fact"
-    M.monthly_fact(weighings(spark, source_dir), orders).write.parquet(fact_path)
-    fact = spark.read.parquet(fact_path)
+def star_tables(hauling: DataFrame, orders: DataFrame, work_dir: str) -> dict[str, DataFrame]:
+    """The six output tables of conformed weighings and orders.  The fact is written
+    once to ``work_dir`` and every other table is derived from the written copy."""
+    fact = write_table(M.monthly_fact(hauling, orders), f"{work_dir}/_fact")
     clean = M.monthly_fact_clean(fact)
     features = sort_panel(ml_feature_table(clean))
     return {
@@ -69,17 +69,40 @@ def star_tables(spark: SparkSession, source_dir: str, work_dir: str) -> dict[str
 
 
 def run_fleet_maintenance(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str | None = None,
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, **forest_settings: int
+) -> RunResult:
+    """Run the whole job on the landing tables; see the module docstring for the order of work."""
+    check_inputs(spark, source_dir, ["pesajes", "ordenes"])
+    out = out_dir or run_dir(spark, "fleet_maintenance_run")
+    return run_maintenance(weighings(spark, source_dir), dated_orders(spark, source_dir), out, **forest_settings)
+
+
+def run_workbook_maintenance(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, **forest_settings: int
+) -> RunResult:
+    """Run the whole job on scanned workbooks, and write a report of the sheets that can't be read.
+
+    Sheets with an order class hold orders, other sheets with a weight hold weighings.
+    """
+    check_inputs(spark, source_dir, ["hojas", "celdas"])
+    out = out_dir or run_dir(spark, "workbook_maintenance_run")
+    sheets, cells = (read_table(spark, source_dir, name) for name in ("hojas", "celdas"))
+    sheet_scan_warnings(sheets, cells).write.parquet(f"{out}/metrics/unreadable_sheets")
+    rows = write_table(role_rows(sheets, cells), f"{out}/_sheet_rows")
+    return run_maintenance(conform_sheet_weighings(rows), conform_sheet_orders(rows), out, **forest_settings)
+
+
+def run_maintenance(
+    hauling: DataFrame,
+    orders: DataFrame,
+    out: str,
     num_trees: int = 300,
     max_depth: int = RF.SPARK_MAX_DEPTH,
     seed: int = 42,
 ) -> RunResult:
-    """Run the whole job; see the module docstring for the order of work."""
-    check_inputs(spark, source_dir, ["pesajes", "ordenes"])
-    out = out_dir or run_dir(spark, "fleet_maintenance_run")
-    tables = star_tables(spark, source_dir, out)
+    """Build and publish the tables of conformed weighings and orders below ``out``, then train and evaluate."""
+    spark = hauling.sparkSession
+    tables = star_tables(hauling, orders, out)
     manifest = publish(spark, {n: tables[n] for n in TABLE_ORDER}, f"{out}/tables")
     published = {r["table_name"]: r["written"] for r in manifest.collect()}
 
@@ -114,6 +137,7 @@ def run_fleet_maintenance(
         importances = spark.read.parquet(f"{out}/metrics/feature_importances")
     return RunResult(
         manifest=manifest,
+        features=features,
         tables_dir=f"{out}/tables",
         report=report,
         confusion=confusion,
@@ -128,10 +152,15 @@ def fleet_maintenance_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_fleet_maintenance(spark, source_dir).manifest
 
 
+def workbook_maintenance_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole job on scanned workbooks and return the labelled feature table."""
+    return run_workbook_maintenance(spark, source_dir).features
+
+
 def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the six output tables of a run and return the manifest."""
     out = run_dir(spark, "publish_tables")
-    tables = star_tables(spark, source_dir, out)
+    tables = star_tables(weighings(spark, source_dir), dated_orders(spark, source_dir), out)
     return publish(spark, {n: tables[n] for n in TABLE_ORDER}, f"{out}/tables")
 
 
@@ -152,7 +181,7 @@ def export_workbooks(spark: SparkSession, tables_dir: str, names: list[str], out
 def workbook_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the six tables of a run and deliver each non-empty one as xlsx."""
     out = run_dir(spark, "workbook_export")
-    tables = star_tables(spark, source_dir, out)
+    tables = star_tables(weighings(spark, source_dir), dated_orders(spark, source_dir), out)
     manifest = publish(spark, {n: tables[n] for n in TABLE_ORDER}, f"{out}/tables")
     written = [r["table_name"] for r in manifest.collect() if r["written"]]
     return export_workbooks(spark, f"{out}/tables", written, f"{out}/xlsx")

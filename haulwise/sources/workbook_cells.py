@@ -5,8 +5,7 @@ posicion, estado``) and one row per non-empty cell (``archivo, hoja, fila,
 columna, tipo, valor``).  This module turns them into long untyped rows under
 normalised headers and binds headers to the roles the conforming steps need.
 Headers are data here: every step is a join or a grouped aggregate keyed by
-sheet, and only :func:`layout_tables` brings one short header list per sheet
-to the driver to shape its pivots.
+sheet.
 """
 
 from __future__ import annotations
@@ -34,6 +33,8 @@ ROLE_PATTERNS: dict[str, list[str]] = {
     "order_end": ["fecha_fin", "fin", "fecha_cierre"],
     "order_duration": ["dias_om", "dias", "duracion", "tiempo", "dias_or"],
 }
+# Columns of order sheets that are known by their exact header.
+PERIOD_HEADERS = {"period_text": "month", "year_text": "year"}
 ROLES = [
     "hauling_vehicle",
     "hauling_date",
@@ -133,16 +134,17 @@ def role_rows(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     Cells are joined to the role that their header is bound to in their sheet
     (see :func:`resolve_roles`) and pivoted to the fixed roles, so neither the
     plan nor the driver depends on how many sheet layouts there are.
-    ``period_text`` holds a column named ``month``; ``has_<role>`` and
-    ``has_period_text`` tell which of them the sheet has.
+    ``period_text`` and ``year_text`` hold columns named ``month`` and ``year``;
+    ``has_<column>`` tells which of them the sheet has.
     """
     roles = stored(resolve_roles(sheets, cells), "sheet-roles")
     named = workbook_rows(sheets, cells).join(roles.where("header != ''"), [*SHEET, "header"], "left")
     rows = named.groupBy(*SHEET, "fila").agg(
         *(F.max(F.when(F.col("role") == r, F.col("valor"))).alias(r) for r in ROLES),
-        F.max(F.when(F.col("header") == "month", F.col("valor"))).alias("period_text"),
+        *(F.max(F.when(F.col("header") == h, F.col("valor"))).alias(c) for c, h in PERIOD_HEADERS.items()),
     )
     has = roles.groupBy(*SHEET).agg(*(F.max((F.col("role") == r) & (F.col("header") != "")).alias(f"has_{r}") for r in ROLES))
-    months = sheet_headers(sheets, cells).where("header = 'month'").select(*SHEET, F.lit(True).alias("has_month_text"))
-    has = has.join(months, SHEET, "left").withColumn("has_period_text", F.coalesce("has_month_text", F.lit(False)))
-    return rows.join(has.drop("has_month_text"), SHEET)
+    texts = sheet_headers(sheets, cells).groupBy(*SHEET).agg(
+        *(F.max(F.col("header") == h).alias(f"has_{c}") for c, h in PERIOD_HEADERS.items())
+    )
+    return rows.join(has.join(texts, SHEET), SHEET)
