@@ -31,31 +31,36 @@ def whitespace_class() -> str:
 
 
 @lru_cache(maxsize=1)
-def _accent_table() -> tuple[str, str]:
-    """(from, to) strings for ``translate`` that fold precomposed characters.
-
-    For every character whose canonical decomposition (NFD) differs from
-    itself, the decomposition minus its combining marks (category Mn) is
-    computed.  Characters folding to one character are mapped to it;
-    characters folding to nothing are listed last without a counterpart, which
-    makes ``translate`` delete them.  Characters folding to several base
-    characters (Hangul syllables, a few Indic vowel signs) are left unchanged.
-    """
-    single_from, single_to, deleted = [], [], []
-    for code in range(sys.maxunicode + 1):
-        if 0xD800 <= code <= 0xDFFF:
-            continue
-        ch = chr(code)
+def _folded_characters() -> dict[str, str]:
+    """Every character that canonical decomposition (NFD) changes, with its
+    decomposition minus combining marks (category Mn)."""
+    folded = {}
+    for ch in map(chr, range(sys.maxunicode + 1)):
         decomposed = unicodedata.normalize("NFD", ch)
-        if decomposed == ch:
-            continue
-        folded = "".join(x for x in decomposed if unicodedata.category(x) != "Mn")
-        if len(folded) == 1:
-            single_from.append(ch)
-            single_to.append(folded)
-        elif not folded:
-            deleted.append(ch)
-    return "".join(single_from) + "".join(deleted), "".join(single_to)
+        if decomposed != ch:
+            folded[ch] = "".join(x for x in decomposed if unicodedata.category(x) != "Mn")
+    return folded
+
+
+def _translation(pairs: dict[str, str]) -> tuple[str, str]:
+    """(from, to) strings for ``translate``, which deletes characters that map to nothing."""
+    ordered = sorted(pairs, key=lambda ch: not pairs[ch])
+    return "".join(ordered), "".join(pairs[ch] for ch in ordered)
+
+
+@lru_cache(maxsize=1)
+def _accent_table() -> tuple[str, str]:
+    """``translate`` strings for the characters that fold to one character or none."""
+    return _translation({ch: to for ch, to in _folded_characters().items() if len(to) < 2})
+
+
+@lru_cache(maxsize=1)
+def _compound_tables() -> list[tuple[str, str]]:
+    """``translate`` strings for characters that fold to several (Hangul
+    syllables, some Indic vowel signs): one pair for each place in the result."""
+    compound = {ch: to for ch, to in _folded_characters().items() if len(to) > 1}
+    places = range(max(map(len, compound.values())))
+    return [_translation({ch: to[i : i + 1] for ch, to in compound.items()}) for i in places]
 
 
 @lru_cache(maxsize=1)
@@ -81,10 +86,27 @@ def strip_accents(c: Column | str) -> Column:
 
     Case, spacing and punctuation are kept.  Null stays null.
     """
+    return _split_compounds(_fold_accents(c))
+
+
+def _fold_accents(c: Column | str) -> Column:
+    """:func:`strip_accents` for all but compound characters, inside generated code."""
     src, dst = _accent_table()
     return F.regexp_replace(F.translate(_as_col(c), src, dst), r"\p{Mn}", "")
 
 
+def _split_compounds(c: Column) -> Column:
+    """Decompose compound characters; texts without any pass through unchanged."""
+    tables = _compound_tables()
+    compounds = tables[0][0]
+
+    def parts(ch: Column) -> Column:
+        return F.when(F.translate(ch, compounds, "") == "", F.concat(*[F.translate(ch, *t) for t in tables])).otherwise(ch)
+
+    characters = F.regexp_extract_all(c, F.lit("(?s)."), 0)
+    return F.when(F.translate(c, compounds, "") != c, F.array_join(F.transform(characters, parts), "")).otherwise(c)
+
+
 def normalize_header(c: Column | str) -> Column:
     """Header text to a column name.
 
@@ -92,7 +114,7 @@ def normalize_header(c: Column | str) -> Column:
     delete everything outside ``[a-z0-9_]``: ``Peso Neto (t)`` -> ``peso_neto_t``.
     """
     ws = whitespace_class()
-    s = F.lower(unicode_trim(strip_accents(c)))
+    s = F.lower(unicode_trim(_fold_accents(c)))  # compound characters are deleted below
     s = F.regexp_replace(s, f"{ws}+", "_")
     return F.regexp_replace(s, "[^a-z0-9_]", "")
 
@@ -108,9 +130,14 @@ def with_equipment_key(df, raw: str, out: str = "equipo"):
     """
     text, tokens, longest = f"__{out}_text", f"__{out}_tokens", f"__{out}_longest"
     staged = (
-        df.withColumn(text, unicode_trim(F.upper(strip_accents(F.col(raw)))))
+        df.withColumn(text, unicode_trim(F.upper(_fold_accents(F.col(raw)))))
         .withColumn(tokens, F.regexp_extract_all(F.col(text), F.lit("[A-Z0-9]+"), 0))
-        .withColumn(longest, _longest_token(F.col(tokens)))
+        .withColumns(
+            {
+                longest: _longest_token(F.col(tokens)),
+                text: F.when(F.size(tokens) == 0, _split_compounds(F.col(text))),  # used for keys without a token
+            }
+        )
     )
     key = (
         F.when(F.col(raw).isNull(), F.lit(""))
@@ -139,9 +166,7 @@ def canonical_equipment_key(c: Column | str) -> Column:
     raw = _as_col(c)
     s = unicode_trim(F.upper(strip_accents(raw)))
     tokens = F.regexp_extract_all(s, F.lit("[A-Z0-9]+"), 0)
-    longest = F.aggregate(
-        tokens, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc)
-    )
+    longest = _longest_token(tokens)
     no_token = F.regexp_replace(s, f"{whitespace_class()}|[_-]", "")
     key = (
         F.when(F.size(tokens) == 0, no_token)

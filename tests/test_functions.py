@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ def apply(spark, fn, values, dtype="string"):
 def test_strip_accents(spark):
     values = ["Año", "Duración", "ñ", "é", "plain text, 12!", None, "Ça va"]
     assert apply(spark, strip_accents, values) == ["Ano", "Duracion", "n", "e", "plain text, 12!", None, "Ca va"]
+    values += ["한글 año", "각가\n한", "ො", "\U0001d15e", "\U0001f600ñ"]
+    marks_dropped = ["".join(x for x in unicodedata.normalize("NFD", v) if unicodedata.category(x) != "Mn") for v in values if v]
+    assert [v for v in apply(spark, strip_accents, values) if v] == marks_dropped
     twice = apply(spark, lambda c: strip_accents(strip_accents(c)), values)
     assert twice == apply(spark, strip_accents, values)
 
@@ -71,6 +75,7 @@ CANONICAL = [
     ("Camión 7", "CAMION"),
     ("--", ""),
     ("# ?", "#?"),
+    ("한 -", "\u1112\u1161\u11ab"),
     (None, ""),
     ("Tractomula 10234", "TRACTOMULA"),
     (" TM-10234\xa0", "10234"),
