@@ -28,6 +28,7 @@ from haulwise.plans.common import dated_orders, run_dir, weighings, write_table
 from haulwise.sources import xlsx
 from haulwise.sources.publish import publish_tables as publish
 from haulwise.sources.tables import check_inputs, read_table
+from haulwise.sources.versions import current_table
 from haulwise.sources.workbook_cells import role_rows, sheet_scan_warnings
 
 TABLE_ORDER = [
@@ -104,18 +105,12 @@ def run_maintenance(
     spark = hauling.sparkSession
     tables = star_tables(hauling, orders, out)
     manifest = publish(spark, {n: tables[n] for n in TABLE_ORDER}, f"{out}/tables")
-    published = {r["table_name"]: r["written"] for r in manifest.collect()}
+    published = {r["table_name"] for r in manifest.collect() if r["written"]}
 
-    features = (
-        spark.read.parquet(f"{out}/tables/ml_equipo_mes_clean")
-        if published.get("ml_equipo_mes_clean")
-        else tables["ml_equipo_mes_clean"]
-    )
-    clean = (
-        spark.read.parquet(f"{out}/tables/fct_mes_equipo_clean")
-        if published.get("fct_mes_equipo_clean")
-        else tables["fct_mes_equipo_clean"]
-    )
+    def output(name: str) -> DataFrame:
+        return current_table(spark, f"{out}/tables/{name}") if name in published else tables[name]
+
+    features, clean = output("ml_equipo_mes_clean"), output("fct_mes_equipo_clean")
     quality = M.quality_counts(clean)
     quality.write.parquet(f"{out}/metrics/quality_counts")
 
@@ -159,19 +154,24 @@ def workbook_maintenance_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the six output tables of a run and return the manifest."""
-    out = run_dir(spark, "publish_tables")
-    tables = star_tables(weighings(spark, source_dir), dated_orders(spark, source_dir), out)
-    return publish(spark, {n: tables[n] for n in TABLE_ORDER}, f"{out}/tables")
+    return publish_star(spark, source_dir, f"{run_dir(spark, 'publish_tables')}/tables")
+
+
+def publish_star(spark: SparkSession, source_dir: str, tables_dir: str) -> DataFrame:
+    """Publish the six output tables to a lasting folder, where they replace those of earlier runs."""
+    hauling, orders = weighings(spark, source_dir), dated_orders(spark, source_dir)
+    tables = star_tables(hauling, orders, run_dir(spark, "star_tables"))
+    return publish(spark, {n: tables[n] for n in TABLE_ORDER}, tables_dir)
 
 
 def export_workbooks(spark: SparkSession, tables_dir: str, names: list[str], out_dir: str) -> DataFrame:
-    """Export published Parquet tables as workbooks, one folder per table and one workbook per partition.
+    """Export published tables as workbooks, one folder per table and one workbook per partition.
 
     Returns the manifest: table, files and data rows.
     """
     manifest = []
     for name in names:
-        table = spark.read.parquet(f"{tables_dir}/{name}")
+        table = current_table(spark, f"{tables_dir}/{name}")
         xlsx.export_table(table, f"{out_dir}/{name}", sheet=name)
         files = spark.read.format("binaryFile").load(f"{out_dir}/{name}").select("path").count()
         manifest.append((name, files, table.count()))
@@ -181,7 +181,6 @@ def export_workbooks(spark: SparkSession, tables_dir: str, names: list[str], out
 def workbook_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the six tables of a run and deliver each non-empty one as xlsx."""
     out = run_dir(spark, "workbook_export")
-    tables = star_tables(weighings(spark, source_dir), dated_orders(spark, source_dir), out)
-    manifest = publish(spark, {n: tables[n] for n in TABLE_ORDER}, f"{out}/tables")
+    manifest = publish_star(spark, source_dir, f"{out}/tables")
     written = [r["table_name"] for r in manifest.collect() if r["written"]]
     return export_workbooks(spark, f"{out}/tables", written, f"{out}/xlsx")

@@ -12,6 +12,7 @@ from haulwise.operators import reports as R
 from haulwise.operators.conform import conform_dated_orders
 from haulwise.plans.common import dated_orders, run_dir, weighings, write_table
 from haulwise.sources.tables import read_table
+from haulwise.sources.versions import current_table, replace_table
 
 
 def fleet_monthly_tonnage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,9 +100,20 @@ def dedupe_weighings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the current-orders table and return it."""
-    out = run_dir(spark, "orders_current_state")
-    return write_table(D.orders_current_state(read_table(spark, source_dir, "ordenes")), f"{out}/ordenes_actuales")
+    """Merge all order extracts into a new current-orders table and return it."""
+    table_dir = f"{run_dir(spark, 'orders_current_state')}/ordenes_actuales"
+    return upsert_orders(read_table(spark, source_dir, "ordenes"), table_dir)
+
+
+def upsert_orders(orders: DataFrame, table_dir: str) -> DataFrame:
+    """Merge order extracts into the current-orders table at ``table_dir`` and return it.
+
+    The latest landing of each order wins, whatever order the extracts come in;
+    merging an extract again changes no row.
+    """
+    current = current_table(orders.sparkSession, table_dir)
+    rows = orders if current is None else current.unionByName(orders)
+    return replace_table(D.orders_current_state(rows), table_dir)
 
 
 def hauling_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

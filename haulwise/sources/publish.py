@@ -7,31 +7,24 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwise.schemas import MANIFEST
+from haulwise.sources.versions import replace_table
 
 
-def publish_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet"
-) -> DataFrame:
-    """Write each non-empty table to ``out_dir/<name>``, replacing an earlier
-    output of that name; skip empty tables and leave their earlier outputs as
-    they are.  Returns a manifest ``table_name, n_rows, written``.
+def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Make each non-empty table the current version of ``out_dir/<name>``; skip
+    empty tables, whose earlier outputs stay current.  Returns a manifest
+    ``table_name, n_rows, written``.
 
-    Emptiness is checked with ``isEmpty`` (it stops at the first row), and the
-    row count is read back from the written files rather than recomputed.
-    The same DataFrame may be published under several names.
+    Read a published table with :func:`haulwise.sources.versions.current_table`.
+    A DataFrame published under several names is computed once, and rows are
+    counted in the written files.
     """
-    manifest = []
+    manifest, stored = [], {}
     for name, df in tables.items():
-        if df.isEmpty():
+        source = stored.get(id(df), df)
+        if source.isEmpty():
             manifest.append((name, 0, False))
             continue
-        path = f"{out_dir.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
-        if fmt == "csv":
-            writer.option("header", "true").csv(path)
-            n = spark.read.option("header", "true").csv(path).count()
-        else:
-            writer.format(fmt).save(path)
-            n = spark.read.format(fmt).load(path).count()
-        manifest.append((name, int(n), True))
+        stored[id(df)] = written = replace_table(source, f"{out_dir.rstrip('/')}/{name}")
+        manifest.append((name, written.count(), True))
     return spark.createDataFrame(manifest, MANIFEST)

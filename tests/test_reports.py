@@ -15,6 +15,7 @@ from haulwise.plans import reports as jobs
 from haulwise.plans.common import weighings
 from haulwise.plans.pipeline import run_fleet_maintenance
 from haulwise.sources.tables import MissingInputError
+from haulwise.sources.versions import current_table
 
 
 def test_approx_distinct_within_five_percent(spark, mid_dir):
@@ -88,3 +89,14 @@ def test_quarantine_partitions_every_row(spark, small_dir):
     valid = spark.read.parquet(f"{base}/pesajes_validos")
     assert valid.columns == spark.read.parquet(os.path.join(small_dir, "pesajes.parquet")).columns
     assert valid.count() + bad.count() == total
+
+
+def test_orders_merge_in_any_number_of_batches(spark, small_dir):
+    orders = spark.read.parquet(os.path.join(small_dir, "ordenes.parquet"))
+    whole = sorted(map(repr, jobs.orders_current_state(spark, small_dir).collect()))
+    table = os.path.join(tempfile.mkdtemp(prefix="haulwise-orders-"), "ordenes_actuales")
+    late = F.col("cargado_en") >= "2022-01-01"
+    for batch in (orders.where(late), orders.where(~late), orders):  # later landings first, then everything again
+        merged = jobs.upsert_orders(batch, table)
+    assert sorted(map(repr, merged.collect())) == whole
+    assert sorted(map(repr, current_table(spark, table).collect())) == whole

@@ -13,6 +13,7 @@ from haulwise.plans import pipeline
 from haulwise.sources import workbook_cells as W
 from haulwise.sources import xlsx
 from haulwise.sources.publish import publish_tables
+from haulwise.sources.versions import current_table
 
 from cells import scanned
 
@@ -65,11 +66,10 @@ def test_headers_roles_and_warnings(spark):
 def test_publish_skips_empty_and_keeps_old_output(spark):
     out = tempfile.mkdtemp(prefix="haulwise-pub-")
     old = spark.createDataFrame([(1,)], "x int")
-    old.write.parquet(os.path.join(out, "vacia"))
-    old.write.parquet(os.path.join(out, "llena"))
+    publish_tables(spark, {"llena": old, "vacia": old}, out)
     full = spark.createDataFrame([(2,), (3,)], "x int")
     empty = spark.createDataFrame([], "x int")
     manifest = {r.table_name: (r.n_rows, r.written) for r in publish_tables(spark, {"llena": full, "vacia": empty}, out).collect()}
     assert manifest == {"llena": (2, True), "vacia": (0, False)}
-    assert sorted(r.x for r in spark.read.parquet(os.path.join(out, "llena")).collect()) == [2, 3]
-    assert [r.x for r in spark.read.parquet(os.path.join(out, "vacia")).collect()] == [1]
+    assert sorted(r.x for r in current_table(spark, os.path.join(out, "llena")).collect()) == [2, 3]
+    assert [r.x for r in current_table(spark, os.path.join(out, "vacia")).collect()] == [1]
