@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwise.llm.tables import broadcast_if_small, stored
+from haulwise.llm.tables import BROADCAST_ROWS, stored
 
 #: A line on more than this part of a host's pages is boilerplate, once it is on this many pages.
-MOST_SHARE, FEWEST_PAGES = 0.1, 5
+#: Many site-wide lines are on a few pages in a thousand only: those of one section, author or licence.
+MOST_SHARE, FEWEST_PAGES = 0.001, 5
 
 
 def _lines(text: Column) -> Column:
@@ -67,11 +68,13 @@ def drop_boilerplate(
     """
     found = stored(boilerplate_lines(docs, text_column, host_column, share, fewest), "boilerplate")
     found = found.select(F.col("host").alias("__host"), F.col("boilerplate").alias("__boilerplate"))
+    if (found.agg(F.sum(F.size("__boilerplate"))).first()[0] or 0) <= BROADCAST_ROWS:
+        found = F.broadcast(found)
     host, text = F.col(f"d.`{host_column}`").cast("string"), F.col(f"d.`{text_column}`")
     lines = _lines(text)
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(F.col("__boilerplate"), _key(x)), F.lit(False)))
     changed = F.col("__boilerplate").isNotNull() & text.isNotNull()
-    joined = docs.alias("d").join(broadcast_if_small(found), host.eqNullSafe(F.col("__host")), "left")
+    joined = docs.alias("d").join(found, host.eqNullSafe(F.col("__host")), "left")
     columns = [
         F.when(changed, F.array_join("__kept", "\n")).otherwise(text).alias(c) if c == text_column else F.col(f"d.`{c}`")
         for c in docs.columns

@@ -33,6 +33,15 @@ def test_boilerplate_is_dropped_per_host(spark, words):
     assert rows[105].text == "menu\ncopied page" and rows[105].dropped_lines == 0
 
 
+def test_boilerplate_is_dropped_at_any_share_of_a_host(spark):
+    every = {"on a fifth": 5, "on 2 %": 50, "on 0.5 %": 200, "on 0.2 %": 500, "on 0.08 %": 1250}
+    pages = [(k, "\n".join([f"page {k}", *(line for line, n in every.items() if k % n == 0)]), "large") for k in range(10_000)]
+    pages += [(10_000 + k, f"page {k}" + "\non four pages" * (k < 4) + "\non five pages" * (k < 5), "small") for k in range(40)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    left = got.select(F.explode(F.split("text", "\n")).alias("line")).where("line like 'on %'").groupBy("line").count()
+    assert {tuple(r) for r in left.collect()} == {("on 0.08 %", 8), ("on four pages", 4)}
+
+
 def test_benchmark_passages_are_found_where_similar_enough(spark, words):
     item = words(1, 60)
     changed = item[:30] + ["other"] + item[31:]
