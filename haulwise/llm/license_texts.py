@@ -1,4 +1,9 @@
-"""Wording of common licences and of the one-line notices that stand for one, by SPDX identifier."""
+"""Wording of common licences and of the one-line notices that stand for one, by SPDX identifier.
+
+Long licences are in the folder ``texts``, one file each.
+"""
+
+from importlib.resources import files
 
 _GRANT_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -49,6 +54,20 @@ hereby granted.
 """
     + _DISCLAIMER_ISC,
 }
+LICENSES |= {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files("haulwise.llm") / "texts").iterdir(), key=lambda f: f.name)
+    if file.name.endswith(".txt")
+}
+
+#: Where the Free Software Foundation was when a copy of its licences was made.
+FOUNDATION_ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+    "https://fsf.org/",
+]
 
 NOTICES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.llm.license_texts import LICENSES, NOTICES
+from haulwise.llm.license_texts import FOUNDATION_ADDRESSES, LICENSES, NOTICES
 from haulwise.llm.tables import broadcast_if_small
 
 #: Spellings that count as one, applied to lower-case text.
@@ -13,11 +15,17 @@ SAME_SPELLING = [
     (r"licence", "license"),
     (r"sub-license", "sublicense"),
     (r"non-infringement", "noninfringement"),
-    (r"copyright (holder|owner)", "copyright holder"),
+    (r"copyright\s+(holder|owner)", "copyright holder"),
     (r"https:", "http:"),
 ]
+#: What follows "copyright" or "(c)" where a line of a licence's own wording happens to start with it.
+_WORDING = (
+    r"notice|holder|owner|licen|law|statement|permission|disclaimer|interest|treat|doctrine|line|like|resulting|also"
+    r"|those|if|patent|protection|convention|including|in the|then|more considerations|(and|or|on|of|are)\b|the (software|library|program)"
+)
+_CLAUSE = r"you must|under |representations|the (?!\w+ (authors?|contributors?)\b)"
 #: Lines that name who holds the rights, not what they grant.
-_RIGHTS_LINE = r"(?m)^\W*(copyright\b(?! (notice|holder))|\(c\) |©|all rights reserved).*$"
+_RIGHTS_LINE = rf"(?m)^\W*(copyright\b(?!\W+({_WORDING})|\W*$)|\(c\) (?!\s*({_CLAUSE}))|©|all rights reserved).*$"
 
 
 #: Every licence grants a licence or a permission; only texts and lines with one of these are normalised.
@@ -36,9 +44,16 @@ def normal_form(text: Column) -> Column:
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
 
 
+def _copies(text: str) -> set[str]:
+    """A licence as it is passed on: with each address, and with or without the advice after its terms."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    address = r"51\s+Franklin\s+St(reet)?,\s+Fifth\s+Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA"
+    return {re.sub(address, a, t) for t in (text, terms, terms + end) for a in FOUNDATION_ADDRESSES}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The bundled licence texts and notices: ``license``, ``scope`` (``text`` or ``line``), ``text``."""
-    rows = [(name, "text", text) for name, text in LICENSES.items()]
+    rows = [(name, "text", copy) for name, text in LICENSES.items() for copy in sorted(_copies(text))]
     rows += [(name, "line", line) for name, lines in NOTICES.items() for line in lines]
     return spark.createDataFrame(rows, "license string, scope string, text string")
 

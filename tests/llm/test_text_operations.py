@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,20 @@ def test_licence_in_another_wording(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(1, "MIT", "text"), (3, "MIT", "line")]
 
 
+def test_long_licences_in_any_layout(spark):
+    names = "Apache-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0 CC0-1.0 CC-BY-3.0 CC-BY-SA-3.0 CC-BY-SA-4.0".split()
+    docs = []
+    for name in names:
+        text = LICENSES[name]
+        parts = [p if re.search(r"(?mi)^\W*copyright (\(c\)|\[)", p) else textwrap.fill(" ".join(p.split()), 61, break_on_hyphens=False) for p in re.split(r"\n\s*\n", text)]
+        docs += [(name, text), (name + " wrapped", "\n\n".join(parts)), (name + " cut", text[: len(text) // 2])]
+    old = LICENSES["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307 ")
+    docs += [("GPL-2.0 old", old), ("Apache-2.0 terms", LICENSES["Apache-2.0"].split("END OF TERMS")[0])]
+    found = licenses.find_licenses(spark.createDataFrame(docs, "doc_id string, text string"), licenses.known_licenses(spark))
+    expected = {(d, d.split()[0], "text") for d, _ in docs if not d.endswith(" cut")}
+    assert {tuple(r) for r in found.collect() if r.scope == "text"} == expected
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
