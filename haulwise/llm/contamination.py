@@ -1,10 +1,10 @@
 """Finding benchmark passages inside documents.
 
 A benchmark item is compared with windows of the text that have as many words as the
-item.  Windows and items get a 64-bit SimHash of their words; an index over 16 blocks of
-4 bits finds every item of the same size within 15 bits of a window, because at least
-one block of such a pair is equal.  The pairs found are then measured exactly, on their
-five-word shingles.
+item.  Windows and items get a 64-bit SimHash of their words, and each window is compared
+with the SimHashes of all items of its size.  Pairs within 22 bits are then measured
+exactly, on their five-word shingles.  (An index over blocks of bits saves nothing at
+this radius: nearly every pair has an equal block.)
 
 A window that is similar enough shares shingles with its item, so windows are only laid
 where a text holds a shingle of some item, at the place that the shingle has in it.
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from haulwise.llm.tables import broadcast_if_small, stored
 
-WIDTH, BLOCKS, BLOCK_BITS = 5, 16, 4
-RADIUS = BLOCKS - 1
+WIDTH, RADIUS = 5, 22
+#: Windows of one size are dealt into this many parts, so that a common size is no single task.
+PARTS = 16
 
 
 def _words(text: Column) -> Column:
@@ -56,13 +57,6 @@ def _runs(words: Column) -> Column:
     return F.transform(_starts(F.size(words)), lambda k: F.array_join(F.slice(words, k + 1, WIDTH), " "))
 
 
-def _index(fingerprints: DataFrame) -> DataFrame:
-    """One row for each block of each fingerprint."""
-    return fingerprints.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))).withColumn(
-        "value", F.expr(f"shiftrightunsigned(fingerprint, block * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1}")
-    )
-
-
 def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -122,11 +116,14 @@ def find_benchmark_passages(
         "window-words",
     )
     contents = windows.select("window", "size", "words").dropDuplicates(["window", "size"])
-    ours = _index(stored(_fingerprints(contents, ["window", "size"]), "window-fingerprints"))
-    theirs = _index(stored(_fingerprints(items, ["item_id", "size"]), "benchmark-fingerprints"))
-    theirs = theirs.withColumnRenamed("fingerprint", "item_fingerprint")
+    ours = stored(_fingerprints(contents, ["window", "size"]), "window-fingerprints")
+    ours = ours.withColumn("part", F.pmod("window", F.lit(PARTS)).cast("int"))
+    theirs = stored(_fingerprints(items, ["item_id", "size"]), "benchmark-fingerprints")
+    theirs = theirs.withColumnRenamed("fingerprint", "item_fingerprint").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    )
     near = stored(
-        ours.join(theirs, ["size", "block", "value"])
+        ours.join(theirs, ["size", "part"])
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
         .select("window", "size", "item_id")
         .distinct(),

@@ -60,6 +60,14 @@ def test_benchmark_passages_are_found_where_similar_enough(spark, words):
     assert got == {(1, 1): (1.0, 80), (2, 1): (round(51 / 61, 3), 10), (5, 2): (1.0, 0)}
 
 
+def test_benchmark_passages_at_the_limit_are_found_whatever_their_fingerprints(spark, words):
+    seeds = [48, 134, 188, 213, 219, 417, 422, 522]
+    items = spark.createDataFrame([(k, " ".join(words(k, 18))) for k in seeds], "item_id long, text string")
+    docs = spark.createDataFrame([(k, " ".join(words(k, 16) + words(k + 100_000, 2))) for k in seeds], "doc_id long, text string")
+    got = contamination.find_benchmark_passages(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in got) == [(k, k, 0.75) for k in seeds]
+
+
 def test_licence_in_another_wording(spark):
     mit = "Copyright (c) 2020 Somebody\n\n" + LICENSES["MIT"].upper().replace("SUBLICENSE", "SUB-LICENSE").replace("\n", "  \n")
     docs = [(1, mit), (2, mit + " and more"), (3, "Some text.\nReleased under the MIT licence\n"), (4, "no terms")]
