@@ -25,6 +25,8 @@ MOST_LISTS = 1024
 BLOCK_ROWS = 4096
 #: Dimensions read between two tests, and how many deviations a partial distance may be off.
 STEP, DEVIATIONS = 16, 2.1
+#: Squared distances under this part of a query's squared length may be rounding errors of the rotation.
+ROUNDING = 1e-18
 #: Share of the sample's true neighbours that the visited lists must hold.
 SAMPLE_RECALL = 0.98
 
@@ -68,17 +70,17 @@ def scan(query: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
     if n <= k:
         return np.arange(n)
     first = ((columns[:, : 4 * k] - query[:, None]) ** 2).sum(axis=0)
-    bound = np.partition(first, k - 1)[k - 1]
+    bound, slack = np.partition(first, k - 1)[k - 1], ROUNDING * (query**2).sum()
     alive, part = np.arange(n), np.zeros(n)
     for d in range(0, dims, STEP):
         end = min(dims, d + STEP)
         block = columns[d:end] if len(alive) == n else columns[d:end, alive]
         part = part + ((block - query[d:end, None]) ** 2).sum(axis=0)
         limit = bound * end / dims * (1 + DEVIATIONS / np.sqrt(end)) ** 2 if end < dims else bound * (1 + 1e-9)
-        keep = part <= limit
+        keep = part <= limit + slack
         alive, part = alive[keep], part[keep]
     if len(alive) > k:
-        alive = alive[part <= np.partition(part, k - 1)[k - 1] * (1 + 1e-9)]
+        alive = alive[part <= np.partition(part, k - 1)[k - 1] * (1 + 1e-9) + slack]
     return alive
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from haulwise.llm import jobs
-from haulwise.llm.neighbours import nearest_neighbours
+from haulwise.llm.neighbours import nearest_neighbours, scan
 
 
 def test_language_of_held_out_documents(spark, mid_dir):
@@ -21,6 +21,14 @@ def test_quality_of_held_out_documents(spark, mid_dir):
     assert got[got.quality == 0].predicted.mean() < 0.4
 
 
+def test_scan_keeps_copies_that_differ_by_rounding():
+    query = np.random.default_rng(4).normal(size=64)
+    columns = np.random.default_rng(5).normal(size=(64, 200))
+    columns[:, :30] = query[:, None]
+    columns[:8, :30] = np.nextafter(query[:8, None], np.inf)
+    assert set(range(30)) <= set(scan(query, columns, 11))
+
+
 def test_neighbours_against_all_distances(spark):
     r = np.random.default_rng(5)
     x = r.normal(size=(3000, 24)).round(3)
