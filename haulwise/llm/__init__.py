@@ -12,6 +12,9 @@ Each module holds one operation on Spark DataFrames:
 * :mod:`~haulwise.llm.quality` — score text quality
 * :mod:`~haulwise.llm.chat` — turn event logs into training conversations
 * :mod:`~haulwise.llm.neighbours` — nearest vectors
+* :mod:`~haulwise.llm.repair` — repair the structure of conversations
+* :mod:`~haulwise.llm.manifest` — a Merkle manifest with a proof for every row
+* :mod:`~haulwise.llm.fingerprints` — group near copies by SimHash fingerprints
 
 :mod:`~haulwise.llm.jobs` applies them to a folder of tables.
 """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulwise.llm.boilerplate import drop_boilerplate
 from haulwise.llm.contamination import find_benchmark_passages
+from haulwise.llm.fingerprints import fingerprint_groups
 from haulwise.llm.language import identify_language, learn_profiles
 from haulwise.llm.licenses import find_licenses, known_licenses
 from haulwise.llm.mixing import mix_sources
@@ -71,3 +72,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return nearest_neighbours(table(spark, source_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents with similar fingerprints."""
+    return fingerprint_groups(table(spark, source_dir, "documents"))
