@@ -14,7 +14,6 @@ from haulwise.functions.months import (
 )
 from haulwise.functions.numbers import coerce_numeric, repair_year, validate_month
 from haulwise.functions.text import (
-    canonical_equipment_key,
     with_equipment_key,
     normalize_header,
     normalize_order_class,
@@ -25,7 +24,6 @@ from haulwise.functions.text import (
 
 __all__ = [
     "MONTH_WORDS",
-    "canonical_equipment_key",
     "with_equipment_key",
     "coerce_numeric",
     "duration_days",

@@ -32,12 +32,12 @@ def whitespace_class() -> str:
 
 @lru_cache(maxsize=1)
 def _folded_characters() -> dict[str, str]:
-    """Every character that canonical decomposition (NFD) changes, with its
-    decomposition minus combining marks (category Mn)."""
+    """Every combining mark (category Mn) and every character that canonical
+    decomposition (NFD) changes, with its decomposition minus combining marks."""
     folded = {}
     for ch in map(chr, range(sys.maxunicode + 1)):
         decomposed = unicodedata.normalize("NFD", ch)
-        if decomposed != ch:
+        if decomposed != ch or unicodedata.category(ch) == "Mn":
             folded[ch] = "".join(x for x in decomposed if unicodedata.category(x) != "Mn")
     return folded
 
@@ -92,7 +92,7 @@ def strip_accents(c: Column | str) -> Column:
 def _fold_accents(c: Column | str) -> Column:
     """:func:`strip_accents` for all but compound characters, inside generated code."""
     src, dst = _accent_table()
-    return F.regexp_replace(F.translate(_as_col(c), src, dst), r"\p{Mn}", "")
+    return F.translate(_as_col(c), src, dst)
 
 
 def _split_compounds(c: Column) -> Column:
@@ -120,7 +120,13 @@ def normalize_header(c: Column | str) -> Column:
 
 
 def with_equipment_key(df, raw: str, out: str = "equipo"):
-    """Add the canonical key of column ``raw`` as ``out``.
+    """Add the canonical vehicle key of column ``raw``, which joins weighings and orders, as ``out``.
+
+    Strip accents, upper-case and trim; tokens are maximal runs of ``[A-Z0-9]``.
+    The key is the longest token (the first among equals) when it has three or
+    more characters, otherwise all tokens joined.  Text with no token becomes
+    itself minus white space, ``_`` and ``-``.  Null becomes the empty string.
+    ``TM-101`` -> ``101``, ``T-01`` -> ``T01``, ``Tractomula 10234`` -> ``TRACTOMULA``.
 
     The cleaned text, its tokens and the longest token are each computed in
     their own projection.  The longest-token search is a higher-order function
@@ -153,29 +159,6 @@ def _longest_token(tokens: Column) -> Column:
     return F.aggregate(tokens, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
 
 
-def canonical_equipment_key(c: Column | str) -> Column:
-    """Canonical vehicle key used to join weighings and orders.
-
-    Strip accents, upper-case and trim; tokens are maximal runs of
-    ``[A-Z0-9]``.  The key is the longest token (the first among equals) when
-    it has three or more characters, otherwise all tokens joined.  Text with no
-    token becomes itself minus white space, ``_`` and ``-``.  Null becomes the
-    empty string.  ``TM-101`` -> ``101``, ``T-01`` -> ``T01``,
-    ``Tractomula 10234`` -> ``TRACTOMULA``.
-    """
-    raw = _as_col(c)
-    s = unicode_trim(F.upper(strip_accents(raw)))
-    tokens = F.regexp_extract_all(s, F.lit("[A-Z0-9]+"), 0)
-    longest = _longest_token(tokens)
-    no_token = F.regexp_replace(s, f"{whitespace_class()}|[_-]", "")
-    key = (
-        F.when(F.size(tokens) == 0, no_token)
-        .when(F.length(longest) >= 3, longest)
-        .otherwise(F.array_join(tokens, ""))
-    )
-    return F.when(raw.isNull(), F.lit("")).otherwise(key)
-
-
 def normalize_order_class(c: Column | str) -> Column:
     """Upper-case and trim an order class; inner spaces stay (``PMM 1`` != ``PMM1``)."""
     return unicode_trim(F.upper(_as_col(c)))

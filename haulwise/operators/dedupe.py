@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwise.functions import coerce_numeric, parse_dayfirst, with_equipment_key
+from haulwise.functions import coerce_numeric, with_equipment_key, with_parsed_date
 
 ORDER_COLUMNS = [
     "orden",
@@ -119,20 +119,19 @@ def duplicate_weighings_report(weighings: DataFrame) -> DataFrame:
 def weighing_checks(weighings: DataFrame) -> DataFrame:
     """Raw weighings plus ``reasons``: the failed checks in the order vehicle,
     date, weight (empty when the row conforms)."""
-    keyed = with_equipment_key(weighings, "tractomula", "_key")
+    keyed = with_parsed_date(with_equipment_key(weighings, "tractomula", "_key"), "fecha_de_movimiento", "_fecha")
     checks = [
         F.when(F.col("_key") == "", F.lit("vehicle")),
-        F.when(parse_dayfirst("fecha_de_movimiento").isNull(), F.lit("date")),
+        F.when(F.col("_fecha").isNull(), F.lit("date")),
         F.when(coerce_numeric("peso_neto_t").isNull(), F.lit("weight")),
     ]
-    return keyed.withColumn("reasons", F.array_compact(F.array(*checks))).drop("_key")
+    return keyed.withColumn("reasons", F.array_compact(F.array(*checks))).drop("_key", "_fecha")
 
 
-def split_quarantine(weighings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows unchanged, quarantined rows with their reasons)."""
-    checked = weighing_checks(weighings)
-    valid = checked.where(F.size("reasons") == 0).drop("reasons")
-    bad = checked.where(F.size("reasons") > 0).select(
+def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows unchanged, quarantined rows with their reasons) of checked rows marked ``en_cuarentena``."""
+    valid = checked.where("not en_cuarentena").drop("reasons", "en_cuarentena")
+    quarantined = checked.where("en_cuarentena").select(
         "tiquete", "tractomula", "fecha_de_movimiento", "peso_neto_t", "__origen_file__", "cargado_en", "reasons"
     )
-    return valid, bad
+    return valid, quarantined

@@ -117,9 +117,16 @@ def upsert_orders(orders: DataFrame, table_dir: str) -> DataFrame:
 
 
 def hauling_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write valid weighings as they landed to one table and the others, with
-    their reasons, to another; return the quarantine."""
-    out = run_dir(spark, "hauling_parse_quarantine")
-    valid, quarantine = D.split_quarantine(read_table(spark, source_dir, "pesajes"))
-    write_table(valid, f"{out}/pesajes_validos")
-    return write_table(quarantine, f"{out}/pesajes_cuarentena")
+    """Check the weighings and return those that can't be conformed, with the reasons."""
+    return quarantine_weighings(read_table(spark, source_dir, "pesajes"), run_dir(spark, "hauling_parse_quarantine"))[1]
+
+
+def quarantine_weighings(weighings: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write checked weighings below ``out_dir`` and return the valid ones, as they landed, and the quarantine.
+
+    Rows are checked and written once; valid and quarantined ones lie in partitions of their own.
+    """
+    checked = D.weighing_checks(weighings)
+    checked.withColumn("en_cuarentena", F.size("reasons") > 0).write.partitionBy("en_cuarentena").parquet(f"{out_dir}/pesajes")
+    schema = checked.schema.add("en_cuarentena", "boolean")
+    return D.split_quarantine(weighings.sparkSession.read.schema(schema).parquet(f"{out_dir}/pesajes"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwise.schemas import MANIFEST
-from haulwise.sources.versions import replace_table
+from haulwise.sources.versions import replace_unless_empty
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
@@ -16,15 +16,12 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir
     ``table_name, n_rows, written``.
 
     Read a published table with :func:`haulwise.sources.versions.current_table`.
-    A DataFrame published under several names is computed once, and rows are
-    counted in the written files.
+    Every DataFrame is computed once, also when it is published under several names;
+    rows are counted in the written files.
     """
     manifest, stored = [], {}
     for name, df in tables.items():
         source = stored.get(id(df), df)
-        if source.isEmpty():
-            manifest.append((name, 0, False))
-            continue
-        stored[id(df)] = written = replace_table(source, f"{out_dir.rstrip('/')}/{name}")
-        manifest.append((name, written.count(), True))
+        stored[id(df)], rows = replace_unless_empty(source, f"{out_dir.rstrip('/')}/{name}")
+        manifest.append((name, rows, rows > 0))
     return spark.createDataFrame(manifest, MANIFEST)

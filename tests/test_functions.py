@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulwise.functions import (
-    canonical_equipment_key,
     coerce_numeric,
     duration_days,
     normalize_header,
@@ -86,18 +86,24 @@ CANONICAL = [
 ]
 
 
-def test_canonical_equipment_key(spark):
-    raws = [r for r, _ in CANONICAL]
-    expected = [e for _, e in CANONICAL]
-    assert apply(spark, canonical_equipment_key, raws) == expected
-    staged = with_equipment_key(one_column(spark, raws), "v", "k").select("k").collect()
-    assert [r[0] for r in staged] == expected
+def keys(spark, raws):
+    return [r.k for r in with_equipment_key(one_column(spark, raws), "v", "k").collect()]
+
+
+def test_equipment_key(spark):
+    assert keys(spark, [r for r, _ in CANONICAL]) == [e for _, e in CANONICAL]
+
+
+def test_no_combining_mark_stays(spark):
+    """Also marks that are newer than the tables of the Java runtime."""
+    marks = [chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Mn"]
+    assert set(apply(spark, strip_accents, [f"a{m}b" for m in marks])) == {"ab"}
 
 
 def test_canonical_key_ignores_case_accents_and_padding(spark):
     variants = ["tm-1023", "TM-1023", " Tm-1023 ", "TM-1023　"]
-    assert set(apply(spark, canonical_equipment_key, variants)) == {"1023"}
-    assert apply(spark, canonical_equipment_key, ["Tractomulá 9", "TRACTOMULA 9"]) == ["TRACTOMULA"] * 2
+    assert set(keys(spark, variants)) == {"1023"}
+    assert keys(spark, ["Tractomulá 9", "TRACTOMULA 9"]) == ["TRACTOMULA"] * 2
 
 
 def test_normalize_order_class(spark):

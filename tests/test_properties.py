@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from haulwise.functions import (
     MONTH_WORDS,
-    canonical_equipment_key,
     coerce_numeric,
     normalize_header,
     parse_dayfirst,
+    with_equipment_key,
 )
 from haulwise.operators import monthly as M
 from haulwise.plans.common import dated_orders, weighings
@@ -140,7 +140,9 @@ def compare(spark, fn, py, values):
 
 
 def test_canonical_key_matches_brute_force(spark):
-    compare(spark, canonical_equipment_key, py_key, random_texts(1500, 1))
+    texts = random_texts(1500, 1)
+    table = spark.createDataFrame([(v,) for v in texts], "v string")
+    assert [r.k for r in with_equipment_key(table, "v", "k").collect()] == [py_key(v) for v in texts]
 
 
 def test_coerce_numeric_matches_brute_force(spark):

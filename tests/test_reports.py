@@ -81,14 +81,13 @@ def test_run_fails_before_writing_when_an_input_is_missing(spark, small_dir):
 
 
 def test_quarantine_partitions_every_row(spark, small_dir):
-    total = spark.read.parquet(os.path.join(small_dir, "pesajes.parquet")).count()
-    bad = jobs.hauling_parse_quarantine(spark, small_dir)
-    assert bad.where(F.size("reasons") == 0).count() == 0
-    # the valid rows sit beside the quarantine, as they landed
-    base = bad.inputFiles()[0].split("/pesajes_cuarentena")[0]
-    valid = spark.read.parquet(f"{base}/pesajes_validos")
-    assert valid.columns == spark.read.parquet(os.path.join(small_dir, "pesajes.parquet")).columns
-    assert valid.count() + bad.count() == total
+    landed = spark.read.parquet(os.path.join(small_dir, "pesajes.parquet"))
+    valid, bad = jobs.quarantine_weighings(landed, tempfile.mkdtemp(prefix="haulwise-quarantine-") + "/out")
+    assert bad.where(F.size("reasons") == 0).count() == 0 < bad.count()
+    assert valid.columns == landed.columns and valid.exceptAll(landed).isEmpty()
+    shared = [c for c in bad.columns if c != "reasons"]
+    assert landed.select(shared).exceptAll(valid.select(shared)).exceptAll(bad.select(shared)).isEmpty()
+    assert valid.count() + bad.count() == landed.count()
 
 
 def test_orders_merge_in_any_number_of_batches(spark, small_dir):

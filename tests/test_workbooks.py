@@ -73,3 +73,17 @@ def test_publish_skips_empty_and_keeps_old_output(spark):
     assert manifest == {"llena": (2, True), "vacia": (0, False)}
     assert sorted(r.x for r in current_table(spark, os.path.join(out, "llena")).collect()) == [2, 3]
     assert [r.x for r in current_table(spark, os.path.join(out, "vacia")).collect()] == [1]
+
+
+def test_publish_computes_each_table_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    table = spark.range(40, numPartitions=4).mapInArrow(count, "id long")
+    manifest = publish_tables(spark, {"una": table, "otra": table}, tempfile.mkdtemp(prefix="haulwise-pub-"))
+    assert [(r.table_name, r.n_rows) for r in manifest.collect()] == [("una", 40), ("otra", 40)]
+    assert computed.value == 40
