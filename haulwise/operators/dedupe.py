@@ -125,7 +125,9 @@ def weighing_checks(weighings: DataFrame) -> DataFrame:
         F.when(F.col("_fecha").isNull(), F.lit("date")),
         F.when(coerce_numeric("peso_neto_t").isNull(), F.lit("weight")),
     ]
-    return keyed.withColumn("reasons", F.array_compact(F.array(*checks))).drop("_key", "_fecha")
+    # array_compact would run all checks outside generated code
+    failed = F.array_except(F.array(*checks), F.array(F.lit(None).cast("string")))
+    return keyed.withColumn("reasons", failed).drop("_key", "_fecha")
 
 
 def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
