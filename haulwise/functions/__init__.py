@@ -3,6 +3,7 @@
 from haulwise.functions.dates import (
     duration_days,
     first_of_month,
+    local_micros,
     parse_dayfirst,
     with_parsed_date,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "coerce_numeric",
     "duration_days",
     "first_of_month",
+    "local_micros",
     "month_word",
     "normalize_header",
     "normalize_order_class",

@@ -65,10 +65,19 @@ def with_parsed_date(df, raw: str, out: str):
     )
 
 
+def local_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970 to a ``timestamp_ntz``, every day having 24 hours.
+
+    Spark's own differences go through the session's time zone and its clock changes.
+    """
+    ts = _as_col(ts)
+    minutes = (F.unix_date(F.to_date(ts)).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def duration_days(start: Column | str, end: Column | str) -> Column:
     """Floor of (end - start) in days, counting fractions of a day; negatives kept."""
-    micros = F.timestamp_diff("MICROSECOND", _as_col(start), _as_col(end))
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("double")
+    return F.floor((local_micros(end) - local_micros(start)) / F.lit(MICROS_PER_DAY)).cast("double")
 
 
 def first_of_month(year: Column | str, month: Column | str) -> Column:

@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwise.plans import cleaning, incremental, indicators, model, pipeline, reports, star, streams, workbook
+from haulwise.plans import cleaning, faults, incremental, indicators, model, pipeline, reports, star, streams, workbook
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [cleaning, star, reports, indicators, workbook, model, streams, incremental, pipeline]
+_MODULES = [cleaning, star, reports, indicators, faults, workbook, model, streams, incremental, pipeline]
 
 _HELPERS = {"build_fact", "build_clean_fact", "fact_with_labels", "feature_table", "fitted_forest", "star_tables",
             "run_fleet_maintenance", "run_workbook_maintenance", "export_workbooks", "build_and_refresh", "weighings", "dated_orders",
