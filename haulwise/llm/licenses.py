@@ -24,11 +24,16 @@ _WORDING = (
     r"|those|if|patent|protection|convention|including|in the|then|more considerations|(and|or|on|of|are)\b|the (software|library|program)"
 )
 _CLAUSE = r"you must|under |representations|the (?!\w+ (authors?|contributors?)\b)"
+#: What may stand between words of a line, in any script.
+_MARK = r"[^\p{L}\p{N}\n]"
 #: Lines that name who holds the rights, not what they grant.
-_RIGHTS_LINE = rf"(?m)^\W*(copyright\b(?!\W+({_WORDING})|\W*$)|\(c\) (?!\s*({_CLAUSE}))|©|all rights reserved).*$"
+_RIGHTS_LINE = (
+    rf"(?m)^(?:(?!\(c\)|©){_MARK})*+"
+    rf"(copyright\b(?!{_MARK}+({_WORDING})|{_MARK}*$)|\(c\) (?!\s*({_CLAUSE}))|©|all rights reserved).*$"
+)
 
 
-#: Every licence grants a licence or a permission; only texts and lines with one of these are normalised.
+#: The bundled licences all grant a licence or a permission, so only texts and lines with one of these are normalised.
 MARKERS = ("licen", "permi")
 
 
@@ -36,6 +41,10 @@ def _may_grant(text: Column) -> Column:
     return F.contains(F.lower(text), F.lit(MARKERS[0])) | F.contains(F.lower(text), F.lit(MARKERS[1]))
 
 
+def _any_text(text: Column) -> Column:
+    return F.lit(True)
+
+
 def normal_form(text: Column) -> Column:
     """Lower-case words of a text without punctuation and copyright lines, in one spelling."""
     out = F.regexp_replace(F.lower(text), _RIGHTS_LINE, "")
@@ -65,20 +74,18 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
     document has to equal the licence, with scope ``line`` one whole line of it, both in
     :func:`normal_form`.  Returns each ``doc_id``, ``license`` and ``scope`` once.
 
-    Null texts, texts without any of :data:`MARKERS`, and texts of which the normal form is empty, match nothing.  Repeated
-    rows give one result, an empty table on either side gives an empty result, and other
-    columns are ignored.
+    Null texts and texts of which the normal form is empty match nothing.  Repeated rows
+    give one result, an empty table on either side gives an empty result, and other
+    columns are ignored.  Where a known text has none of :data:`MARKERS`, all documents
+    are normalised instead of those that have one.
     """
-    digests = (
-        known.select("license", "scope", normal_form(F.col("text")).alias("form"))
-        .where("form != ''")
-        .select("license", "scope", F.sha2("form", 256).alias("digest"))
-        .distinct()
-    )
+    forms = known.select("license", "scope", normal_form(F.col("text")).alias("form")).where("form != ''")
+    may_match = _may_grant if forms.where(~_may_grant(F.col("form"))).isEmpty() else _any_text
+    digests = forms.select("license", "scope", F.sha2("form", 256).alias("digest")).distinct()
     text = F.col(text_column)
     whole = F.array(F.struct(F.lit("text").alias("scope"), text.alias("part")))
-    lines = F.transform(F.filter(F.split(text, "\n"), _may_grant), lambda x: F.struct(F.lit("line").alias("scope"), x.alias("part")))
-    parts = docs.where(_may_grant(text)).select(F.col(id_column).alias("doc_id"), F.explode(F.concat(whole, lines)).alias("p"))
+    lines = F.transform(F.filter(F.split(text, "\n"), may_match), lambda x: F.struct(F.lit("line").alias("scope"), x.alias("part")))
+    parts = docs.where(may_match(text)).select(F.col(id_column).alias("doc_id"), F.explode(F.concat(whole, lines)).alias("p"))
     return (
         parts.select("doc_id", "p.scope", normal_form(F.col("p.part")).alias("form"))
         .where("form != ''")
