@@ -15,6 +15,7 @@ import hashlib
 import math
 import random
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -73,9 +74,20 @@ def certain_spans(text: str) -> list[Span]:
     return out
 
 
+def covered_parts(spans: list[Span]) -> list[tuple[int, int]]:
+    """The parts of a text that spans cover, in order and apart from each other."""
+    parts: list[tuple[int, int]] = []
+    for a, b in sorted((a, b) for _, a, b in spans):
+        if parts and a < parts[-1][1]:
+            parts[-1] = (parts[-1][0], max(b, parts[-1][1]))
+        else:
+            parts.append((a, b))
+    return parts
+
+
 def passages(text: str, taken: list[Span], reach: int = 48) -> Iterator[tuple[int, int]]:
     """Stretches around digits and at signs outside ``taken`` spans, each with its surroundings."""
-    covered = sorted((a, b) for _, a, b in taken)
+    covered = covered_parts(taken)
     k, start, stop = 0, -1, -1
     for m in _TRIGGER.finditer(text):
         at = m.start()
@@ -131,17 +143,24 @@ def _features(span: str, before: str, after: str) -> list[str]:
 
 
 def _candidates(text: str, closed: list[tuple[int, int]] = ()) -> tuple[list[int], list[tuple[int, int, list[str], list[str]]]]:
-    """Token boundaries of a passage and its candidate spans with possible kinds and features."""
+    """Token boundaries of a passage and its candidate spans with possible kinds and features.
+
+    ``closed`` parts, in order and apart from each other, are in no candidate.
+    """
     tokens = [m.span() for m in _TOKEN.finditer(text)]
     cuts = [a for a, _ in tokens] + [len(text)]
     spans = []
+    k = 0
     for i, (a, _) in enumerate(tokens):
+        while k < len(closed) and closed[k][1] <= a:
+            k += 1
         if not (text[a].isalnum() or text[a] in "+("):
             continue
+        limit = closed[k][0] if k < len(closed) else len(text)
         for j in range(i + 1, min(len(tokens), i + MAX_TOKENS) + 1):
             b = cuts[j]
             span = text[a:b]
-            if "\n" in span or any(a < d and c < b for c, d in closed):
+            if b > limit or "\n" in span:
                 break
             if not span[-1].isalnum():
                 continue
@@ -266,13 +285,18 @@ def _parse(spans: str) -> list[Span]:
 
 
 def fit_segment_model(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> SegmentModel:
-    """Learn from at most ``SAMPLE_PASSAGES`` passages of ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of the id."""
+    """Learn from at most ``SAMPLE_PASSAGES`` passages of ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of the id.
+
+    The hashes are chosen first, so that only chosen texts leave their partition.
+    """
+    able = docs.where(F.col(text_column).rlike("[0-9@]")).select(
+        F.xxhash64(id_column).alias("pick"), F.col(text_column).alias("text")
+    )
+    picks = able.select("pick").distinct().orderBy("pick").limit(SAMPLE_DOCUMENTS)
     rows = (
-        docs.where(F.col(text_column).rlike("[0-9@]"))
-        .select(F.xxhash64(id_column).alias("pick"), F.col(text_column).alias("text"))
-        .orderBy("pick")
-        .limit(SAMPLE_DOCUMENTS)
-        .select("text")
+        able.join(F.broadcast(picks), "pick", "left_semi")
+        .groupBy("pick")
+        .agg(F.min("text").alias("text"))
         .mapInArrow(_sample_passages, "passage string, spans string")
         .orderBy(F.xxhash64("passage"), "passage")
         .limit(SAMPLE_PASSAGES)
@@ -294,10 +318,12 @@ def _finder(weights: dict[str, float]):
             for value in batch["text"]:
                 text = value.as_py() or ""
                 certain = certain_spans(text)
-                more = []
+                more, closed = [], covered_parts(certain)
+                begins, ends = [s for s, _ in closed], [e for _, e in closed]
                 for a, b in passages(text, certain):
-                    closed = [(s - a, e - a) for _, s, e in certain if s < b and a < e]
-                    more += [(k, s + a, e + a) for k, s, e in model.best(text[a:b], closed)]
+                    inside = closed[bisect_right(ends, a) : bisect_left(begins, b)]
+                    inside = [(s - a, e - a) for s, e in inside]
+                    more += [(k, s + a, e + a) for k, s, e in model.best(text[a:b], inside)]
                 counts.append([sum(s[0] == k for s in certain) for k in KINDS])
                 digests.append(hashlib.sha256(joined(certain).encode()).hexdigest())
                 everything.append(joined(certain + more))
