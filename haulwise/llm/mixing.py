@@ -29,8 +29,8 @@ def count_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _shape(shares: DataFrame, exponents: list[float]) -> dict[float, tuple[float, float]]:
-    """Entropy and largest repetition (relative to the smallest) of the weights at each exponent."""
+def _shape(shares: DataFrame, exponents: list[float]) -> dict[float, tuple[float, float, float]]:
+    """Entropy of the weights at each exponent, and the least and greatest ratio of weight to share."""
     power = F.exp(F.col("x") * F.log("share"))
     rows = (
         shares.select("share", F.explode(F.lit(exponents)).alias("x"))
@@ -43,17 +43,19 @@ def _shape(shares: DataFrame, exponents: list[float]) -> dict[float, tuple[float
         )
         .collect()
     )
-    return {r.x: (math.log(r.total) - r.logs / r.total, r.most / r.least) for r in rows}
+    return {r.x: (math.log(r.total) - r.logs / r.total, r.least / r.total, r.most / r.total) for r in rows}
 
 
 def mixing_exponent(
-    totals: DataFrame, evenness: float = TARGET_EVENNESS, most_repeats: float = MOST_REPEATS
+    totals: DataFrame, evenness: float = TARGET_EVENNESS, most_repeats: float = MOST_REPEATS, passes: float | None = None
 ) -> float:
     """The exponent closest to 1 whose weights are even enough, unless a document would then repeat too often.
 
     ``totals`` has one row per source with its ``tokens``.  Evenness grows and repetition
     grows as the exponent falls from 1 to 0; where both limits cannot be met, the limit
-    on repetition wins.  Only the aggregates of a few exponents reach the driver.
+    on repetition wins.  ``passes`` is the mixture's size in times all tokens; without it,
+    the mixture is just large enough to use every document once.  Only the aggregates of a
+    few exponents reach the driver.
     """
     every = totals.where("tokens > 0").agg(F.sum("tokens").alias("all"), F.count("*").alias("n")).first()
     if every.n < 2:
@@ -61,21 +63,22 @@ def mixing_exponent(
     shares = totals.where("tokens > 0").select((F.col("tokens") / F.lit(float(every["all"]))).alias("share"))
     goal = evenness * math.log(every.n)
 
-    def highest(holds) -> float:
-        """Bisect for the end of the exponents from 0 on for which ``holds`` is true."""
+    def bisect(holds) -> tuple[float, float]:
+        """The last exponent from 0 on for which ``holds`` is true, and one just above it for which it is not."""
         low, high = 0.0, 1.0
         for _ in range(PASSES):
             tried = [low + (high - low) * k / SPLITS for k in range(SPLITS + 1)]
             shapes = _shape(shares, tried)
             good = [k for k, x in enumerate(tried) if holds(*shapes[x])]
             if len(good) == len(tried):
-                return high
-            k = max(good, default=0)
-            low, high = tried[k], tried[min(k + 1, SPLITS)]
-        return low
-
-    even = highest(lambda entropy, _: entropy >= goal - 1e-12)
-    calm = highest(lambda _, repeats: repeats > most_repeats) if most_repeats > 1 else 1.0
+                return high, high
+            if not good:
+                return low, low
+            low, high = tried[max(good)], tried[max(good) + 1]
+        return low, high
+
+    even, _ = bisect(lambda entropy, _least, _most: entropy >= goal - 1e-12)
+    _, calm = bisect(lambda _, least, most: (most / least if passes is None else most * passes) > most_repeats + 1e-9)
     return max(even, calm)
 
 
@@ -96,7 +99,9 @@ def mix_sources(
     source fills its weight's part of ``budget`` tokens by whole passes over its
     documents and a last part of a pass, every pass in another random order; the default
     budget is the smallest that uses every document once.  Every block then draws on
-    each source by its weight.
+    each source by its weight.  No document is used more than ``most_repeats`` times: a
+    larger ``budget`` moves the weights towards the sources' shares, and one that even those
+    can't fill is not used up.
 
     A null source is a source of its own.  Documents without words carry no tokens and
     are used once.  Repeated rows are used as often as they occur.  An empty table gives
@@ -113,8 +118,10 @@ def mix_sources(
     totals = stored(
         rows.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents")), "source-tokens"
     )
-    exponent = mixing_exponent(totals, evenness, most_repeats)
     every = totals.agg(F.sum("tokens").alias("all")).first()["all"] or 1
+    if budget is not None:
+        budget = min(float(budget), most_repeats * every)
+    exponent = mixing_exponent(totals, evenness, most_repeats, budget and budget / every)
     raw = F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / F.lit(float(every)), F.lit(exponent))).otherwise(0.0)
     scale = totals.agg(F.sum(raw).alias("sum"), F.max(F.col("tokens") / raw).alias("largest")).first()
     norm = scale["sum"] or 1.0
