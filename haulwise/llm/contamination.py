@@ -1,10 +1,10 @@
 """Finding benchmark passages inside documents.
 
 A benchmark item is compared with windows of the text that have as many words as the
-item.  Windows and items get a 64-bit SimHash of their words, and each window is compared
-with the SimHashes of all items of its size.  Pairs within 22 bits are then measured
-exactly, on their five-word shingles.  (An index over blocks of bits saves nothing at
-this radius: nearly every pair has an equal block.)
+item.  Windows and items get a 64-bit SimHash of their words.  The bits are cut into one
+block more than two fingerprints may differ in, so that any pair within the radius has an
+equal block, and windows and items only meet where a block is the same.  Pairs within
+the radius are then measured exactly, on their five-word shingles.
 
 A window that is similar enough shares shingles with its item, so windows are only laid
 where a text holds a shingle of some item, at the place that the shingle has in it.
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from haulwise.llm.tables import broadcast_if_small, stored
 
 WIDTH, RADIUS = 5, 22
-#: Windows of one size are dealt into this many parts, so that a common size is no single task.
-PARTS = 16
 
 
 def _words(text: Column) -> Column:
@@ -39,6 +37,15 @@ def _starts(size: Column) -> Column:
     return F.sequence(F.lit(0), F.greatest(size - WIDTH, F.lit(0)))
 
 
+def _blocks(fingerprint: str) -> Column:
+    """The number and value of each block of a fingerprint's bits."""
+    ends = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
+    values = (
+        F.shiftrightunsigned(fingerprint, a).bitwiseAND((1 << b - a) - 1) + (k << 8) for k, (a, b) in enumerate(zip(ends, ends[1:]))
+    )
+    return F.array(*values)
+
+
 def _fingerprints(pieces: DataFrame, key: list[str]) -> DataFrame:
     """SimHash of the ``words`` of each piece: a bit is set where most words have it set."""
     rows = pieces.select(*key, F.explode("words").alias("word")).select(*key, F.xxhash64("word").alias("h"))
@@ -74,7 +81,7 @@ def find_benchmark_passages(
     are left out.
 
     Null and wordless texts, and rows without an id, match nothing; an item shorter than
-    five words is one shingle and matches where a whole text equals it.  Repeated rows
+    five words is one shingle and matches where a text has these words in a row.  Repeated rows
     give one result.  An empty table on either side gives an empty result, and other
     columns are ignored.
     """
@@ -94,11 +101,17 @@ def find_benchmark_passages(
     texts = docs.select(F.col(id_column).alias("doc_id"), _words(F.col(text_column)).alias("words")).where(
         "doc_id is not null and size(words) > 0"
     )
-    hits = (
-        texts.select("doc_id", "words", F.size("words").alias("length"), F.explode(_starts(F.size("words"))).alias("place"))
-        .select("doc_id", "length", "place", _shingle_at("words", "place").alias("shingle"))
-        .join(broadcast_if_small(anchors), "shingle")
+    # Runs of five words, and shorter ones where items are as short.
+    short = [r.size for r in items.select("size").where(F.col("size") < WIDTH).distinct().collect()]
+    places = texts.select("doc_id", "words", F.size("words").alias("length"))
+    runs = places.select("*", F.explode(_starts(F.col("length"))).alias("place")).select(
+        "doc_id", "length", "place", _shingle_at("words", "place").alias("shingle")
     )
+    for width in short:
+        run = F.expr(f"xxhash64({', '.join(f'get(words, place + {k})' for k in range(width))})")
+        shorter = places.where(f"length >= {width}").select("*", F.explode(F.sequence(F.lit(0), F.col("length") - width)).alias("place"))
+        runs = runs.union(shorter.select("doc_id", "length", "place", run.alias("shingle")))
+    hits = runs.join(broadcast_if_small(anchors), "shingle")
     starts = stored(
         hits.select(
             "doc_id", "size", F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.col("length") - F.col("size"))).alias("start")
@@ -117,13 +130,11 @@ def find_benchmark_passages(
     )
     contents = windows.select("window", "size", "words").dropDuplicates(["window", "size"])
     ours = stored(_fingerprints(contents, ["window", "size"]), "window-fingerprints")
-    ours = ours.withColumn("part", F.pmod("window", F.lit(PARTS)).cast("int"))
+    ours = ours.withColumn("block", F.explode(_blocks("fingerprint")))
     theirs = stored(_fingerprints(items, ["item_id", "size"]), "benchmark-fingerprints")
-    theirs = theirs.withColumnRenamed("fingerprint", "item_fingerprint").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
-    )
+    theirs = theirs.withColumnRenamed("fingerprint", "item_fingerprint").withColumn("block", F.explode(_blocks("item_fingerprint")))
     near = stored(
-        ours.join(theirs, ["size", "part"])
+        ours.join(theirs, ["size", "block"])
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
         .select("window", "size", "item_id")
         .distinct(),
