@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import textwrap
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulwise.llm import boilerplate, chat, contamination, licenses, mixing
 from haulwise.llm.license_texts import LICENSES
-from haulwise.llm.personal_data import SegmentModel, certain_spans, learn_segment_model, passages
+from haulwise.llm.personal_data import SegmentModel, certain_spans, find_personal_data, learn_segment_model, passages
 
 
 def test_mixture_uses_every_document_and_repeats_small_sources(spark, words):
@@ -52,12 +54,12 @@ def test_benchmark_passages_are_found_where_similar_enough(spark, words):
         3: words(6, 50) + item[:25] + words(7, 50),
         4: words(8, 200),
         5: ["Short", "item"],
-        6: ["short", "item", "here"],
+        6: ["short", "item", "here", "short"],
     }
     docs = spark.createDataFrame([(k, " ".join(v)) for k, v in docs.items()], "doc_id long, text string")
     items = spark.createDataFrame([(1, " ".join(item)), (2, "short item"), (3, None)], "item_id long, text string")
     got = {(r.doc_id, r.item_id): (round(r.similarity, 3), r.first_word) for r in contamination.find_benchmark_passages(docs, items).collect()}
-    assert got == {(1, 1): (1.0, 80), (2, 1): (round(51 / 61, 3), 10), (5, 2): (1.0, 0)}
+    assert got == {(1, 1): (1.0, 80), (2, 1): (round(51 / 61, 3), 10), (5, 2): (1.0, 0), (6, 2): (1.0, 0)}
 
 
 def test_benchmark_passages_at_the_limit_are_found_whatever_their_fingerprints(spark, words):
@@ -152,3 +154,101 @@ def test_events_fold_into_final_messages(spark):
 def test_escape_round_trip(spark, text):
     row = spark.createDataFrame([(text,)], "t string").select(chat.escape(F.col("t")).alias("e"), chat.unescape(chat.escape(F.col("t"))).alias("u")).first()
     assert row.u == text and "<|" not in row.e
+
+
+def test_near_copies_keep_their_lines(spark, words):
+    """Six near copies of a long page among others that share a menu: the menu goes, the page stays."""
+    page = [" ".join(words(500 + k, 12)) for k in range(20)]
+    docs = [(k, "\n".join([*page[:9], f"version {k} of this page as it was then", *page[9:], "site menu"])) for k in range(6)]
+    docs += [(10 + k, "\n".join([*(" ".join(words(900 + 9 * k + i, 12)) for i in range(8)), "site menu"])) for k in range(60)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame([(*d, "a") for d in docs], "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {k: text.removesuffix("\nsite menu") for k, text in docs}
+
+
+@pytest.mark.parametrize("budget", [None, 40_000, 200_000])
+def test_no_document_repeats_too_often(spark, words, budget):
+    docs = [(k, " ".join(words(k, 50)), "big" if k < 400 else f"s{k % 3}") for k in range(420)]
+    got = mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, text string, source string"), budget=budget).toPandas()
+    assert got.groupby("doc_id").size().max() <= mixing.MOST_REPEATS
+    assert abs(got.tokens.sum() / min(budget or got.tokens.sum(), 4 * 21_000) - 1) < 0.05
+
+
+def test_an_article_with_a_licence_below_is_no_licence(spark):
+    """Also in a script other than Latin, and a long text takes little time."""
+    article = "Это статья о грузовиках.\nОна не о лицензиях.\n"
+    mit = "Copyright (c) 2020 Somebody\n" + LICENSES["MIT"]
+    docs = [(1, article + mit), (2, "* " + mit), (3, article * 12_000 + mit), (4, "--\n© Кто-то\n" + LICENSES["MIT"])]
+    found = licenses.find_licenses(spark.createDataFrame(docs, "doc_id long, text string"), licenses.known_licenses(spark))
+    assert sorted(r.doc_id for r in found.collect() if r.scope == "text") == [2, 4]
+
+
+def test_known_texts_of_any_wording_are_found(spark):
+    known = spark.createDataFrame([("house", "line", "Free for all uses.")], "license string, scope string, text string")
+    docs = spark.createDataFrame([(1, "A text.\nfree for ALL uses"), (2, "Nothing here")], "doc_id long, text string")
+    assert [tuple(r) for r in licenses.find_licenses(docs, known).collect()] == [(1, "house", "line")]
+
+
+def luhn(digits: str) -> bool:
+    doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+    return sum(n // 10 + n % 10 for n in doubled) % 10 == 0
+
+
+def test_personal_data_digests_equal_plain_patterns(spark):
+    """Made-up details in short texts and in one long access log."""
+    r = random.Random(4)
+    card = next(c for k in range(10) if luhn(c := f"411111111111111{k}"))
+    parts = ["ann@example.org", "10.0.0.1", "300.1.1.1", card, f"{card[:4]} {card[4:8]}-{card[8:]}", "4111111111111112", "+1 (415) 555-2671", "text", "7", "\n", "é"]
+    texts = [" ".join(r.choice(parts) for _ in range(r.randint(0, 9))) for _ in range(200)] + [None]
+    texts.append("\n".join(f"10.0.{k % 250}.{k % 199} - - [10/Jan/2021:10:{k % 60:02}:00] GET /p/{k} 200 {k * 7}" for k in range(10_000)))
+
+    def digest(text: str) -> tuple:
+        found = []
+        for kind, pattern in (PATTERNS | {"card": r"[0-9]([\x20-]?[0-9])+"}).items():
+            for m in re.finditer(pattern, text):
+                digits = re.sub("[^0-9]", "", m[0])
+                fits = {
+                    "email": True,
+                    "ip": kind == "ip" and all(int(x) <= 255 for x in m[0].split(".")),
+                    "phone": 8 <= len(digits) <= 15,
+                    "card": 16 <= len(digits) <= 19 and luhn(digits),
+                }
+                if fits[kind]:
+                    found.append((["email", "ip", "card", "phone"].index(kind), m.start(), f"{kind}:{m.start()}:{m.end()}"))
+        spans = [s for *_, s in sorted(found)]
+        return hashlib.sha256(",".join(spans).encode()).hexdigest(), set(spans)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in find_personal_data(docs).collect():
+        expected, spans = digest(texts[row.doc_id] or "")
+        assert row.base_sha256 == expected and spans <= set(row.spans.split(",")), texts[row.doc_id]
+
+
+def test_benchmark_passages_equal_those_of_every_window(spark):
+    """Few different words, so that many windows are nearly similar enough."""
+    r = random.Random(8)
+
+    def text(n: int) -> list[str]:
+        return [r.choice("abcdefgh") for _ in range(n)]
+
+    items = {k: text(r.choice([1, 3, 4, 5, 9, 20, 30])) for k in range(12)}
+    docs = {}
+    for k in range(40):
+        item = list(items[k % 12])
+        if len(item) > 5 and k % 3:
+            item[r.choice([0, -1, len(item) // 2])] = "x"
+        docs[k] = text(r.randint(0, 12)) + item + text(r.randint(0, 12))
+
+    def similarity(a: list[str], b: list[str]) -> float:
+        one, two = (Counter(" ".join(x[i : i + 5]) for i in range(max(1, len(x) - 4))) for x in (a, b))
+        return (one & two).total() / (one | two).total()
+
+    expected = {}
+    for d, words in docs.items():
+        for i, item in items.items():
+            found = [similarity(words[s : s + len(item)], item) for s in range(len(words) - len(item) + 1)]
+            if max(found, default=0) >= 0.75:
+                expected[d, i] = found
+    tables = [spark.createDataFrame([(k, " ".join(w)) for k, w in rows.items()], f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    got = {(r.doc_id, r.item_id): r for r in contamination.find_benchmark_passages(*tables).collect()}
+    assert got.keys() == expected.keys() and len(expected) > 40
+    assert all(r.similarity == max(expected[pair]) == expected[pair][r.first_word] for pair, r in got.items())
