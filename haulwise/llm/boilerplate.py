@@ -109,14 +109,14 @@ def drop_boilerplate(
     host, text = F.col(f"d.`{host_column}`").cast("string"), F.col(f"d.`{text_column}`")
     lines = _lines(text)
     own = F.array_intersect(F.transform(lines, _key), F.col("__boilerplate"))
-    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(F.col("__own"), _key(x)), F.lit(False)))
-    changed = F.col("__boilerplate").isNotNull() & text.isNotNull()
-    joined = docs.alias("d").join(found, host.eqNullSafe(F.col("__host")), "left")
+    joined = docs.alias("d").join(found, host.eqNullSafe(F.col("__host")), "left").withColumn("__own", own)
+    # Naming __own twice keeps it out of the filter, which would compute it anew for every line.
+    changed = F.size("__own") > 0
+    kept = F.when(changed, F.filter(lines, lambda x: ~F.coalesce(F.array_contains("__own", _key(x)), F.lit(False))))
     columns = [
         F.when(changed, F.array_join("__kept", "\n")).otherwise(text).alias(c) if c == text_column else F.col(f"d.`{c}`")
         for c in docs.columns
         if c != count_column
     ]
     dropped = F.when(changed, F.size(lines) - F.size("__kept")).otherwise(0).cast("long")
-    joined = joined.withColumn("__own", F.when(changed, own)).withColumn("__kept", F.when(changed, kept))
-    return joined.select(*columns, dropped.alias(count_column))
+    return joined.withColumn("__kept", kept).select(*columns, dropped.alias(count_column))
