@@ -3,27 +3,27 @@
 The stored fact keeps, besides its published columns, the additive state
 behind them (weight sum, weighing rows, order counts, duration sum and count),
 so new rows merge into a vehicle-month without re-reading its history.  The
-table is partitioned by a hash bucket of the vehicle key; a refresh rewrites
-only the buckets holding a vehicle-month that received rows or a vehicle
-whose surrogate id moved (a new vehicle shifts the ids after it).
+state lies in one bucket for each month, and a refresh rewrites only months that
+received rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from haulwise.operators.keys import sequential_ids
 from haulwise.operators.monthly import KEYS
 from haulwise.schemas import FACT_COLUMNS
+from haulwise.sources.buckets import read_buckets, replace_buckets, touched_buckets
+from haulwise.sources.tables import stored
+from haulwise.sources.versions import current_table, replace_table
 
 STATE = ["ton_sum", "h_rows", "om_total", "om_pmm1", "om_pmm2", "dias_sum", "dias_n"]
-BUCKETS = 64
-
-
-def _bucket(buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("equipo")), F.lit(buckets)).cast("int")
+STATE_SCHEMA = (
+    "equipo string, year double, month double, ton_sum double, h_rows long, om_total long, om_pmm1 long, om_pmm2 long, "
+    "dias_sum double, dias_n long"
+)
 
 
 def fact_state(hauling_rows: DataFrame, order_rows: DataFrame, corrective: str = "PMM1", secondary: str = "PMM2") -> DataFrame:
@@ -77,85 +77,42 @@ def state_to_fact(state: DataFrame) -> DataFrame:
     """Published fact columns (without ``equipo_id``) from the additive state."""
     return state.select(
         *KEYS,
-        *STATE,
-        F.coalesce(F.col("ton_sum"), F.lit(0.0)).alias("toneladas_total"),
+        F.coalesce("ton_sum", F.lit(0.0)).alias("toneladas_total"),
         F.col("h_rows").alias("dias_registros"),
-        F.coalesce(F.col("om_total"), F.lit(0)).cast("long").alias("om_total_f"),
-        F.coalesce(F.col("om_pmm1"), F.lit(0)).cast("long").alias("om_pmm1_f"),
-        F.coalesce(F.col("om_pmm2"), F.lit(0)).cast("long").alias("om_pmm2_f"),
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("om_total", "om_pmm1", "om_pmm2")),
         F.when(F.col("dias_n") > 0, F.col("dias_sum") / F.col("dias_n")).alias("dias_om_prom"),
     )
 
 
-def stored_rows(state: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of the stored fact: published columns, state columns and the bucket."""
-    f = state_to_fact(state).join(ids, "equipo")
-    return f.select(
-        "equipo_id",
-        "equipo",
-        "year",
-        "month",
-        "toneladas_total",
-        "dias_registros",
-        F.col("om_total_f").alias("om_total"),
-        F.col("om_pmm1_f").alias("om_pmm1"),
-        F.col("om_pmm2_f").alias("om_pmm2"),
-        "dias_om_prom",
-        *[F.col(c).alias(f"s_{c}") for c in STATE],
-        _bucket().alias("bucket"),
-    )
-
-
-def read_state(stored: DataFrame) -> DataFrame:
-    """The additive state columns of the stored fact."""
-    return stored.select(*KEYS, *[F.col(f"s_{c}").alias(c) for c in STATE])
-
+def _bucket() -> F.Column:
+    """Rows of one month lie together; those without a period have bucket 0."""
+    return F.coalesce(F.col("year") * 12 + F.col("month"), F.lit(0)).cast("int")
 
-def initial_fact(state: DataFrame, table_dir: str) -> StructType:
-    """Write the stored fact for a first batch of rows, possibly none; returns its schema."""
-    state = state.checkpoint(eager=True)
-    ids = sequential_ids(state, "equipo", "equipo_id")
-    rows = stored_rows(state, ids)
-    rows.write.partitionBy("bucket").parquet(table_dir)
-    return rows.schema
 
+def refresh_fact(increment: DataFrame, table_dir: str) -> list[int]:
+    """Merge the state of new rows into the fact at ``table_dir``, which may not exist yet.
 
-def refresh_fact(stored: DataFrame, increment: DataFrame, table_dir: str) -> DataFrame:
-    """Merge an increment state into the stored fact at ``table_dir``.
-
-    Returns the buckets that were rewritten.  Ids are recomputed over the union
-    of stored and new vehicles; rows keep their stored values unless their
-    vehicle-month received rows or their vehicle's id changed.
+    Returns the months that were rewritten.  Vehicle ids follow the order of all keys, so a
+    new vehicle moves later ones; they are a table of their own and no fact row changes.
+    An increment must be merged once only.  It counts as merged when this function returns;
+    after a failure before that, no stored row has changed but for its id, and it can be
+    merged again.
     """
-    spark = stored.sparkSession
-    increment = increment.withColumn("bucket", _bucket()).checkpoint(eager=True)
-    old_ids = stored.select("equipo", "equipo_id").distinct()
-    all_keys = old_ids.select("equipo").unionByName(increment.select("equipo")).distinct()
-    new_ids = sequential_ids(all_keys, "equipo", "equipo_id")
-    moved = (
-        new_ids.alias("n")
-        .join(old_ids.alias("o"), "equipo")
-        .where(F.col("n.equipo_id") != F.col("o.equipo_id"))
-        .select("equipo")
-    )
-    touched = (
-        increment.select("bucket")
-        .unionByName(moved.select(_bucket().alias("bucket")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    old_state = read_state(stored.join(touched, "bucket", "left_semi"))
-    merged = merge_states(old_state, increment.drop("bucket"))
-    rewritten = stored_rows(merged, new_ids).checkpoint(eager=True)  # the write replaces files read above
-    (
-        rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_dir)
-    )
-    return touched
-
-
-def published_fact(stored: DataFrame) -> DataFrame:
+    spark = increment.sparkSession
+    new = stored(increment.withColumn("bucket", _bucket()), "fact-increment")
+    ids = current_table(spark, f"{table_dir}/equipos")
+    known = spark.createDataFrame([], "equipo string") if ids is None else ids.select("equipo")
+    added = new.select("equipo").distinct().join(known, "equipo", "left_anti")
+    if ids is None or not added.isEmpty():
+        replace_table(sequential_ids(known.union(added), "equipo", "equipo_id"), f"{table_dir}/equipos")
+    months = touched_buckets(new)
+    state = new.drop("bucket")
+    merged = merge_states(read_buckets(spark, f"{table_dir}/estado", state.schema, months), state)
+    replace_buckets(merged.withColumn("bucket", _bucket()), f"{table_dir}/estado")
+    return months
+
+
+def read_fact(spark: SparkSession, table_dir: str) -> DataFrame:
     """The published fact columns of the stored fact."""
-    return stored.select(*FACT_COLUMNS)
+    fact = state_to_fact(read_buckets(spark, f"{table_dir}/estado", STATE_SCHEMA))
+    return fact.join(current_table(spark, f"{table_dir}/equipos"), "equipo").select(*FACT_COLUMNS)

@@ -17,10 +17,9 @@ def build_and_refresh(spark: SparkSession, source_dir: str, cutoff: str, table_d
     h = weighings(spark, source_dir, keep=["cargado_en"])
     o = dated_orders(spark, source_dir, keep=["cargado_en"])
     before = F.col("cargado_en") < F.lit(cutoff).cast("timestamp_ntz")
-    schema = INC.initial_fact(INC.fact_state(h.where(before), o.where(before)), table_dir)
-    increment = INC.fact_state(h.where(~before), o.where(~before))
-    INC.refresh_fact(spark.read.schema(schema).parquet(table_dir), increment, table_dir)
-    return INC.published_fact(spark.read.schema(schema).parquet(table_dir))
+    for landed in (before, ~before):
+        INC.refresh_fact(INC.fact_state(h.where(landed), o.where(landed)), table_dir)
+    return INC.read_fact(spark, table_dir)
 
 
 def fact_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwise.operators import dedupe as D
+from haulwise.operators import history as H
 from haulwise.operators import reports as R
 from haulwise.operators.conform import conform_dated_orders
 from haulwise.plans.common import dated_orders, run_dir, weighings, write_table
@@ -105,6 +106,13 @@ def orders_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return upsert_orders(read_table(spark, source_dir, "ordenes"), table_dir)
 
 
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every version of each order with the time it was valid, and return them."""
+    table_dir = f"{run_dir(spark, 'order_history')}/ordenes_recibidas"
+    H.add_order_extracts(read_table(spark, source_dir, "ordenes"), table_dir)
+    return H.read_order_history(spark, table_dir)
+
+
 def upsert_orders(orders: DataFrame, table_dir: str) -> DataFrame:
     """Merge order extracts into the current-orders table at ``table_dir`` and return it.
 

@@ -23,10 +23,8 @@ from haulwise.operators.conform import conform_weighings
 from haulwise.operators.dedupe import ORDER_COLUMNS, dedupe_weighings, orders_current_state
 from haulwise.operators.monthly import agg_hauling_monthly
 from haulwise.schemas import LANDING_SCHEMAS
-from haulwise.sources.tables import table_path
-
-BUCKETS = 64
-
+from haulwise.sources.buckets import hash_bucket, read_buckets, replace_buckets, touched_buckets
+from haulwise.sources.tables import stored, table_path
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing table (file or folder of Parquet files) as a stream, with its
@@ -48,24 +46,6 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def _has_table(spark: SparkSession, table_dir: str) -> bool:
-    """Whether a bucket-partitioned table has been written at ``table_dir``.
-
-    Dynamic partition overwrites leave no ``_SUCCESS`` marker at the root, so
-    the presence of a ``bucket=`` folder is what counts.
-    """
-    if not _is_dir(spark, table_dir):
-        return False
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(s.isDirectory() and s.getPath().getName().startswith("bucket=") for s in fs.listStatus(path))
-
-
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
     if once:
         query.awaitTermination()
@@ -77,32 +57,17 @@ def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
 # ---------------------------------------------------------------- orders
 
 
-def merge_order_batch(batch: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
+def merge_order_batch(batch: DataFrame, table_dir: str) -> None:
     """Upsert one batch of order rows into the current-orders table.
 
-    The batch is reduced to one version per order, unioned with the stored
-    rows of the buckets it touches, reduced again, and those buckets are
-    replaced (dynamic partition overwrite).  The merge keeps the greatest
-    version, so replaying a batch or applying batches in any order gives the
-    same table.
+    The batch is reduced to one version per order, united with the stored rows of the
+    buckets it touches and reduced again.  The merge keeps the greatest version, so
+    replaying a batch or applying batches in any order gives the same table.
     """
-    spark = batch.sparkSession
-    incoming = orders_current_state(batch).withColumn("bucket", _bucket("orden", buckets))
-    merged = incoming
-    if _has_table(spark, table_dir):
-        stored = spark.read.parquet(table_dir)
-        touched = incoming.select("bucket").distinct()
-        stored = stored.join(touched, "bucket", "left_semi").select(*ORDER_COLUMNS, "bucket")
-        merged = orders_current_state(stored.unionByName(incoming.select(*ORDER_COLUMNS, "bucket"))).withColumn(
-            "bucket", _bucket("orden", buckets)
-        )
-    merged = merged.checkpoint(eager=True)  # the write below replaces files the merge reads
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_dir)
-    )
+    incoming = stored(orders_current_state(batch).withColumn("bucket", hash_bucket("orden")), "order-batch")
+    before = read_buckets(batch.sparkSession, table_dir, LANDING_SCHEMAS["ordenes"], touched_buckets(incoming))
+    merged = orders_current_state(before.unionByName(incoming.drop("bucket")))
+    replace_buckets(merged.withColumn("bucket", hash_bucket("orden")), table_dir)
 
 
 def merge_order_extracts(
@@ -124,9 +89,7 @@ def merge_order_extracts(
 
 def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-orders table maintained by :func:`merge_order_extracts`."""
-    if not _has_table(spark, table_dir):
-        return spark.createDataFrame([], LANDING_SCHEMAS["ordenes"]).select(*ORDER_COLUMNS)
-    return spark.read.parquet(table_dir).select(*ORDER_COLUMNS)
+    return read_buckets(spark, table_dir, LANDING_SCHEMAS["ordenes"]).select(*ORDER_COLUMNS)
 
 
 # ---------------------------------------------------------------- weighings
@@ -147,26 +110,17 @@ def ingest_weighing_batch(batch: DataFrame, table_dir: str, ticket_range: int =
     """Merge a batch of weighings, conformed, into the weighings table.
 
     Every ticket keeps its earliest landing, in whatever order the files arrive, so
-    a replayed batch changes nothing.  The table is partitioned by ranges of the
-    ticket number; numbers grow over time, so a batch reads and rewrites only the
-    few ranges that its tickets fall in.
+    a replayed batch changes nothing.  Buckets are ranges of the ticket number; numbers
+    grow over time, so a batch reads and replaces only the few ranges that its tickets
+    fall in.
     """
-    spark = batch.sparkSession
     bucket = F.floor(F.col("tiquete") / ticket_range).cast("int")
-    rows = _conformed(batch).withColumn("bucket", bucket)
-    if _has_table(spark, table_dir):
-        incoming = rows.checkpoint(eager=True)
-        ranges = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        before = spark.read.parquet(table_dir).where(F.col("bucket").isin(ranges)).select(*incoming.columns)
-        row = F.struct(*incoming.columns)
-        rows = (
-            before.unionByName(incoming)
-            .groupBy("tiquete")
-            .agg(F.min_by(row, F.struct("cargado_en", "__origen_file__")).alias("row"))
-            .select("row.*")
-            .checkpoint(eager=True)  # the write below replaces files that the merge reads
-        )
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir)
+    incoming = stored(_conformed(batch).withColumn("bucket", bucket), "weighing-batch")
+    new = incoming.drop("bucket")
+    before = read_buckets(batch.sparkSession, table_dir, new.schema, touched_buckets(incoming))
+    first = F.min_by(F.struct(*new.columns), F.struct("cargado_en", "__origen_file__")).alias("row")
+    merged = before.unionByName(new).groupBy("tiquete").agg(first).select("row.*")
+    replace_buckets(merged.withColumn("bucket", bucket), table_dir)
 
 
 def ingest_weighings(
@@ -188,9 +142,7 @@ def ingest_weighings(
 
 def read_conformed_weighings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The conformed weighings table maintained by :func:`ingest_weighings`."""
-    if not _has_table(spark, table_dir):
-        return _conformed(spark.createDataFrame([], LANDING_SCHEMAS["pesajes"]))
-    return spark.read.parquet(table_dir).select(*CONFORMED_WEIGHINGS)
+    return read_buckets(spark, table_dir, _conformed(spark.createDataFrame([], LANDING_SCHEMAS["pesajes"])).schema)
 
 
 # ---------------------------------------------------------------- tonnage

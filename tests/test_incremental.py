@@ -24,32 +24,15 @@ def test_refresh_equals_full_build(spark, small_dir, cutoff):
     assert ok, why
 
 
-def test_refresh_rewrites_only_touched_buckets(spark):
-    # Invented rows: vehicle "B" gets one more weighing in the increment.
-    h0 = spark.createDataFrame(
-        [("A", 2021, 1, 10.0), ("B", 2021, 1, 5.0), ("C", 2021, 2, 1.0)],
-        "equipo string, year int, month int, toneladas double",
-    )
-    o0 = spark.createDataFrame([], "equipo string, year double, month double, clase string, dias_om double")
-    table = os.path.join(tempfile.mkdtemp(prefix="haulwise-inc-"), "fact")
-    INC.initial_fact(INC.fact_state(h0, o0), table)
-    inc = INC.fact_state(
-        spark.createDataFrame([("B", 2021, 1, 2.5)], "equipo string, year int, month int, toneladas double"), o0
-    )
-    touched = {r.bucket for r in INC.refresh_fact(spark.read.parquet(table), inc, table).collect()}
-    b_bucket = spark.read.parquet(table).where("equipo = 'B'").select("bucket").collect()[0][0]
-    assert touched == {b_bucket}
-    rows = {r.equipo: r for r in INC.published_fact(spark.read.parquet(table)).collect()}
-    assert rows["B"].toneladas_total == 7.5 and rows["B"].dias_registros == 2
-    assert rows["A"].toneladas_total == 10.0 and [rows[k].equipo_id for k in "ABC"] == [1, 2, 3]
-
-
-def test_new_vehicle_shifts_later_ids(spark):
-    h0 = spark.createDataFrame([("A", 2021, 1, 1.0), ("C", 2021, 1, 1.0)], "equipo string, year int, month int, toneladas double")
-    o0 = spark.createDataFrame([], "equipo string, year double, month double, clase string, dias_om double")
+def state(spark, *hauls):
+    """The state of made-up weighings."""
+    h = spark.createDataFrame(list(hauls), "equipo string, year int, month int, toneladas double")
+    return INC.fact_state(h, spark.createDataFrame([], "equipo string, year double, month double, clase string, dias_om double"))
+
+
+def test_refresh_rewrites_only_months_with_new_rows(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="haulwise-inc-"), "fact")
-    INC.initial_fact(INC.fact_state(h0, o0), table)
-    inc = INC.fact_state(spark.createDataFrame([("B", 2021, 2, 3.0)], "equipo string, year int, month int, toneladas double"), o0)
-    INC.refresh_fact(spark.read.parquet(table), inc, table)
-    ids = {r.equipo: r.equipo_id for r in INC.published_fact(spark.read.parquet(table)).collect()}
-    assert ids == {"A": 1, "B": 2, "C": 3}
+    INC.refresh_fact(state(spark, ("A", 2021, 1, 10.0), ("C", 2021, 1, 5.0), ("C", 2021, 2, 1.0), ("C", None, None, 4.0)), table)
+    assert INC.refresh_fact(state(spark, ("B", 2021, 1, 3.0), ("C", 2021, 1, 2.5)), table) == [2021 * 12 + 1]
+    rows = {(r.equipo, r.month): (r.equipo_id, r.toneladas_total, r.dias_registros) for r in INC.read_fact(spark, table).collect()}
+    assert rows == {("A", 1): (1, 10.0, 1), ("B", 1): (2, 3.0, 1), ("C", 1): (3, 7.5, 2), ("C", 2): (3, 1.0, 1), ("C", None): (3, 4.0, 1)}

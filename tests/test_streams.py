@@ -6,11 +6,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from haulwise.operators.conform import conform_weighings
 from haulwise.operators.dedupe import dedupe_weighings, orders_current_state
 from haulwise.operators.monthly import agg_hauling_monthly
+from haulwise.sources.buckets import replace_buckets
 from haulwise.sources.tables import read_table
 from haulwise.streaming import jobs as S
 
@@ -85,6 +87,38 @@ def test_weighing_ingest_restart(spark, small_dir, workdir):
     assert ok, why
 
 
+@pytest.mark.parametrize("table_name", ["ordenes", "pesajes"])
+def test_nothing_is_lost_when_a_write_stops_midway(spark, small_dir, workdir, monkeypatch, table_name):
+    """The second write leaves half of its files and no mark that it is complete."""
+    raw = read_table(spark, small_dir, table_name)
+    landing, table, ckpt = (os.path.join(workdir, x) for x in ("landing", "table", "ckpt"))
+    land_in_chunks(spark, raw, landing, 3)
+    run, read = {
+        "ordenes": (S.merge_order_extracts, S.read_current_orders),
+        "pesajes": (S.ingest_weighings, S.read_conformed_weighings),
+    }[table_name]
+    writes = []
+
+    def stop_midway(rows, table_dir):
+        writes.append(table_dir)
+        if len(writes) == 2:
+            partly = rows.limit(50).write.partitionBy("bucket")
+            partly.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table_dir}/version=9-stopped")
+            raise RuntimeError("the machine is gone")
+        replace_buckets(rows, table_dir)
+
+    monkeypatch.setattr(S, "replace_buckets", stop_midway)
+    with pytest.raises(StreamingQueryException):
+        run(spark, landing, table, ckpt, max_files_per_trigger=1)
+    assert read(spark, table).count() > 0
+    monkeypatch.undo()
+    run(spark, landing, table, ckpt, max_files_per_trigger=1)
+    whole = os.path.join(workdir, "whole")
+    run(spark, landing, whole, os.path.join(workdir, "other"))
+    ok, why = same_rows(spark_rows(read(spark, table)), spark_rows(read(spark, whole)))
+    assert ok, why
+
+
 def test_earliest_landing_wins_in_any_order(spark, small_dir, workdir):
     raw = read_table(spark, small_dir, "pesajes")
     first = conform_weighings(dedupe_weighings(raw), keep=["tiquete", "cargado_en", "__origen_file__"])
