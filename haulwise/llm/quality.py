@@ -117,9 +117,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float
         .mapInArrow(_count_features, "good int, buckets binary, shares binary")
         .toArrow()
     )
+    # The arrays are views of what Spark sent; copies would double the driver's memory.
     examples = [
-        (g, np.frombuffer(b, np.int32), np.frombuffer(s, np.float32))
-        for g, b, s in zip(*(rows[c].to_pylist() for c in ("good", "buckets", "shares")))
+        (g.as_py(), np.frombuffer(b.as_buffer(), np.int32), np.frombuffer(s.as_buffer(), np.float32))
+        for g, b, s in zip(*(rows[c] for c in ("good", "buckets", "shares")))
     ]
     examples.sort(key=lambda e: (e[0], len(e[1]), e[1].tobytes()))
     return fit_classifier(examples)
