@@ -97,12 +97,23 @@ def fit_classifier(examples: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[
     return (vectors @ (output[1] - output[0])).astype(np.float32), float(bias[1] - bias[0])
 
 
+def _fit_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    examples = [
+        (g, np.frombuffer(b, np.int32), np.frombuffer(s, np.float32))
+        for batch in batches
+        for g, b, s in zip(*(batch[c].to_pylist() for c in ("good", "buckets", "shares")))
+    ]
+    examples.sort(key=lambda e: (e[0], len(e[1]), e[1].tobytes()))
+    odds, bias = fit_classifier(examples)
+    yield pa.record_batch([pa.array([odds.tobytes()], pa.binary()), pa.array([bias])], names=["odds", "bias"])
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Fit the classifier to at most ``SAMPLE`` labelled documents, chosen by a hash of ``doc_id``.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (1 good,
     0 bad).  Rows without a label are left out; without any label the model gives every
-    text the score 0.5.
+    text the score 0.5.  One task trains, so only the finished model reaches the driver.
     """
     picked = (
         labels.where("quality in (0, 1) and doc_id is not null")
@@ -110,19 +121,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float
         .orderBy(F.xxhash64("doc_id"), "doc_id", "good")
         .limit(SAMPLE)
     )
-    rows = (
+    model = (
         docs.select("doc_id", "text")
         .join(broadcast_if_small(picked), "doc_id")
         .select("good", "text")
         .mapInArrow(_count_features, "good int, buckets binary, shares binary")
-        .toArrow()
+        .repartition(1)
+        .mapInArrow(_fit_examples, "odds binary, bias double")
+        .first()
     )
-    examples = [
-        (g, np.frombuffer(b, np.int32), np.frombuffer(s, np.float32))
-        for g, b, s in zip(*(rows[c].to_pylist() for c in ("good", "buckets", "shares")))
-    ]
-    examples.sort(key=lambda e: (e[0], len(e[1]), e[1].tobytes()))
-    return fit_classifier(examples)
+    return (np.frombuffer(model.odds, np.float32), model.bias) if model else fit_classifier([])
 
 
 def _scorer(odds: np.ndarray, bias: float, text_column: str, score_column: str):
