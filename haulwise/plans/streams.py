@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulwise.plans.common import run_dir
 from haulwise.streaming import jobs as S
+from haulwise.streaming.repairs import find_hauls_in_repair, read_hauls_in_repair
 
 
 def orders_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,3 +29,11 @@ def streaming_monthly_tonnage(spark: SparkSession, source_dir: str) -> DataFrame
     home = run_dir(spark, "streaming_monthly_tonnage")
     S.stream_monthly_tonnage(spark, S.landing_path(source_dir, "pesajes"), f"{home}/tonelaje_mensual", f"{home}/_checkpoint")
     return S.read_latest_snapshot(spark, f"{home}/tonelaje_mensual")
+
+
+def repairs_during_haulage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a vehicle hauled although an order has it in repair, to correct the records."""
+    home = run_dir(spark, "repairs_during_haulage")
+    paths = S.landing_path(source_dir, "pesajes"), S.landing_path(source_dir, "ordenes")
+    find_hauls_in_repair(spark, *paths, f"{home}/acarreos_en_taller", f"{home}/_checkpoint")
+    return read_hauls_in_repair(spark, f"{home}/acarreos_en_taller")

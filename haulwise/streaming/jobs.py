@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulwise.operators.conform import conform_weighings
 from haulwise.operators.dedupe import ORDER_COLUMNS, dedupe_weighings, orders_current_state
@@ -26,6 +26,7 @@ from haulwise.schemas import LANDING_SCHEMAS
 from haulwise.sources.buckets import hash_bucket, read_buckets, replace_buckets, touched_buckets
 from haulwise.sources.tables import stored, table_path
 
+
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing table (file or folder of Parquet files) as a stream, with its
     declared schema; new files are picked up in arrival order."""
@@ -46,7 +47,9 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
+def run_query(writer: DataStreamWriter, once: bool) -> StreamingQuery:
+    """Start a stream: over everything that has landed so far, then stop, or every minute from now on."""
+    query = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")).start()
     if once:
         query.awaitTermination()
         if query.exception() is not None:
@@ -83,8 +86,7 @@ def merge_order_extracts(
     writer = stream.writeStream.foreachBatch(lambda df, _id: merge_order_batch(df, table_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), once)
+    return run_query(writer, once)
 
 
 def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -136,8 +138,7 @@ def ingest_weighings(
     writer = stream.writeStream.foreachBatch(lambda df, _id: ingest_weighing_batch(df, table_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), once)
+    return run_query(writer, once)
 
 
 def read_conformed_weighings(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -177,8 +178,7 @@ def stream_monthly_tonnage(
         .foreachBatch(lambda df, bid: write_tonnage_snapshot(df, bid, table_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), once)
+    return run_query(writer, once)
 
 
 def read_latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:

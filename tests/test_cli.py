@@ -12,7 +12,7 @@ from haulwise.plans.catalog import jobs
 def test_catalog_lists_every_job():
     names = set(jobs())
     assert {"monthly_fact", "fleet_maintenance_run", "workbook_monthly_fact", "orders_stream_merge"} <= names
-    assert len(names) == 75
+    assert len(names) == 76
 
 
 def test_cli_writes_result(spark, small_dir):

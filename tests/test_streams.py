@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from haulwise.operators.conform import conform_weighings
 from haulwise.operators.dedupe import dedupe_weighings, orders_current_state
+from haulwise.operators.indicators import haul_times, order_spans
 from haulwise.operators.monthly import agg_hauling_monthly
 from haulwise.sources.buckets import replace_buckets
 from haulwise.sources.tables import read_table
 from haulwise.streaming import jobs as S
+from haulwise.streaming.repairs import find_hauls_in_repair, hauls_in_repair, read_hauls_in_repair
 
 from compare import same_rows, spark_rows
 
@@ -149,3 +152,55 @@ def test_streaming_tonnage_matches_batch(spark, small_dir, workdir):
     ok, why = same_rows(spark_rows(got), expected)
     assert ok, why
     assert got.agg(F.sum("dias_registros")).collect()[0][0] == raw.count()
+
+
+def contradictions(spark, folder):
+    """Orders and days between their dates on which the vehicle hauled, by plain counting."""
+    days = {(r.equipo, r.fecha.date()) for r in haul_times(read_table(spark, folder, "pesajes")).collect() if r.fecha}
+    found = set()
+    for r in order_spans(read_table(spark, folder, "ordenes"), "orden").collect():
+        if r.equipo and r.inicio and r.fin:
+            first, last = r.inicio.date(), r.fin.date()
+            between = (first + dt.timedelta(n) for n in range(1, (last - first).days))
+            found |= {(r.orden, r.equipo, first, last, day) for day in between if (r.equipo, day) in days}
+    return found
+
+
+def test_hauls_in_repair_in_any_order_and_after_a_restart(spark, small_dir, workdir):
+    expected = contradictions(spark, small_dir)
+    landing = {t: os.path.join(workdir, t) for t in ("pesajes", "ordenes")}
+    late = []
+    for table, folder in landing.items():
+        os.makedirs(folder)
+        chunks = land_in_chunks(spark, read_table(spark, small_dir, table), os.path.join(workdir, f"staging-{table}"), 4)
+        # the newest orders land first and the newest weighings last
+        chunks = chunks[::-1] if table == "ordenes" else chunks
+        for path in chunks[:2]:
+            os.rename(path, os.path.join(folder, os.path.basename(path)))
+        late += [(path, os.path.join(folder, os.path.basename(path))) for path in chunks[2:]]
+    out = os.path.join(workdir, "found"), os.path.join(workdir, "ckpt")
+    find_hauls_in_repair(spark, landing["pesajes"], landing["ordenes"], *out, max_files_per_trigger=1)
+    early = read_hauls_in_repair(spark, out[0]).count()
+    for path, landed in late:
+        os.rename(path, landed)
+    find_hauls_in_repair(spark, landing["pesajes"], landing["ordenes"], *out)
+    got = spark_rows(read_hauls_in_repair(spark, out[0]))
+    assert early < len(got) == len(expected) and set(got) == expected
+
+
+def test_first_and_last_day_of_a_repair_are_no_contradiction(spark):
+    """Made-up rows: one order of four days, a load on each of them, and odd rows that match nothing."""
+    loads = [("TM 7", f"0{d}/03/2021") for d in (1, 2, 3, 3, 4)] + [("TM 7", None), (None, "02/03/2021"), ("TM 8", "02/03/2021")]
+    orders = [
+        (1, "TM 7", "01/03/2021", "04/03/2021"),
+        (1, "TM 7", "01/03/2021", "04/03/2021"),
+        (2, "TM 7", "02/03/2021", "01/03/2021"),
+        (3, "TM 7", "02/03/2021", None),
+        (4, None, "01/03/2021", "04/03/2021"),
+    ]
+    weighings = spark.createDataFrame(loads, "tractomula string, fecha_de_movimiento string")
+    columns = "orden long, equipo string, fecha_inicio string, fecha_fin string"
+    rows = spark.createDataFrame(orders, columns).withColumn("clase_de_orden", F.lit("PMM1"))
+    found = hauls_in_repair(weighings, rows).collect()
+    assert sorted((r.orden, r.dia.day) for r in found) == [(1, 2), (1, 3)]
+    assert hauls_in_repair(weighings.limit(0), rows).count() == 0
