@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept.  All but the last return the
 columns of ``documents``; the last adds where each use of a document stands in the
 mixture.
+
+Every stage takes null, empty and very long texts, repeated rows and repeated or null ids,
+which it tells apart by row, and any further columns.  An empty table gives an empty result.
+Documents without text match no copy and no benchmark item; only the classifier judges them.
 """
 
 from __future__ import annotations
