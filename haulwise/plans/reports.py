@@ -132,9 +132,9 @@ def hauling_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_weighings(weighings: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write checked weighings below ``out_dir`` and return the valid ones, as they landed, and the quarantine.
 
-    Rows are checked and written once; valid and quarantined ones lie in partitions of their own.
+    Rows are checked once and written as they come; both results are read from them, and the
+    quarantine is a table of its own.
     """
-    checked = D.weighing_checks(weighings)
-    checked.withColumn("en_cuarentena", F.size("reasons") > 0).write.partitionBy("en_cuarentena").parquet(f"{out_dir}/pesajes")
-    schema = checked.schema.add("en_cuarentena", "boolean")
-    return D.split_quarantine(weighings.sparkSession.read.schema(schema).parquet(f"{out_dir}/pesajes"))
+    checked = D.weighing_checks(weighings).withColumn("en_cuarentena", F.size("reasons") > 0)
+    valid, quarantined = D.split_quarantine(write_table(checked, f"{out_dir}/pesajes"))
+    return valid, write_table(quarantined, f"{out_dir}/cuarentena")

@@ -14,6 +14,7 @@ from haulwise.operators import reports as R
 from haulwise.plans import reports as jobs
 from haulwise.plans.common import weighings
 from haulwise.plans.pipeline import run_fleet_maintenance
+from haulwise.schemas import WEIGHINGS
 from haulwise.sources.tables import MissingInputError
 from haulwise.sources.versions import current_table
 
@@ -90,6 +91,15 @@ def test_quarantine_partitions_every_row(spark, small_dir):
     assert valid.count() + bad.count() == landed.count()
 
 
+def test_checked_weighings_are_written_unsorted(spark):
+    rows = [(n, "TM-101", "03/04/2021", "x" if n % 2 else "33.4", None, "2021", "a", None) for n in range(6)]
+    out = tempfile.mkdtemp(prefix="haulwise-quarantine-") + "/out"
+    valid, bad = jobs.quarantine_weighings(spark.createDataFrame(rows, WEIGHINGS).coalesce(1), out)
+    assert [r.tiquete for r in spark.read.parquet(f"{out}/pesajes").collect()] == [0, 1, 2, 3, 4, 5]
+    assert [r.tiquete for r in valid.collect()] == [0, 2, 4]
+    assert [(r.tiquete, r.reasons) for r in bad.collect()] == [(n, ["weight"]) for n in (1, 3, 5)]
+
+
 def test_orders_merge_in_any_number_of_batches(spark, small_dir):
     orders = spark.read.parquet(os.path.join(small_dir, "ordenes.parquet"))
     whole = sorted(map(repr, jobs.orders_current_state(spark, small_dir).collect()))
