@@ -23,9 +23,13 @@ _DIALECT = {
 _EMPTY = "\uffff\uffff"
 
 
-def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write a table as CSV files to a new folder."""
-    df.write.options(**_DIALECT).csv(path)
+def write_csv_export(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write a table as CSV files of at most ``rows_per_file`` rows to a new folder.
+
+    A file whose quoted fields hold line breaks is read whole by one task, so the size of
+    the files bounds what a task reads.
+    """
+    df.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -19,6 +19,14 @@ def test_odd_texts_survive(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_large_exports_come_in_several_files(spark, tmp_path):
+    df = spark.range(10).coalesce(1)
+    write_csv_export(df, f"{tmp_path}/parts", rows_per_file=4)
+    back = read_csv_export(spark, f"{tmp_path}/parts", df.schema)
+    assert len(back.inputFiles()) == 3
+    assert sorted(r.id for r in back.collect()) == list(range(10))
+
+
 def test_activity_log(spark, tmp_path):
     landed = dt.datetime(2021, 5, 1, 6, 0, 0, 123456)
     weighing = (7, "TM-101", "03/04/2021", "33.4", "", "2021", "a", landed)
