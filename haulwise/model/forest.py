@@ -1,29 +1,34 @@
 """Corrective-maintenance forest: split, scale, weight, train, score, evaluate.
 
-Only single-row summaries reach the driver (the period count, the cutoff and
-the class counts); training, scoring and every metric run as Spark jobs.
+Only small summaries reach the driver (the period count, the cutoff, the class
+counts, bin edges and the first splits of large trees); training, scoring and every
+metric run as Spark jobs, and the forest is a table.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulwise.model import trees as T
 from haulwise.operators.keys import running_offsets
 from haulwise.schemas import FEATURES
+from haulwise.sources.tables import stored
 
 LABEL = "y_pmm1"
 MIN_PERIODS = 10
 TEMPORAL_TRAIN_SHARE = 0.9
 POSITIONAL_TRAIN_SHARE = 0.8
-SPARK_MAX_DEPTH = 30  # the deepest tree Spark ML grows
+MAX_DEPTH = 30
+PART_ROWS = 1_000_000  # a part of a tree with more rows is split further before one task grows it
+_BLOCK_ROWS = 100_000
+_PARTS_A_PASS = 1_000
 
 
 @dataclass
@@ -133,68 +138,231 @@ def _scaled(df: DataFrame, scales: dict[str, float], features: list[str]) -> Dat
 
 @dataclass
 class FittedForest:
-    model: PipelineModel | None
+    """A forest as a table with a row for each part of a tree: the bins it covers
+    (``low`` to ``high``), its nodes and the impurity each feature removed."""
+
+    trees: DataFrame | None
     scales: dict[str, float]
     features: list[str]
+    edges: list[list[float]]
 
     @property
     def fitted(self) -> bool:
-        return self.model is not None
+        return self.trees is not None
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add ``p_corrective`` (probability of label 1) and ``prediction``."""
-        if self.model is None:
+        """Add ``p_corrective`` (probability of label 1) and ``prediction``; the scored rows are stored.
+
+        Blocks of rows meet every part of every tree, and the shares found are added up by block.
+        """
+        if self.trees is None:
             raise ValueError("no model was fitted: the training rows hold one class")
-        scored = self.model.transform(_scaled(df, self.scales, self.features))
-        p = vector_to_array("probability")[1]
-        return scored.withColumn("p_corrective", p.cast("double")).withColumn(
-            "prediction", (F.col("p_corrective") > 0.5).cast("int")
+        columns, edges = [f"_x_{c}" for c in self.features], self.edges
+
+        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in _blocks(batches):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, table.schema) as out:
+                    out.write_table(table)
+                bins = _bins(table, columns, edges).tobytes()
+                yield pa.RecordBatch.from_pydict({"bins": [bins], "rows": [sink.getvalue().to_pybytes()]})
+
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums: dict[int, np.ndarray] = {}
+                for r in range(batch.num_rows):
+                    block, bins, low, high, nodes = (c[r].as_py() for c in batch.columns)
+                    x = np.frombuffer(bins, np.uint8).reshape(-1, len(columns))
+                    inside = np.flatnonzero(_inside(x, low, high))
+                    total = sums.setdefault(block, np.zeros((2, len(x))))
+                    total[0, inside] += T.leaf_shares(np.frombuffer(nodes, T.NODE), x[inside])
+                    total[1, inside] += 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([*sums], pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
+                    ["block", "sums"],
+                )
+
+        def scored(table: pa.Table) -> pa.Table:
+            rows = next(r for r in table["rows"].to_pylist() if r is not None)
+            found = sum(np.frombuffer(s).reshape(2, -1) for s in table["sums"].to_pylist() if s is not None)
+            p = found[0] / found[1]
+            with pa.ipc.open_stream(rows) as source:
+                return source.read_all().append_column("p_corrective", pa.array(p))
+
+        data = _scaled(df, self.scales, self.features)
+        blocks = stored(
+            data.mapInArrow(packed, "bins binary, rows binary").withColumn("block", F.monotonically_increasing_id()),
+            "blocks-to-score",
+        )
+        pairs = blocks.select("block", "bins").crossJoin(self.trees.select("low", "high", "nodes"))
+        sums = pairs.mapInArrow(summed, "block bigint, sums binary")
+        result = (
+            sums.unionByName(blocks.select("block", "rows"), allowMissingColumns=True)
+            .groupBy("block")
+            .applyInArrow(scored, data.schema.add("p_corrective", "double"))
+            .drop(*columns)
+            .withColumn("prediction", (F.col("p_corrective") > 0.5).cast("int"))
         )
+        return stored(result, "scored-rows")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in blocks of about ``_BLOCK_ROWS``."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= _BLOCK_ROWS:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.Table.from_batches(held)
+
+
+def _bins(table: pa.Table, columns: list[str], edges: list[list[float]]) -> np.ndarray:
+    return np.column_stack([np.searchsorted(e, table[c].to_numpy()) for c, e in zip(columns, edges)]).astype(np.uint8)
+
+
+def _inside(x: np.ndarray, low: bytes, high: bytes) -> np.ndarray:
+    return ((x >= np.frombuffer(low, np.uint8)) & (x <= np.frombuffer(high, np.uint8))).all(axis=1)
+
+
+@dataclass
+class _Part:
+    """The rows of a tree whose bins lie between ``low`` and ``high``."""
+
+    tree: int
+    depth: int
+    low: bytes
+    high: bytes
+    removed: list[float]
+    draws: float
+
+    def halves(self, feature: int, bin_: int, removed: float, draws: tuple[float, float]) -> list[_Part]:
+        high, low, above = bytearray(self.high), bytearray(self.low), list(self.removed)
+        high[feature], low[feature] = bin_, bin_ + 1
+        above[feature] += removed
+        return [
+            _Part(self.tree, self.depth + 1, self.low, bytes(high), above, draws[0]),
+            _Part(self.tree, self.depth + 1, bytes(low), self.high, [0.0] * len(above), draws[1]),
+        ]
+
+
+_TREES = "tree int, low binary, high binary, nodes binary, removed array<double>"
 
 
 def train_forest(
     train: DataFrame,
     features: list[str] = FEATURES,
     num_trees: int = 300,
-    max_depth: int = SPARK_MAX_DEPTH,
+    max_depth: int = MAX_DEPTH,
     seed: int = 42,
     label: str = LABEL,
+    part_rows: int = PART_ROWS,
 ) -> FittedForest:
     """Fit a class-weighted random forest on scaled features.
 
     With a single class among the training rows nothing is fitted.  Features are
     divided by their training deviation (a no-op for trees, kept so the model
-    can be swapped for a scale-sensitive learner).
+    can be swapped for a scale-sensitive learner) and cut into 256 bins.  Every tree
+    draws its own rows.  One task grows a tree, or a part of it: trees of more than
+    ``part_rows`` rows are first split by weights that are summed over all tasks.
     """
-    weights = class_weights(train, label).collect()
+    counts = class_weights(train, label).collect()
     scales = {r["feature"]: r["scale"] for r in feature_scales(train, features).collect()}
-    if len(weights) < 2:
-        return FittedForest(None, scales, features)
-    weight_of = F.create_map(*[x for r in weights for x in (F.lit(r["label"]), F.lit(r["weight"]))])
-    data = _scaled(train, scales, features).withColumn("_weight", weight_of[F.col(label).cast("int")])
-    data = data.withColumn("_label", F.col(label).cast("double"))
-    assembler = VectorAssembler(inputCols=[f"_x_{c}" for c in features], outputCol="_features")
-    forest = RandomForestClassifier(
-        featuresCol="_features",
-        labelCol="_label",
-        weightCol="_weight",
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        seed=seed,
-        featureSubsetStrategy="sqrt",
-        maxMemoryInMB=1024,
-        cacheNodeIds=True,
+    if len(counts) < 2:
+        return FittedForest(None, scales, features, [])
+    weights = np.array([r["weight"] for r in sorted(counts, key=lambda r: r["label"])])
+    columns, subset = [f"_x_{c}" for c in features], math.ceil(math.sqrt(len(features)))
+    data = _scaled(train.withColumn("_row", F.xxhash64(*train.columns)), scales, features).select(
+        *columns, "_row", F.col(label).cast("tinyint").alias("_label")
     )
-    model = Pipeline(stages=[assembler, forest]).fit(data)
-    return FittedForest(model, scales, features)
+    cuts = [i / T.BINS for i in range(1, T.BINS)]
+    edges = [sorted(set(e)) for e in data.approxQuantile(columns, cuts, 0.1 / T.BINS)]
+    data = data.repartition(train.sparkSession.sparkContext.defaultParallelism)
+
+    def drawn(table: pa.Table, parts: list[_Part]) -> Iterator[tuple[int, np.ndarray]]:
+        """Per part its rows, as :func:`haulwise.model.trees.grow` takes them."""
+        x, rows, labels = _bins(table, columns, edges), table["_row"].to_numpy(), table["_label"].to_numpy()
+        for i, part in enumerate(parts):
+            draws = T.bootstrap_counts(rows, part.tree, seed)
+            at = np.flatnonzero((draws > 0) & _inside(x, part.low, part.high))
+            if len(at):
+                yield i, np.column_stack([x[at], draws[at], labels[at].astype(np.uint8)])
+
+    def first_splits(parts: list[_Part]) -> list:
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(parts), len(features), T.BINS * 2))
+            for table in _blocks(batches):
+                for i, rows in drawn(table, parts):
+                    for f in range(len(features)):
+                        sums[i, f] += np.bincount(rows[:, f].astype(int) * 2 + rows[:, -1], rows[:, -2], T.BINS * 2)
+            yield pa.RecordBatch.from_pydict({"part": np.arange(len(parts)), "sums": [s.tobytes() for s in sums]})
+
+        def split(table: pa.Table) -> pa.Table:
+            i = table["part"][0].as_py()
+            draws = sum(np.frombuffer(s) for s in table["sums"].to_pylist()).reshape(len(features), T.BINS, 2)
+            order = np.random.default_rng([seed, parts[i].tree, *parts[i].low, *parts[i].high]).permutation(len(features))
+            total = draws[0].sum(axis=0) * weights
+            feature, bin_, loss = T.split_of_counts(draws * weights, order, subset) if total.all() else (-1, 0, 0.0)
+            left = draws[feature, : bin_ + 1].sum()
+            found = (i, feature, bin_, T.impurity(*total) - loss, left, draws[0].sum() - left, total[1] / total.sum())
+            names = ["part", "feature", "bin", "removed", "left", "right", "share"]
+            return pa.table({k: [v] for k, v in zip(names, found)})
+
+        schema = "part bigint, feature bigint, bin bigint, removed double, left double, right double, share double"
+        return data.mapInArrow(counted, "part bigint, sums binary").groupBy("part").applyInArrow(split, schema).collect()
+
+    n, k = sum(r["n"] for r in counts), len(features)
+    parts = [_Part(tree, 0, bytes(k), b"\xff" * k, [0.0] * k, n) for tree in range(num_trees)]
+    leaves = []
+    while large := [p for p in parts if p.draws > part_rows][:_PARTS_A_PASS]:
+        parts = [p for p in parts if not any(p is x for x in large)]
+        for r in first_splits(large):
+            part = large[r.part]
+            if r.feature < 0 or part.depth == max_depth:
+                leaf = np.array([(-1, r.share, 0, 0)], T.NODE).tobytes()
+                leaves.append((part.tree, part.low, part.high, leaf, part.removed))
+            else:
+                parts += part.halves(r.feature, r.bin, r.removed, (r.left, r.right))
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _blocks(batches):
+            for i, rows in drawn(table, parts):
+                yield pa.RecordBatch.from_pydict({"part": [i], "rows": [rows.tobytes()]})
+
+    def grown(table: pa.Table) -> pa.Table:
+        part = parts[table["part"][0].as_py()]
+        rows = np.frombuffer(b"".join(table["rows"].to_pylist()), np.uint8).reshape(-1, k + 2)
+        rng = np.random.default_rng([seed, part.tree, *part.low, *part.high])
+        nodes, removed = T.grow(rows, weights, max_depth - part.depth, subset, rng)
+        return pa.table(
+            {
+                "tree": pa.array([part.tree], pa.int32()),
+                "low": [part.low],
+                "high": [part.high],
+                "nodes": [nodes.tobytes()],
+                "removed": [(removed + part.removed).tolist()],
+            }
+        )
+
+    trees = data.mapInArrow(dealt, "part bigint, rows binary").repartition(max(1, len(parts)), "part")
+    trees = trees.groupBy("part").applyInArrow(grown, _TREES)
+    if leaves:
+        trees = trees.unionByName(train.sparkSession.createDataFrame(leaves, _TREES))
+    return FittedForest(stored(trees, "trees"), scales, features, edges)
 
 
 def feature_importances(fitted: FittedForest) -> list[tuple[str, float]]:
-    """(feature, impurity importance) pairs; they sum to 1."""
-    if fitted.model is None:
+    """(feature, impurity importance) pairs: the mean of the trees' shares; they sum to 1."""
+    if fitted.trees is None:
         return []
-    values = fitted.model.stages[-1].featureImportances.toArray()
-    return [(f, float(v)) for f, v in zip(fitted.features, values)]
+    removed = fitted.trees.select("tree", F.posexplode("removed").alias("i", "v")).groupBy("tree", "i").agg(F.sum("v").alias("v"))
+    share = F.try_divide("v", F.sum("v").over(Window.partitionBy("tree")))
+    means = removed.select("i", share.alias("v")).groupBy("i").agg(F.coalesce(F.sum("v"), F.lit(0.0)).alias("v"))
+    values = {r.i: r.v for r in means.collect()}
+    total = sum(values.values()) or 1.0
+    return [(f, values[i] / total) for i, f in enumerate(fitted.features)]
 
 
 def confusion_matrix(pred: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:

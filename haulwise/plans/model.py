@@ -14,7 +14,6 @@ import json
 import time
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, BooleanType, StructField, StructType, StringType, DoubleType
@@ -25,9 +24,9 @@ from haulwise.plans.star import fact_with_labels
 from haulwise.sources.tables import _exists, work_root
 
 NUM_TREES = 300
-MAX_DEPTH = RF.SPARK_MAX_DEPTH
+MAX_DEPTH = RF.MAX_DEPTH
 SEED = 42
-_VERSION = "home string, cutoff string, rule string, scales string, fitted boolean"
+_VERSION = "home string, cutoff string, rule string, scales string, edges string, fitted boolean"
 
 
 def _versions_dir(spark: SparkSession, source_dir: str) -> str:
@@ -55,9 +54,9 @@ def publish_forest(
     """
     fitted = RF.train_forest(split.train, num_trees=num_trees, max_depth=max_depth, seed=seed)
     home = f"{_versions_dir(spark, source_dir)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    if fitted.model is not None:
-        fitted.model.write().save(f"{home}/pipeline")
-    row = (home, str(split.cutoff), split.rule, json.dumps(fitted.scales), fitted.fitted)
+    if fitted.fitted:
+        fitted.trees.write.parquet(f"{home}/trees")
+    row = (home, str(split.cutoff), split.rule, json.dumps(fitted.scales), json.dumps(fitted.edges), fitted.fitted)
     spark.createDataFrame([row], _VERSION).coalesce(1).write.json(f"{home}/version")
     return fitted
 
@@ -71,13 +70,13 @@ def latest_forest(spark: SparkSession, source_dir: str, split: RF.Split) -> RF.F
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "part-*.json")
             .json(versions)
-            .where((F.col("cutoff") == str(split.cutoff)) & (F.col("rule") == split.rule))
+            .where((F.col("cutoff") == str(split.cutoff)) & (F.col("rule") == split.rule) & F.col("edges").isNotNull())
             .orderBy(F.desc("home"))
             .first()
         )
         if found:
-            model = PipelineModel.load(f"{found.home}/pipeline") if found.fitted else None
-            return RF.FittedForest(model, json.loads(found.scales), list(RF.FEATURES))
+            trees = spark.read.parquet(f"{found.home}/trees") if found.fitted else None
+            return RF.FittedForest(trees, json.loads(found.scales), list(RF.FEATURES), json.loads(found.edges))
     return publish_forest(spark, source_dir, split)
 
 

@@ -98,7 +98,7 @@ def run_maintenance(
     orders: DataFrame,
     out: str,
     num_trees: int = 300,
-    max_depth: int = RF.SPARK_MAX_DEPTH,
+    max_depth: int = RF.MAX_DEPTH,
     seed: int = 42,
 ) -> RunResult:
     """Build and publish the tables of conformed weighings and orders below ``out``, then train and evaluate."""
@@ -118,7 +118,7 @@ def run_maintenance(
     fitted = RF.train_forest(split.train, num_trees=num_trees, max_depth=max_depth, seed=seed)
     report = confusion = importances = None
     if fitted.fitted:
-        fitted.model.write().save(f"{out}/model")
+        fitted.trees.write.parquet(f"{out}/model")
         pred = fitted.score(split.test).select(RF.LABEL, "prediction", "p_corrective")
         pred.write.parquet(f"{out}/metrics/_predictions")
         pred = spark.read.parquet(f"{out}/metrics/_predictions")

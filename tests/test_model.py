@@ -92,6 +92,20 @@ def test_forest_recovers_planted_signal(spark):
     assert max(imp, key=imp.get) == "toneladas_total"
 
 
+def test_large_trees_grow_in_parts(spark):
+    df = feature_frame(spark, feature_rows(6, 24))
+    split = RF.split_feature_table(df)
+    whole = RF.train_forest(split.train, num_trees=10)
+    parts = RF.train_forest(split.train, num_trees=10, part_rows=40)
+    assert whole.trees.count() == 10 < parts.trees.count()
+    assert parts.trees.select("tree").distinct().count() == 10
+    for fitted in (whole, parts):
+        rows = fitted.score(split.test).collect()
+        assert len(rows) == split.test.count()
+        assert sum(r.y_pmm1 == r.prediction for r in rows) / len(rows) >= 0.9
+        assert math.isclose(sum(v for _, v in RF.feature_importances(fitted)), 1.0, abs_tol=1e-6)
+
+
 def test_one_class_is_not_fitted(spark):
     df = feature_frame(spark, feature_rows(3, 12, planted=False))
     fitted = RF.train_forest(RF.split_feature_table(df).train, num_trees=5)
