@@ -317,7 +317,8 @@ def train_forest(
     parts = [_Part(tree, 0, bytes(k), b"\xff" * k, [0.0] * k, n) for tree in range(num_trees)]
     leaves = []
     while large := [p for p in parts if p.draws > part_rows][:_PARTS_A_PASS]:
-        parts = [p for p in parts if not any(p is x for x in large)]
+        taken = {id(p) for p in large}
+        parts = [p for p in parts if id(p) not in taken]
         for r in first_splits(large):
             part = large[r.part]
             if r.feature < 0 or part.depth == max_depth:

@@ -53,7 +53,8 @@ def grow(
     of a level are split together: sorting by node and bin makes the weights on the left
     of every possible split a running sum.
     """
-    x, draws, label = rows[:, :-2], rows[:, -2].astype(np.int64), rows[:, -1].astype(np.int64)
+    # take() on flat positions is several times faster than indexing rows and columns
+    x, draws, label = np.ascontiguousarray(rows[:, :-2]), rows[:, -2].astype(np.int64), rows[:, -1].astype(np.int64)
     n_features = x.shape[1]
     node, size, n_nodes = np.zeros(len(x), np.int64), 1, 1
     levels, removed = [], np.zeros(n_features)
@@ -71,7 +72,7 @@ def grow(
             at = np.flatnonzero(tried[node])
             if not len(at):
                 break
-            bins = x[at, order[node[at], k]].astype(np.int64)
+            bins = x.take(at * n_features + order[:, k][node[at]]).astype(np.int64)
             key = np.sort(node[at] << 16 | bins << 8 | draws[at] << 1 | label[at])
             ends = np.flatnonzero(key[1:] >> 8 != key[:-1] >> 8)
             ends = ends[key[ends] >> 16 == key[ends + 1] >> 16]
@@ -101,7 +102,8 @@ def grow(
         level["left"][split] = n_nodes + first[split]
         at = np.flatnonzero(split[node])
         x, draws, label, node = x[at], draws[at], label[at], node[at]
-        node = first[node] + (x[np.arange(len(x)), level["feature"][node]] > level["bin"][node])
+        bins = x.take(np.arange(len(x)) * n_features + level["feature"][node])
+        node = first[node] + (bins > level["bin"][node])
         size = 2 * int(split.sum())
         n_nodes += size
     return np.concatenate(levels), removed
@@ -109,8 +111,9 @@ def grow(
 
 def leaf_shares(nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
     """The share of label 1 in the leaf that each row of bins falls into."""
+    x, n_features = np.ascontiguousarray(x), x.shape[1]
     at, inner = np.zeros(len(x), np.int64), np.arange(len(x))
     while len(inner := inner[nodes["left"][at[inner]] >= 0]):
         node = nodes[at[inner]]
-        at[inner] = node["left"] + (x[inner, node["feature"]] > node["bin"])
+        at[inner] = node["left"] + (x.take(inner * n_features + node["feature"]) > node["bin"])
     return nodes["share"][at]
