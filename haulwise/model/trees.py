@@ -8,6 +8,7 @@ BINS = 256
 # One node: the row goes to ``left`` where its bin is at most ``bin``, else to ``left + 1``.
 # A leaf has left -1; ``share`` is the weighted share of label 1.
 NODE = np.dtype([("left", "<i4"), ("share", "<f4"), ("feature", "u1"), ("bin", "u1")])
+_ONE = 2.0**26  # draws of both labels are added up in one number; one of label 1 counts this much
 
 
 def impurity(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -44,66 +45,93 @@ def split_of_counts(counts: np.ndarray, order: np.ndarray, subset: int) -> tuple
     return -1, 0, 0.0
 
 
+def _split_counts(draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Draws of label 0 and of label 1, from sums in which each of the latter counts ``_ONE``."""
+    ones = np.floor(draws / _ONE)
+    return draws - ones * _ONE, ones
+
+
+def _filled_cells(cell: np.ndarray, draws: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that hold rows, in order, and the draws in each."""
+    if n_cells <= 8 * len(cell):
+        sums = np.bincount(cell, draws, n_cells)
+        filled = np.flatnonzero(sums > 0)
+        return filled, sums.take(filled)
+    # few rows in many cells: memory follows the rows
+    order = cell.argsort()
+    cell = cell.take(order)
+    starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+    return cell.take(starts), np.add.reduceat(draws.take(order), starts)
+
+
 def grow(
     rows: np.ndarray, weights: np.ndarray, max_depth: int, subset: int, rng: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of a tree and the impurity that each feature removed.
 
-    ``rows`` holds bytes: a bin per feature, the number of draws and the label.  All nodes
-    of a level are split together: sorting by node and bin makes the weights on the left
-    of every possible split a running sum.
+    ``rows`` holds bytes: a bin per feature, the number of draws and the label; there may
+    be up to 67 million draws.  All nodes of a level are split together: draws are summed
+    in a cell per node and bin, and running sums over a node's cells give the weights on
+    the left of every possible split.
     """
     # take() on flat positions is several times faster than indexing rows and columns
-    x, draws, label = np.ascontiguousarray(rows[:, :-2]), rows[:, -2].astype(np.int64), rows[:, -1].astype(np.int64)
-    n_features = x.shape[1]
-    node, size, n_nodes = np.zeros(len(x), np.int64), 1, 1
+    n_features = rows.shape[1] - 2
+    x, n_bins = rows[:, :-2].ravel(), rows[:, :-2].max(axis=0).astype(np.int64) + 1
+    draws, at = rows[:, -2] * np.where(rows[:, -1], _ONE, 1.0), np.arange(len(rows)) * n_features
+    node, size, n_nodes = np.zeros(len(rows), np.int64), 1, 1
     levels, removed = [], np.zeros(n_features)
     for depth in range(max_depth + 1):
-        drawn = np.stack([np.bincount(node, draws * (label == c), size) for c in (0, 1)])
-        total = drawn * weights[:, None]
+        drawn = np.bincount(node, draws, size)
+        zeros, ones = _split_counts(drawn)
+        total = zeros * weights[0], ones * weights[1]
         level = np.zeros(size, NODE)
-        level["left"], level["share"] = -1, total[1] / total.sum(axis=0)
+        level["left"], level["share"] = -1, total[1] / (total[0] + total[1])
         levels.append(level)
         loss = np.full(size, np.inf)
-        mixed = (drawn > 0).all(axis=0) & (depth < max_depth)
+        mixed = (zeros > 0) & (ones > 0) & (depth < max_depth)
+        inner = np.flatnonzero(mixed.take(node))
+        node, at, draws = node.take(inner), at.take(inner), draws.take(inner)
         order = rng.random((size, n_features)).argsort(axis=1)
         for k in range(n_features):
-            tried = mixed if k < subset else mixed & np.isinf(loss)
-            at = np.flatnonzero(tried[node])
-            if not len(at):
+            if k == 0:
+                nodes, its = np.flatnonzero(mixed), (node, at, draws)
+            elif k >= subset:
+                tried = mixed & np.isinf(loss)
+                inner = np.flatnonzero(tried.take(node))
+                nodes, its = np.flatnonzero(tried), (node.take(inner), at.take(inner), draws.take(inner))
+            if not len(nodes):
                 break
-            bins = x.take(at * n_features + order[:, k][node[at]]).astype(np.int64)
-            key = np.sort(node[at] << 16 | bins << 8 | draws[at] << 1 | label[at])
-            ends = np.flatnonzero(key[1:] >> 8 != key[:-1] >> 8)
-            ends = ends[key[ends] >> 16 == key[ends + 1] >> 16]
-            if not len(ends):
-                continue
-            of = key[ends] >> 16
-            left = []
-            for c in (0, 1):
-                here = drawn[c] * tried
-                running = np.cumsum((key >> 1 & 127) * ((key & 1) == c))
-                left.append((running[ends] - (np.cumsum(here) - here)[of]) * weights[c])
-            found = impurity(*left) + impurity(*(total[:, of] - left).clip(0))
-            starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
+            feature, first = order[:, k], np.zeros(size, np.int64)
+            n_cells = n_bins[feature[nodes]]
+            first[nodes] = n_cells.cumsum() - n_cells
+            cell = first.take(its[0]) + x.take(its[1] + feature.take(its[0]))
+            cell, here = _filled_cells(cell, its[2], int(n_cells.sum()))
+            starts = np.searchsorted(cell, first[nodes])
+            n = np.diff(starts, append=len(cell))
+            before = drawn[nodes].cumsum() - drawn[nodes]
+            left = [c * w for c, w in zip(_split_counts(here.cumsum() - before.repeat(n)), weights)]
+            right = [(t[nodes].repeat(n) - c).clip(0) for t, c in zip(total, left)]
+            found = impurity(*left) + impurity(*right)
+            found[starts + n - 1] = np.inf  # nothing is on the right of a node's last bin
             least = np.minimum.reduceat(found, starts)
-            equal = np.flatnonzero(found == np.repeat(least, np.diff(starts, append=len(found))))
-            best = equal[np.searchsorted(equal, starts)]
-            better = least < loss[of[starts]]
-            nodes, best = of[starts][better], best[better]
-            loss[nodes] = least[better]
-            level["feature"][nodes] = order[nodes, k]
-            level["bin"][nodes] = key[ends[best]] >> 8 & 255
+            equal = np.flatnonzero(found == least.repeat(n))
+            best = cell[equal[np.searchsorted(equal, starts)]] - first[nodes]
+            better = least < loss[nodes]
+            chosen = nodes[better]
+            loss[chosen] = least[better]
+            level["feature"][chosen] = feature[chosen]
+            level["bin"][chosen] = best[better]
         split = np.isfinite(loss)
         if not split.any():
             break
         removed += np.bincount(level["feature"][split], (impurity(*total) - loss)[split], n_features)
         first = 2 * (np.cumsum(split) - 1)
         level["left"][split] = n_nodes + first[split]
-        at = np.flatnonzero(split[node])
-        x, draws, label, node = x[at], draws[at], label[at], node[at]
-        bins = x.take(np.arange(len(x)) * n_features + level["feature"][node])
-        node = first[node] + (bins > level["bin"][node])
+        if (mixed > split).any():
+            inner = np.flatnonzero(split.take(node))
+            node, at, draws = node.take(inner), at.take(inner), draws.take(inner)
+        bins = x.take(at + level["feature"].astype(np.int64).take(node))
+        node = first.take(node) + (bins > level["bin"].take(node))
         size = 2 * int(split.sum())
         n_nodes += size
     return np.concatenate(levels), removed

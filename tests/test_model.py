@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import threading
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from haulwise.model import forest as RF
+from haulwise.model import trees as T
 from haulwise.schemas import FEATURES
 
 
@@ -106,6 +109,48 @@ def test_large_trees_grow_in_parts(spark):
         assert math.isclose(sum(v for _, v in RF.feature_importances(fitted)), 1.0, abs_tol=1e-6)
 
 
+def test_small_trees_share_tasks(spark):
+    df = feature_frame(spark, feature_rows(3, 12))
+    fitted = RF.train_forest(df, num_trees=200, max_depth=2)
+    assert fitted.trees.select("tree").distinct().count() == 200
+    assert len(fitted.trees.inputFiles()) <= 8 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("n_rows", [20, 3000])
+def test_first_split_is_the_best_one(n_rows):
+    rng = np.random.default_rng(n_rows)
+    x, draws, label = rng.integers(0, 256, (n_rows, 3)), rng.integers(1, 4, n_rows), rng.integers(0, 2, n_rows)
+    weights = np.array([0.7, 1.9])
+    nodes, removed = T.grow(np.column_stack([x, draws, label]).astype(np.uint8), weights, 1, 3, rng)
+
+    def gini(rows):
+        zeros, ones = (draws[rows & (label == c)].sum() * weights[c] for c in (0, 1))
+        return 2 * zeros * ones / (zeros + ones)
+
+    losses = {
+        (f, b): gini(x[:, f] <= b) + gini(x[:, f] > b) for f in range(3) for b in np.unique(x[:, f])[:-1]
+    }
+    feature, bin_ = min(losses, key=losses.get)
+    assert (nodes["feature"][0], nodes["bin"][0], len(nodes)) == (feature, bin_, 3)
+    assert math.isclose(removed.sum(), gini(label >= 0) - losses[feature, bin_])
+    right = x[:, feature] > bin_
+    for leaf, rows in ((1, ~right), (2, right)):
+        drawn = draws[rows] * weights[label[rows]]
+        assert math.isclose(nodes["share"][leaf], drawn[label[rows] == 1].sum() / drawn.sum(), rel_tol=1e-6)
+
+
+def test_backtest_trains_several_years_at_once(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def train(df, **settings):
+        both.wait()
+        return RF.FittedForest(None, {}, [], [])
+
+    monkeypatch.setattr(RF, "train_forest", train)
+    rows = RF.yearly_backtest(feature_frame(spark, feature_rows(2, 36)))
+    assert [r[:5] for r in rows] == [(2021, 24, 24, rows[0][3], False), (2022, 48, 24, rows[1][3], False)]
+
+
 def test_one_class_is_not_fitted(spark):
     df = feature_frame(spark, feature_rows(3, 12, planted=False))
     fitted = RF.train_forest(RF.split_feature_table(df).train, num_trees=5)
