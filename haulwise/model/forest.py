@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from haulwise.model import trees as T
 from haulwise.operators.keys import running_offsets
 from haulwise.schemas import FEATURES
-from haulwise.sources.tables import stored
+from haulwise.sources.tables import small_table, stored
 
 LABEL = "y_pmm1"
 MIN_PERIODS = 10
@@ -57,12 +57,9 @@ def period_cutoff(df: DataFrame, share: float = TEMPORAL_TRAIN_SHARE, min_period
 
     Distinct months are few (one per calendar month), so sorting them is cheap.
     """
-    periods = df.select("periodo").where(F.col("periodo").isNotNull()).distinct()
-    n = periods.count()
-    if n < min_periods:
-        return None
-    row = periods.orderBy("periodo").offset(int(math.floor(share * n))).limit(1).collect()
-    return row[0]["periodo"]
+    rows = df.select("periodo").where(F.col("periodo").isNotNull()).distinct().collect()
+    periods = sorted(r.periodo for r in rows)
+    return periods[math.floor(share * len(periods))] if len(periods) >= min_periods else None
 
 
 def temporal_split(df: DataFrame, cutoff) -> Split:
@@ -263,6 +260,7 @@ def train_forest(
     seed: int = 42,
     label: str = LABEL,
     part_rows: int = PART_ROWS,
+    path: str | None = None,
 ) -> FittedForest:
     """Fit a class-weighted random forest on scaled features.
 
@@ -271,6 +269,7 @@ def train_forest(
     can be swapped for a scale-sensitive learner) and cut into 256 bins.  Every tree
     draws its own rows.  A tree, or a part of it, is grown within one task: trees of more
     than ``part_rows`` rows are first split by weights that are summed over all tasks.
+    The trees are written to ``path``, or to the shared work folder.
     """
     counts = class_weights(train, label).collect()
     scales = {r["feature"]: r["scale"] for r in feature_scales(train, features).collect()}
@@ -357,8 +356,8 @@ def train_forest(
     trees = data.mapInArrow(dealt, "part bigint, rows binary").repartition(max(1, min(tasks, len(parts))), "part")
     trees = trees.groupBy("part").applyInArrow(grown, _TREES)
     if leaves:
-        trees = trees.unionByName(train.sparkSession.createDataFrame(leaves, _TREES))
-    return FittedForest(stored(trees, "trees"), scales, features, edges)
+        trees = trees.unionByName(small_table(train.sparkSession, leaves, _TREES))
+    return FittedForest(stored(trees, "trees", path), scales, features, edges)
 
 
 def feature_importances(fitted: FittedForest) -> list[tuple[str, float]]:

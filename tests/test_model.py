@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from haulwise.model import forest as RF
 from haulwise.model import trees as T
 from haulwise.schemas import FEATURES
+from haulwise.sources.tables import small_table
 
 
 def feature_rows(n_vehicles: int, n_periods: int, seed: int = 7, planted: bool = True):
@@ -182,3 +183,20 @@ def test_matrix_covers_classes_seen_in_either_column(spark):
     assert cm == {(0, 0): 2}
     rep = {r.label: r for r in RF.classification_report(pred).collect()}
     assert set(rep) == {"0", "accuracy", "macro avg", "weighted avg"}
+
+
+def test_trees_are_written_once_where_asked(spark, tmp_path):
+    df = feature_frame(spark, feature_rows(3, 12))
+    fitted = RF.train_forest(df, num_trees=5, max_depth=3, path=f"{tmp_path}/trees")
+    assert all(f"{tmp_path}/trees/" in f for f in fitted.trees.inputFiles())
+    assert spark.read.parquet(f"{tmp_path}/trees").count() == 5
+
+
+def test_small_tables_need_no_python_workers(spark):
+    schema = "cutoff date, n bigint, fitted boolean, removed array<double>, low binary"
+    rows = [(None, 3, True, [0.5, 1.0], b"\x00\xff"), (None, 4, None, [], b"")]
+    df = small_table(spark, rows, schema)
+    assert [tuple(r) for r in df.collect()] == rows
+    assert df.schema.simpleString() == small_table(spark, [], schema).schema.simpleString()
+    assert small_table(spark, [], schema).count() == 0
+    assert "ExistingRDD" not in df._jdf.queryExecution().toString()
