@@ -27,7 +27,7 @@ from haulwise.operators.features import ml_feature_table, sort_panel
 from haulwise.plans.common import dated_orders, run_dir, weighings, write_table
 from haulwise.sources import xlsx
 from haulwise.sources.publish import publish_tables as publish
-from haulwise.sources.tables import check_inputs, read_table
+from haulwise.sources.tables import check_inputs, read_table, small_table
 from haulwise.sources.versions import current_table
 from haulwise.sources.workbook_cells import role_rows, sheet_scan_warnings
 
@@ -115,16 +115,17 @@ def run_maintenance(
     quality.write.parquet(f"{out}/metrics/quality_counts")
 
     split = RF.split_feature_table(features)
-    fitted = RF.train_forest(split.train, num_trees=num_trees, max_depth=max_depth, seed=seed)
+    fitted = RF.train_forest(
+        split.train, num_trees=num_trees, max_depth=max_depth, seed=seed, path=f"{out}/model"
+    )
     report = confusion = importances = None
     if fitted.fitted:
-        fitted.trees.write.parquet(f"{out}/model")
         pred = fitted.score(split.test).select(RF.LABEL, "prediction", "p_corrective")
         pred.write.parquet(f"{out}/metrics/_predictions")
         pred = spark.read.parquet(f"{out}/metrics/_predictions")
         RF.classification_report(pred).write.parquet(f"{out}/metrics/classification_report")
         RF.confusion_matrix(pred).write.parquet(f"{out}/metrics/confusion_matrix")
-        spark.createDataFrame(RF.feature_importances(fitted), "feature string, importance double").orderBy(
+        small_table(spark, RF.feature_importances(fitted), "feature string, importance double").orderBy(
             F.col("importance").desc()
         ).write.parquet(f"{out}/metrics/feature_importances")
         report = spark.read.parquet(f"{out}/metrics/classification_report")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwise.schemas import MANIFEST
+from haulwise.sources.tables import small_table
 from haulwise.sources.versions import replace_unless_empty
 
 
@@ -24,4 +25,4 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir
         source = stored.get(id(df), df)
         stored[id(df)], rows = replace_unless_empty(source, f"{out_dir.rstrip('/')}/{name}")
         manifest.append((name, rows, rows > 0))
-    return spark.createDataFrame(manifest, MANIFEST)
+    return small_table(spark, manifest, MANIFEST)
