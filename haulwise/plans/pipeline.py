@@ -54,8 +54,10 @@ class RunResult:
 
 
 def star_tables(hauling: DataFrame, orders: DataFrame, work_dir: str) -> dict[str, DataFrame]:
-    """The six output tables of conformed weighings and orders.  The fact is written
-    once to ``work_dir`` and every other table is derived from the written copy."""
+    """The six output tables of conformed weighings and orders.  The orders, which the fact
+    and the order detail share, and the fact are each written once to ``work_dir``; every
+    other table is derived from the written copies."""
+    orders = write_table(orders, f"{work_dir}/_orders")
     fact = write_table(M.monthly_fact(hauling, orders), f"{work_dir}/_fact")
     clean = M.monthly_fact_clean(fact)
     features = sort_panel(ml_feature_table(clean))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from haulwise.operators import monthly as M
 from haulwise.operators.reports import fleet_monthly_tonnage
 from haulwise.plans.common import dated_orders, weighings
+from haulwise.plans.pipeline import star_tables
 
 
 def plan_text(df) -> str:
@@ -35,3 +36,9 @@ def test_cleaning_runs_without_python(spark, small_dir):
     )
     plan = plan_text(M.clean_period(joined))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_orders_are_cleaned_once(spark, small_dir, tmp_path):
+    tables = star_tables(weighings(spark, small_dir), dated_orders(spark, small_dir), str(tmp_path / "run"))
+    files = tables["mantenimiento_detalle"].inputFiles()
+    assert files and all(str(tmp_path) in f for f in files)
