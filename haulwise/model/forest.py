@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from haulwise.model import trees as T
 from haulwise.operators.keys import running_offsets
 from haulwise.schemas import FEATURES
-from haulwise.sources.tables import small_table, stored
+from haulwise.sources.tables import at_once, small_table, stored
 
 LABEL = "y_pmm1"
 MIN_PERIODS = 10
@@ -271,8 +271,13 @@ def train_forest(
     than ``part_rows`` rows are first split by weights that are summed over all tasks.
     The trees are written to ``path``, or to the shared work folder.
     """
-    counts = class_weights(train, label).collect()
-    scales = {r["feature"]: r["scale"] for r in feature_scales(train, features).collect()}
+    cuts = [i / T.BINS for i in range(1, T.BINS)]
+    counts, scales, quantiles = at_once(
+        train.sparkSession,
+        lambda: class_weights(train, label).collect(),
+        lambda: {r["feature"]: r["scale"] for r in feature_scales(train, features).collect()},
+        lambda: with_features(train, features).approxQuantile(features, cuts, 0.1 / T.BINS),
+    )
     if len(counts) < 2:
         return FittedForest(None, scales, features, [])
     weights = np.array([r["weight"] for r in sorted(counts, key=lambda r: r["label"])])
@@ -280,8 +285,7 @@ def train_forest(
     data = _scaled(train.withColumn("_row", F.xxhash64(*train.columns)), scales, features).select(
         *columns, "_row", F.col(label).cast("tinyint").alias("_label")
     )
-    cuts = [i / T.BINS for i in range(1, T.BINS)]
-    edges = [sorted(set(e)) for e in data.approxQuantile(columns, cuts, 0.1 / T.BINS)]
+    edges = [sorted({q / scales[f] for q in found}) for f, found in zip(features, quantiles)]
     cores = train.sparkSession.sparkContext.defaultParallelism
     data = data.repartition(cores)
 

@@ -200,3 +200,11 @@ def test_small_tables_need_no_python_workers(spark):
     assert df.schema.simpleString() == small_table(spark, [], schema).schema.simpleString()
     assert small_table(spark, [], schema).count() == 0
     assert "ExistingRDD" not in df._jdf.queryExecution().toString()
+
+
+def test_training_computes_its_statistics_at_once(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+    for name in ("class_weights", "feature_scales"):
+        step = getattr(RF, name)
+        monkeypatch.setattr(RF, name, lambda *args, step=step: (both.wait(), step(*args))[1])
+    assert RF.train_forest(feature_frame(spark, feature_rows(4, 12)), num_trees=2).fitted
