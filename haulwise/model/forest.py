@@ -225,7 +225,11 @@ def _bins(table: pa.Table, columns: list[str], edges: list[list[float]]) -> np.n
 
 
 def _inside(x: np.ndarray, low: bytes, high: bytes) -> np.ndarray:
-    return ((x >= np.frombuffer(low, np.uint8)) & (x <= np.frombuffer(high, np.uint8))).all(axis=1)
+    found = np.ones(len(x), bool)
+    for f, (least, most) in enumerate(zip(low, high)):
+        if least > 0 or most < T.BINS - 1:
+            found &= (x[:, f] >= least) & (x[:, f] <= most)
+    return found
 
 
 @dataclass
