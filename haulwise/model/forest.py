@@ -152,7 +152,11 @@ class FittedForest:
         return self.trees is not None
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add ``p_corrective`` (probability of label 1) and ``prediction``; the scored rows are stored.
+        """:meth:`scores` of the rows, stored in the shared work folder."""
+        return stored(self.scores(df), "scored-rows")
+
+    def scores(self, df: DataFrame) -> DataFrame:
+        """Add ``p_corrective`` (probability of label 1) and ``prediction``.
 
         Blocks of rows meet every part of every tree, and the shares found are added up by block.
         """
@@ -197,14 +201,13 @@ class FittedForest:
         )
         pairs = blocks.select("block", "bins").crossJoin(self.trees.select("low", "high", "nodes"))
         sums = pairs.mapInArrow(summed, "block bigint, sums binary")
-        result = (
+        return (
             sums.unionByName(blocks.select("block", "rows"), allowMissingColumns=True)
             .groupBy("block")
             .applyInArrow(scored, data.schema.add("p_corrective", "double"))
             .drop(*columns)
             .withColumn("prediction", (F.col("p_corrective") > 0.5).cast("int"))
         )
-        return stored(result, "scored-rows")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -198,7 +198,7 @@ def corrective_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     schema = "equipo string, periodo date, y_pmm1 int, p_corrective double"
     if not fitted.fitted:
         return small_table(spark, [], schema)
-    scored = fitted.score(RF.latest_rows(features)).select(
+    scored = fitted.scores(RF.latest_rows(features)).select(
         "equipo", "periodo", F.col(RF.LABEL).cast("int").alias(RF.LABEL), "p_corrective"
     )
     return write_table(scored, f"{run_dir(spark, 'corrective_risk_scoring')}/riesgo_correctivo")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from haulwise.model import forest as RF
 from haulwise.model import trees as T
+from haulwise.plans import model as jobs
 from haulwise.schemas import FEATURES
 from haulwise.sources.tables import small_table
 
@@ -208,3 +209,11 @@ def test_training_computes_its_statistics_at_once(spark, monkeypatch):
         step = getattr(RF, name)
         monkeypatch.setattr(RF, name, lambda *args, step=step: (both.wait(), step(*args))[1])
     assert RF.train_forest(feature_frame(spark, feature_rows(4, 12)), num_trees=2).fitted
+
+
+def test_risk_scores_are_written_once(spark, small_dir, monkeypatch):
+    labels, write = [], RF.stored
+    monkeypatch.setattr(RF, "stored", lambda df, label, path=None: (labels.append(label), write(df, label, path))[1])
+    monkeypatch.setattr(jobs, "latest_forest", lambda spark, source_dir, split: RF.train_forest(split.train, num_trees=2))
+    assert jobs.corrective_risk_scoring(spark, small_dir).count() > 0
+    assert "trees" in labels and "scored-rows" not in labels
